@@ -22,7 +22,9 @@ from casebook.sources.registry import Registry
 AS_OF = dt.date(2024, 6, 15)
 
 
-def _run(spark: SparkSession, job: str, outcome: workflows.Outcome, partitioning=None) -> DataFrame:
+def store_outcome(spark: SparkSession, job: str, outcome: workflows.Outcome, partitioning=None) -> DataFrame:
+    """Write a workflow's results, rejects and tables into a fresh folder for ``job``
+    and return the stored results."""
     folder = output_dir(spark, job)
     paths = sinks.write_outcome(outcome, folder, partitioning)
     return spark.read.parquet(paths["results"])
@@ -31,33 +33,33 @@ def _run(spark: SparkSession, job: str, outcome: workflows.Outcome, partitioning
 def register_users(spark: SparkSession, path: str) -> DataFrame:
     """Replay every stored account's registration into an empty registry."""
     db = Registry(spark, path)
-    return _run(spark, "register_users", workflows.register_users(workflows.account_commands(db)))
+    return store_outcome(spark, "register_users", workflows.register_users(workflows.account_commands(db)))
 
 
 def register_agents(spark: SparkSession, path: str) -> DataFrame:
     """Register every AGENT account anew, each with the next free nickname."""
     db = Registry(spark, path)
     commands = workflows.account_commands(db, AGENT)
-    return _run(spark, "register_agents", workflows.register_agents(commands, db))
+    return store_outcome(spark, "register_agents", workflows.register_agents(commands, db))
 
 
 def register_aliens(spark: SparkSession, path: str) -> DataFrame:
     """Register every ALIEN account anew with a NOT ON EARTH record."""
     db = Registry(spark, path)
     commands = workflows.account_commands(db, ALIEN)
-    return _run(spark, "register_aliens", workflows.register_aliens(commands, db))
+    return store_outcome(spark, "register_aliens", workflows.register_aliens(commands, db))
 
 
 def ingest_applications(spark: SparkSession, path: str) -> DataFrame:
     """Treat every stored form as a submitted application, in id order."""
     db = Registry(spark, path)
-    return _run(spark, "ingest_applications", workflows.ingest_applications(db))
+    return store_outcome(spark, "ingest_applications", workflows.ingest_applications(db))
 
 
 def ingest_reports(spark: SparkSession, path: str) -> DataFrame:
     """Validate every delivered report; accepted reports are stored by report date."""
     db = Registry(spark, path)
-    return _run(
+    return store_outcome(
         spark,
         "ingest_reports",
         workflows.ingest_reports(db),
@@ -67,12 +69,12 @@ def ingest_reports(spark: SparkSession, path: str) -> DataFrame:
 
 def set_departure_dates(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
     db = Registry(spark, path)
-    return _run(spark, "set_departure_dates", workflows.set_departure_dates(db, as_of))
+    return store_outcome(spark, "set_departure_dates", workflows.set_departure_dates(db, as_of))
 
 
 def apply_approved_sanctions(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
     db = Registry(spark, path)
-    return _run(spark, "apply_approved_sanctions", workflows.apply_approved_sanctions(db, as_of))
+    return store_outcome(spark, "apply_approved_sanctions", workflows.apply_approved_sanctions(db, as_of))
 
 
 def attach_form_skills(spark: SparkSession, path: str) -> DataFrame:
