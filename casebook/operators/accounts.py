@@ -15,19 +15,13 @@ from casebook.functions.columns import code_name
 from casebook.schema import AGENT, ALIEN, ALIEN_STATUSES, ROLES
 
 
-def credential_attempts(app_user: DataFrame) -> DataFrame:
-    """Sign-in attempts replayed from the stored accounts: one per row, same name and hash."""
-    return app_user.select(F.col("id").alias("attempt_id"), "username", "passw_hash")
-
-
-def match_credentials(db: Mapping[str, DataFrame], attempts: DataFrame | None = None) -> DataFrame:
+def match_credentials(db: Mapping[str, DataFrame], attempts: DataFrame) -> DataFrame:
     """(attempt, account) for every account whose username and hash equal the attempt's.
 
-    An equi-join on both columns: NULL never matches and the hash is never returned.
+    ``attempts`` holds (attempt_id, username, passw_hash).  An equi-join on both
+    columns: NULL never matches and the hash is never returned.
     """
     users = db["app_user"]
-    if attempts is None:
-        attempts = credential_attempts(users)
     accounts = users.select(F.col("id").alias("user_id"), "username", "passw_hash", "user_photo")
     return attempts.join(accounts, ["username", "passw_hash"]).select("attempt_id", "user_id", "username", "user_photo")
 
@@ -73,7 +67,7 @@ def agent_accounts(db: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def resolve_profiles(db: Mapping[str, DataFrame], attempts: DataFrame | None = None) -> DataFrame:
+def resolve_profiles(db: Mapping[str, DataFrame], attempts: DataFrame) -> DataFrame:
     """Sign-in outcome per attempt: 'agent' beats 'alien', then 'no role', or 'no match'.
 
     The matched account is the lowest id with the same name and hash.  An agent's
@@ -82,8 +76,6 @@ def resolve_profiles(db: Mapping[str, DataFrame], attempts: DataFrame | None = N
     collected per attempt.
     """
     users = db["app_user"]
-    if attempts is None:
-        attempts = credential_attempts(users)
     accounts = (
         users.filter(F.col("username").isNotNull() & F.col("passw_hash").isNotNull())
         .groupBy("username", "passw_hash")

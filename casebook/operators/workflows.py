@@ -79,28 +79,6 @@ def first_per_key(valid: DataFrame, key: list[str], order: str = "cmd_id") -> Da
 # ---------------------------------------------------------------- registration
 
 
-def account_commands(db: Db, role_id: int | None = None) -> DataFrame:
-    """Registration commands replayed from stored accounts: cmd_id = account id.
-
-    ``alien`` is true when the account holds ALIEN and not AGENT.  With ``role_id``
-    only accounts holding that role are replayed.
-    """
-    grants = db["user_roles"].filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.max(F.col("role_id") == AGENT).alias("_agent"), F.max(F.col("role_id") == ALIEN).alias("_alien")
-    )
-    users = db["app_user"].join(grants, db["app_user"]["id"] == grants["user_id"], "left")
-    if role_id == AGENT:
-        users = users.filter(F.col("_agent"))
-    elif role_id == ALIEN:
-        users = users.filter(F.col("_alien"))
-    return users.select(
-        F.col("id").alias("cmd_id"),
-        "username",
-        "passw_hash",
-        (F.coalesce("_alien", F.lit(False)) & ~F.coalesce("_agent", F.lit(False))).alias("alien"),
-    )
-
-
 def decide_registrations(commands: DataFrame, existing_users: DataFrame | None = None) -> DataFrame:
     """(cmd_id, username, alien, accepted, reason): 'invalid', then 'taken'."""
     invalid = F.col("username").isNull() | (F.length("username") > 64) | F.col("passw_hash").isNull()

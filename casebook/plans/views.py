@@ -26,10 +26,6 @@ def load_registry_summary(spark: SparkSession, path: str) -> DataFrame:
     return registry_summary(load_registry(spark, path))
 
 
-def match_credentials(spark: SparkSession, path: str) -> DataFrame:
-    return accounts.match_credentials(_db(spark, path))
-
-
 def roles_of_users(spark: SparkSession, path: str) -> DataFrame:
     return accounts.roles_of_users(_db(spark, path))
 
@@ -46,10 +42,6 @@ def agent_accounts(spark: SparkSession, path: str) -> DataFrame:
     return accounts.agent_accounts(_db(spark, path))
 
 
-def resolve_profiles(spark: SparkSession, path: str) -> DataFrame:
-    return accounts.resolve_profiles(_db(spark, path))
-
-
 def user_warnings(spark: SparkSession, path: str) -> DataFrame:
     return accounts.user_warnings(_db(spark, path))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casebook.operators import cascade, rules, skills, workflows
 from casebook.operators.requests import visit_details
-from casebook.schema import AGENT, ALIEN, TABLES
+from casebook.schema import TABLES
 from casebook.session import output_dir
 from casebook.sources import sinks
 from casebook.sources.registry import Registry
@@ -30,23 +30,23 @@ def store_outcome(spark: SparkSession, job: str, outcome: workflows.Outcome, par
     return spark.read.parquet(paths["results"])
 
 
-def register_users(spark: SparkSession, path: str) -> DataFrame:
-    """Replay every stored account's registration into an empty registry."""
-    db = Registry(spark, path)
-    return store_outcome(spark, "register_users", workflows.register_users(workflows.account_commands(db)))
+def register_users(spark: SparkSession, path: str, commands: DataFrame) -> DataFrame:
+    """Apply registration commands (cmd_id, username, passw_hash, alien) to an empty
+    registry and store the new accounts and grants."""
+    return store_outcome(spark, "register_users", workflows.register_users(commands))
 
 
-def register_agents(spark: SparkSession, path: str) -> DataFrame:
-    """Register every AGENT account anew, each with the next free nickname."""
+def register_agents(spark: SparkSession, path: str, commands: DataFrame) -> DataFrame:
+    """Register agents from commands (cmd_id, username, passw_hash), each with the next
+    free nickname of the snapshot at ``path``."""
     db = Registry(spark, path)
-    commands = workflows.account_commands(db, AGENT)
     return store_outcome(spark, "register_agents", workflows.register_agents(commands, db))
 
 
-def register_aliens(spark: SparkSession, path: str) -> DataFrame:
-    """Register every ALIEN account anew with a NOT ON EARTH record."""
+def register_aliens(spark: SparkSession, path: str, commands: DataFrame) -> DataFrame:
+    """Register visitors from commands (cmd_id, username, passw_hash), each with a NOT ON
+    EARTH record, above the snapshot's ids."""
     db = Registry(spark, path)
-    commands = workflows.account_commands(db, ALIEN)
     return store_outcome(spark, "register_aliens", workflows.register_aliens(commands, db))
 
 

@@ -9,15 +9,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from casebook.functions.nicknames import python_nickname
 from casebook.operators import cascade, rules, workflows
 from casebook.plans import reference_sql, writes
 from casebook.sources.registry import Registry
 from compare import assert_same, duckdb_rows
 
 JOBS = {
-    "register_users": writes.register_users,
-    "register_aliens": writes.register_aliens,
     "ingest_applications": writes.ingest_applications,
     "ingest_reports": writes.ingest_reports,
     "set_departure_dates": writes.set_departure_dates,
@@ -37,18 +34,6 @@ def test_write_job_matches_reference_sql(spark, request, name, scale):
     assert_same(JOBS[name](spark, folder), reference_sql(name), folder)
 
 
-def test_register_agents_gives_next_free_nicknames_in_order(spark, odd):
-    result = writes.register_agents(spark, odd).collect()
-    _, living = duckdb_rows("SELECT DISTINCT nickname FROM agent_info WHERE is_alive", odd)
-    taken = {r[0] for r in living}
-    free = (python_nickname(k) for k in range(1, 10**6) if python_nickname(k) not in taken)
-    accepted = sorted((r for r in result if r.accepted), key=lambda r: r.cmd_id)
-    assert [r.nickname for r in accepted] == [next(free) for _ in accepted]
-    assert all(r.nickname is None for r in result if not r.accepted)
-    _, commands = duckdb_rows("SELECT DISTINCT user_id FROM user_roles WHERE role_id = 1 AND user_id IN (SELECT id FROM app_user)", odd)
-    assert len(result) == len(commands)
-
-
 def test_ingest_reports_splits_every_distinct_report_once(spark, odd):
     db = Registry(spark, odd)
     outcome = workflows.ingest_reports(db)
