@@ -273,6 +273,58 @@ def ingest_reports(db: Db, reports: DataFrame | None = None) -> Outcome:
     return Outcome(results, appends={"tracking_report": accepted}, rejects=decided.filter(~F.col("accepted")))
 
 
+def file_reports(db: Db, filings: DataFrame, as_of: dt.date | str) -> Outcome:
+    """Reports filed by agents: (cmd_id, agent_info_id, alien_info_id, report_date,
+    behavior, description[, filed_at]).
+
+    Each filing is stored on the lowest-id assignment of its agent-visitor pair whose
+    period covers the report date; a filing with no such assignment, or a score outside
+    0..10, is refused.  The covering assignment is found for distinct (pair, day) keys
+    first, so a pair with a great many reports costs one row per day in the range join.
+    Accepted reports get new ids in cmd_id order; ``filed_at`` defaults to the run date.
+    """
+    keys = ["agent_info_id", "alien_info_id", "report_date"]
+    periods = db["agent_alien"].select(
+        F.col("id").alias("agent_alien_id"), "agent_info_id", "alien_info_id", "start_date", "end_date"
+    )
+    covering = (
+        filings.select(*keys)
+        .distinct()
+        .join(periods, ["agent_info_id", "alien_info_id"])
+        .filter(within("report_date", "start_date", "end_date"))
+        .groupBy(*keys)
+        .agg(F.min("agent_alien_id").alias("agent_alien_id"))
+    )
+    reason = first_reason(
+        (F.col("agent_alien_id").isNull(), "no assignment"),
+        (F.col("behavior").isNull() | ~F.col("behavior").between(0, 10), "score out of range"),
+    )
+    decided = (
+        filings.join(covering, keys, "left")
+        .withColumn("reason", reason)
+        .withColumn("accepted", F.col("reason").isNull())
+    )
+    filed_at = F.col("filed_at") if "filed_at" in filings.columns else F.lit(None)
+    placed = allocate_ids(
+        decided.filter("accepted"), ["cmd_id"], high_water_mark(db["tracking_report"]), name="report_id"
+    )
+    reports = conform(
+        placed.select(
+            F.col("report_id").alias("id"),
+            "agent_alien_id",
+            "report_date",
+            "behavior",
+            "description",
+            F.coalesce(filed_at.cast("timestamp_ntz"), _day(as_of).cast("timestamp_ntz")).alias("filed_at"),
+        ),
+        "tracking_report",
+    )
+    results = decided.join(placed.select("cmd_id", "report_id"), "cmd_id", "left").select(
+        "cmd_id", "agent_info_id", "alien_info_id", "report_date", "accepted", "reason", "agent_alien_id", "report_id"
+    )
+    return Outcome(results, appends={"tracking_report": reports}, rejects=decided.filter(~F.col("accepted")))
+
+
 # ---------------------------------------------------------------- visitor status
 
 

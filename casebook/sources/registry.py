@@ -70,6 +70,38 @@ class Registry(Mapping[str, DataFrame]):
         return len(TABLES)
 
 
+def read_jdbc_table(
+    spark: SparkSession, url: str, name: str, partitions: int, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """One registry table read over JDBC in ``partitions`` parallel range reads on ``id``,
+    conformed to the declared schema.  The id bounds come from one small query."""
+    props = dict(properties or {})
+    bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) bounds", properties=props).first()
+    if bounds is None or bounds[0] is None:
+        table = spark.read.jdbc(url, name, properties=props)
+    else:
+        table = spark.read.jdbc(
+            url,
+            name,
+            column="id",
+            lowerBound=int(bounds[0]),
+            upperBound=int(bounds[1]) + 1,
+            numPartitions=partitions,
+            properties=props,
+        )
+    lowered = {c.lower(): c for c in table.columns}
+    return table.select(
+        *[F.col(lowered[f.name]).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields if f.name in lowered]
+    )
+
+
+def load_registry_jdbc(
+    spark: SparkSession, url: str, partitions: int, properties: dict[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Every registry table of a relational database, each read in parallel ranges."""
+    return {name: read_jdbc_table(spark, url, name, partitions, properties) for name in TABLES}
+
+
 def load_registry(spark: SparkSession, root: str) -> Registry:
     """Every table of the snapshot at ``root``, each checked against its declaration."""
     db = Registry(spark, root, verify=True)

@@ -38,6 +38,26 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def append_rows(df: DataFrame, root: str, table: str) -> str:
+    """Append rows to a stored table of the snapshot at ``root``, in the table's layout.
+
+    Rows are conformed to the declared schema first; a partitioned table receives new
+    files in its partition folders and keeps its old ones.
+    """
+    from casebook.operators.workflows import conform
+
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    rows = conform(df, table)
+    partition_by = PARTITIONING.get(table)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
 def write_outcome(outcome, folder: str, partitioning: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Write an Outcome's results, rejects and tables under ``folder``; return the paths."""
     partitioning = partitioning or {}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators import cascade, rules, workflows
 from casebook.plans import reference_sql, writes
+from casebook.sources import sinks
 from casebook.sources.registry import Registry
 from compare import assert_same, duckdb_rows
 
@@ -78,3 +79,13 @@ def test_export_writes_explicit_nulls(spark, odd):
     assert any(row["comment"] is None for row in lines)
     assert all(isinstance(row["skills"], list) for row in lines)
     assert all(len(row["date"]) == 10 for row in lines if row["date"] is not None)
+
+
+def test_appended_rows_land_in_the_table_layout(spark, tmp_path, sf001):
+    db = Registry(spark, sf001)
+    root = str(tmp_path)
+    sinks.append_rows(db["tracking_report"], root, "tracking_report")
+    sinks.append_rows(db["tracking_report"].limit(5).withColumn("id", F.col("id") + 10**9), root, "tracking_report")
+    stored = spark.read.parquet(f"{root}/tracking_report.parquet")
+    assert stored.count() == db["tracking_report"].count() + 5
+    assert glob.glob(os.path.join(root, "tracking_report.parquet", "report_date=*"))
