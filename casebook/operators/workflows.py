@@ -80,7 +80,10 @@ def first_per_key(valid: DataFrame, key: list[str], order: str = "cmd_id") -> Da
 
 
 def decide_registrations(commands: DataFrame, existing_users: DataFrame | None = None) -> DataFrame:
-    """(cmd_id, username, alien, accepted, reason): 'invalid', then 'taken'."""
+    """(cmd_id, username, alien, accepted, reason): 'invalid', then 'taken'.  Commands
+    without an ``alien`` flag register agents."""
+    if "alien" not in commands.columns:
+        commands = commands.withColumn("alien", F.lit(False))
     invalid = F.col("username").isNull() | (F.length("username") > 64) | F.col("passw_hash").isNull()
     marked = commands.withColumn("_invalid", invalid)
     valid = marked.filter(~F.col("_invalid"))
@@ -241,6 +244,76 @@ def ingest_applications(db: Db, forms: DataFrame | None = None, pending_users: D
     )
 
 
+def submit_applications(db: Db, commands: DataFrame) -> Outcome:
+    """Applications as clients send them (parsed ``alien_form`` commands: cmd_id, user_id,
+    planet_name, visit_purpose, stay_time, comment, skills as a list).
+
+    The planet is found by name (the lowest id holding it); an applicant who already has
+    a stored PENDING VISIT, or a lower accepted command, is refused; every other check is
+    that of ``ingest_applications``.  Accepted forms get new ids in cmd_id order, and
+    their visit requests and skill links follow those ids.
+    """
+    planets = (
+        db["planet"]
+        .filter(F.col("name").isNotNull())
+        .groupBy(F.col("name").alias("planet_name"))
+        .agg(F.min("id").alias("planet_id"))
+    )
+    forms = commands.join(planets, "planet_name", "left").select(
+        F.col("cmd_id").alias("id"),
+        "user_id",
+        "planet_id",
+        "visit_purpose",
+        "stay_time",
+        "comment",
+        F.array_join(F.coalesce("skills", empty_names()), ",").alias("skills"),
+    )
+    pending = (
+        db["request"]
+        .filter((F.col("type_id") == VISIT) & (F.col("status_id") == PENDING) & F.col("creator_id").isNotNull())
+        .select(F.col("creator_id").alias("user_id"))
+        .distinct()
+    )
+    outcome = ingest_applications(db, forms=forms, pending_users=pending)
+    accepted = outcome.results.filter("accepted").select(F.col("form_id").alias("cmd_id"))
+    ids = allocate_ids(accepted, ["cmd_id"], high_water_mark(db["alien_form"]), name="new_form_id").select(
+        "cmd_id", "new_form_id"
+    )
+
+    def renumber(df: DataFrame, column: str) -> DataFrame:
+        moved = df.join(ids.withColumnRenamed("cmd_id", column), column).drop(column)
+        return moved.withColumnRenamed("new_form_id", column)
+
+    forms_out = conform(renumber(outcome.appends["alien_form"], "id"), "alien_form")
+    requests_out = conform(renumber(outcome.appends["request"], "alien_form_id"), "request")
+    links_out = renumber(outcome.appends["skill_in_alien_form"], "alien_form_id").select("alien_form_id", "skill_id")
+    results = (
+        outcome.results.withColumnRenamed("form_id", "cmd_id")
+        .join(ids, "cmd_id", "left")
+        .join(requests_out.select(F.col("alien_form_id").alias("new_form_id"), F.col("id").alias("request_id")), "new_form_id", "left")
+        .select("cmd_id", "user_id", "accepted", "reason", F.col("new_form_id").alias("alien_form_id"), "request_id", "planet_name", "skills")
+    )
+    return Outcome(
+        results,
+        appends={"alien_form": forms_out, "request": requests_out, "skill_in_alien_form": links_out},
+        rejects=outcome.rejects,
+    )
+
+
+def apply_outcome(db: Db, outcome: Outcome) -> dict[str, DataFrame]:
+    """The snapshot after a workflow: replaced tables swapped in, appended rows added.
+
+    Rows for tables outside the registry (such as skill links) are not part of it.
+    """
+    out = {}
+    for name in SCHEMAS:
+        table = outcome.replaces.get(name, db[name])
+        if name in outcome.appends:
+            table = table.unionByName(conform(outcome.appends[name], name))
+        out[name] = table
+    return out
+
+
 # ---------------------------------------------------------------- reports
 
 
