@@ -316,10 +316,48 @@ RULES: dict[str, Callable[[Db], DataFrame]] = {
 }
 
 
+# Rules that test one column of one row at a time; the audit runs them in one scan.
+COLUMN_RULES = ("check_not_null", "check_length", "check_range")
+
+
+def column_tests() -> dict[str, list[tuple[str, str, F.Column]]]:
+    """Per table: (rule, column, test) for every not-null, length and range check."""
+    tests: dict[str, list[tuple[str, str, F.Column]]] = {}
+    for table, cols in REQUIRED.items():
+        tests.setdefault(table, []).extend(("check_not_null", c, F.col(c).isNull()) for c in cols)
+    for table, limits in MAX_LENGTH.items():
+        tests.setdefault(table, []).extend(("check_length", c, F.length(c) > n) for c, n in limits.items())
+    tests.setdefault("alien_info", []).append(("check_range", "age", F.col("age") < 0))
+    tests.setdefault("tracking_report", []).append(
+        ("check_range", "behavior", (F.col("behavior") < 0) | (F.col("behavior") > 10))
+    )
+    return tests
+
+
+def column_checks(db: Db) -> DataFrame:
+    """The not-null, length and range rules together, reading each table once."""
+    parts = []
+    for table, tests in column_tests().items():
+        failing = F.filter(
+            F.array(*[F.when(test, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column"))) for rule, col, test in tests]),
+            lambda x: x.isNotNull(),
+        )
+        rows = db[table].select("id", F.explode(failing).alias("_f")).select(
+            F.col("_f.rule").alias("rule"),
+            F.lit(table).alias("table_name"),
+            F.col("id").cast("long").alias("row_id"),
+            F.col("_f.column").alias("column_name"),
+        )
+        parts.append(_once(rows, table))
+    return _union(parts)
+
+
 def audit_all_rules(db: Db) -> DataFrame:
     """Every violation of every rule.  Rules are distinct by name and each lists a
-    violation once, so the union has no duplicates."""
-    return _union([rule(db) for rule in RULES.values()])
+    violation once, so the union has no duplicates.  Column-at-a-time rules share one
+    scan per table."""
+    others = [rule(db) for name, rule in RULES.items() if name not in COLUMN_RULES]
+    return _union([column_checks(db), *others])
 
 
 def rejected_rows(db: Db, violations: DataFrame | None = None) -> DataFrame:
