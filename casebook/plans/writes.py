@@ -92,7 +92,9 @@ def purge_accounts_without_roles(spark: SparkSession, path: str) -> DataFrame:
     deletion = cascade.purge_accounts_without_roles(db)
     folder = output_dir(spark, "purge_accounts_without_roles")
     for name, table in deletion.tables.items():
-        sinks.write_parquet(table, f"{folder}/tables/{name}.parquet", sinks.PARTITIONING.get(name))
+        sinks.write_parquet(
+            table, f"{folder}/tables/{name}.parquet", sinks.PARTITIONING.get(name), sinks.SORTING.get(name)
+        )
     return spark.read.parquet(sinks.write_parquet(deletion.affected(), f"{folder}/affected.parquet"))
 
 

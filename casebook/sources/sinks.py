@@ -22,15 +22,32 @@ PARTITIONING: dict[str, list[str]] = {
     "request": ["type_id", "status_id"],
 }
 
+# Keys each table is sorted on inside its files when a snapshot is written, so Parquet
+# min/max statistics let a lookup by that key skip most row groups: the registry's
+# lookups by (agent, visitor) pair, by account, by visitor and by assignment.
+SORTING: dict[str, list[str]] = {
+    "agent_alien": ["agent_info_id", "alien_info_id"],
+    "alien_info": ["user_id"],
+    "warning": ["alien_id"],
+    "tracking_report": ["agent_alien_id"],
+    "alien_form": ["user_id"],
+    "user_roles": ["user_id"],
+}
+
 MANIFEST = "_manifest"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+def write_parquet(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None
+) -> str:
     """Write ``df`` to a new Parquet dataset.  With ``partition_by`` rows are first
     rebalanced on those columns, so each task writes few directories and AQE splits a
-    partition value that holds many rows instead of writing it from one task."""
+    partition value that holds many rows instead of writing it from one task.  With
+    ``sort_by`` each task sorts its rows (no extra shuffle) before writing."""
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -51,6 +68,8 @@ def append_rows(df: DataFrame, root: str, table: str) -> str:
     partition_by = PARTITIONING.get(table)
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
+    if table in SORTING:
+        rows = rows.sortWithinPartitions(*(partition_by or []), *SORTING[table])
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -73,13 +92,14 @@ def write_outcome(outcome, folder: str, partitioning: dict[str, list[str]] | Non
 def replace_tables(spark: SparkSession, db, target: str) -> DataFrame:
     """Write every table of ``db`` as a new snapshot under ``target`` and publish it.
 
-    Reports are partitioned by ``report_date`` and requests by type and status.  The
+    Reports are partitioned by ``report_date`` and requests by type and status, and
+    tables are sorted inside their files on their lookup keys (``SORTING``).  The
     manifest holding each table's written row count goes last.
     """
     snapshot = f"{target.rstrip('/')}/snapshot={uuid.uuid4().hex}"
     counts = []
     for name in TABLES:
-        path = write_parquet(db[name], f"{snapshot}/{name}.parquet", PARTITIONING.get(name))
+        path = write_parquet(db[name], f"{snapshot}/{name}.parquet", PARTITIONING.get(name), SORTING.get(name))
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows"
         ))

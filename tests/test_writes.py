@@ -89,3 +89,20 @@ def test_appended_rows_land_in_the_table_layout(spark, tmp_path, sf001):
     stored = spark.read.parquet(f"{root}/tracking_report.parquet")
     assert stored.count() == db["tracking_report"].count() + 5
     assert glob.glob(os.path.join(root, "tracking_report.parquet", "report_date=*"))
+
+
+def test_refreshed_snapshot_is_sorted_on_lookup_keys(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+
+    db = Registry(spark, sf001)
+    sinks.replace_tables(spark, db, str(tmp_path))
+    snapshot = glob.glob(os.path.join(str(tmp_path), "snapshot=*"))[0]
+    for table, keys in sinks.SORTING.items():
+        files = glob.glob(os.path.join(snapshot, f"{table}.parquet", "**", "*.parquet"), recursive=True)
+        assert files
+        for f in files:
+            rows = pq.read_table(f, columns=keys).to_pylist()
+            values = [tuple((r[k] is not None, r[k] if r[k] is not None else 0) for k in keys) for r in rows]
+            assert values == sorted(values), (table, f)
+    stored = spark.read.parquet(os.path.join(snapshot, "tracking_report.parquet"))
+    assert stored.count() == db["tracking_report"].count()
