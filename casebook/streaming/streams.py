@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casebook.functions.columns import within
 from casebook.operators.workflows import first_reason, ingest_applications
 from casebook.schema import SCHEMAS
+from casebook.session import path_exists
 from casebook.streaming import sinks
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -118,25 +119,48 @@ COVERAGE = T.StructType(
 )
 
 
-def coverage_counts(reports: DataFrame, agent_alien: DataFrame) -> DataFrame:
+def coverage_counts(reports: DataFrame, agent_alien: DataFrame, lateness: str | None = None) -> DataFrame:
     """Per (day, agent record, visitor record): distinct reports filed.  Reports whose
-    assignment is unknown are ignored; scores are not checked."""
+    assignment is unknown are ignored; scores are not checked.
+
+    Works on a stream or a stored table.  With ``lateness`` (say ``"3 days"``) a stream
+    keeps state only for days within that much of the latest report date seen: copies
+    are dropped within the watermark and days are counted in one-day tumbling windows,
+    so state no longer grows with the whole history.  Reports later than that are left
+    to ``settle_coverage``.
+    """
     pairs = agent_alien.select(F.col("id").alias("agent_alien_id"), "agent_info_id", "alien_info_id")
+    if lateness is None:
+        return (
+            reports.dropDuplicates(["id"])
+            .join(pairs, "agent_alien_id")
+            .groupBy(F.col("report_date").alias("day"), "agent_info_id", "alien_info_id")
+            .agg(F.count(F.lit(1)).alias("n_reports"))
+        )
+    events = reports.withColumn("event_time", F.col("report_date").cast("timestamp")).withWatermark(
+        "event_time", lateness
+    )
     return (
-        reports.dropDuplicates(["id"])
+        events.dropDuplicatesWithinWatermark(["id"])
         .join(pairs, "agent_alien_id")
-        .groupBy(F.col("report_date").alias("day"), "agent_info_id", "alien_info_id")
+        .groupBy(F.window("event_time", "1 day").alias("w"), "agent_info_id", "alien_info_id")
         .agg(F.count(F.lit(1)).alias("n_reports"))
+        .select(F.to_date(F.col("w.start")).alias("day"), "agent_info_id", "alien_info_id", "n_reports")
     )
 
 
 def start_daily_coverage(
-    reports: DataFrame, db: Db, sink: str, checkpoint: str, trigger: dict | None = None
+    reports: DataFrame,
+    db: Db,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep per-day coverage current.  Each micro-batch writes the rows whose count
     changed (update mode), late reports included, to ``<sink>/updates``."""
     use_rocksdb_state(reports.sparkSession)
-    counts = coverage_counts(reports, db["agent_alien"])
+    counts = coverage_counts(reports, db["agent_alien"], lateness)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, sink, "updates", batch_id)
@@ -144,14 +168,41 @@ def start_daily_coverage(
     return _start(counts, handle, checkpoint, "daily_coverage", output_mode="update", trigger=trigger)
 
 
+SETTLED = T.StructType(list(COVERAGE.fields) + [T.StructField("through", T.DateType())])
+
+
+def settle_coverage(spark: SparkSession, db: Db, sink: str, through) -> None:
+    """Recount every day up to ``through`` from the stored reports and keep it as the
+    settled part of the coverage: the batch twin of the stream, which recovers reports
+    that arrived after the stream's watermark had passed their day."""
+    day = F.lit(through).cast("date")
+    counts = coverage_counts(db["tracking_report"], db["agent_alien"]).filter(F.col("day") <= day)
+    counts.withColumn("through", day).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/settled")
+
+
 def current_coverage(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest count of every (day, agent, visitor): the row of the last batch that
-    updated it."""
+    """The latest count of every (day, agent, visitor): settled days from the batch
+    recount, later days from the last stream batch that updated them."""
     updates = sinks.read_output(spark, sink, "updates", COVERAGE)
     latest = updates.groupBy("day", "agent_info_id", "alien_info_id").agg(
         F.max_by("n_reports", sinks.BATCH).alias("n_reports")
     )
-    return latest.select("day", "agent_info_id", "alien_info_id", "n_reports")
+    settled_path = f"{sink.rstrip('/')}/settled"
+    if not path_exists(spark, settled_path):
+        return latest.select("day", "agent_info_id", "alien_info_id", "n_reports")
+    settled = spark.read.schema(SETTLED).parquet(settled_path)
+    through = settled.agg(F.max("through")).first()[0]
+    recent = latest if through is None else latest.filter(F.col("day") > F.lit(through))
+    return settled.drop("through").unionByName(recent.select("day", "agent_info_id", "alien_info_id", "n_reports"))
+
+
+def watermark_day(query: StreamingQuery):
+    """The day of the query's current event-time watermark, or None before it has one."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark or mark.startswith("1970-01-01"):
+        return None
+    return mark[:10]
 
 
 # ---------------------------------------------------------------- applications
