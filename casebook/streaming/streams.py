@@ -1,7 +1,9 @@
 """Structured Streaming jobs: report intake, daily coverage and application intake.
 
-All three read an unbounded feed (see ``feed``) and keep no watermark: a report or form
-is judged by the same rule however late it arrives.  Exactly-once results come from two
+All three read an unbounded feed (see ``feed``) and by default keep no watermark: a
+report or form is judged by the same rule however late it arrives.  Daily coverage can
+instead bound its state with a watermark and leave what arrives later to a batch recount
+of the settled days (``settle_coverage``).  Exactly-once results come from two
 places: copies are removed by ``dropDuplicates`` on the id, whose state lives in the
 query's checkpoint, and every micro-batch writes its outputs through
 ``casebook.streaming.sinks``, which replaces a replayed batch instead of adding to it.
