@@ -457,12 +457,15 @@ def sanction_targets(db: Db, requests: DataFrame) -> DataFrame:
     return requests.join(owners, "alien_form_id").join(records, "_owner").drop("_owner")
 
 
-def apply_approved_sanctions(db: Db, as_of: dt.date | str) -> Outcome:
+def apply_approved_sanctions(db: Db, as_of: dt.date | str, only: DataFrame | None = None) -> Outcome:
     """Approved sanctions take effect: a warning dated ``as_of``; neutralization; or
     deportation with ``departure_date = as_of``.  When one record has several status
-    effects, the latest request id wins."""
+    effects, the latest request id wins.  ``only`` (a ``request_id`` column) limits the
+    effects to those requests, such as the ones approved in the same run."""
     day = _day(as_of)
     approved = db["request"].filter(F.col("type_id").between(WARNING, DEPORTATION) & (F.col("status_id") == APPROVED))
+    if only is not None:
+        approved = approved.join(only.select(F.col("request_id").alias("id")).distinct(), "id", "left_semi")
     hits = sanction_targets(db, approved.select(F.col("id").alias("request_id"), "type_id", "alien_form_id"))
     effect = (
         F.when(F.col("type_id") == WARNING, "warning")
@@ -565,6 +568,43 @@ def approve_visits(db: Db, decisions: DataFrame) -> Outcome:
     )
 
 
+def approve_sanctions(db: Db, decisions: DataFrame, as_of: dt.date | str) -> Outcome:
+    """Apply reviewers' approvals of sanctions (cmd_id, request_id, executor_id): an
+    existing PENDING warning, neutralization or deportation becomes APPROVED with the
+    executor set, and is then carried out as ``apply_approved_sanctions`` does.  Anything
+    else is refused; a second decision on one request is refused as a duplicate."""
+    requests = db["request"].select(F.col("id").alias("request_id"), "type_id", "status_id", F.lit(True).alias("_known"))
+    checked = decisions.join(requests, "request_id", "left")
+    reason = first_reason(
+        (F.col("_known").isNull(), "unknown request"),
+        (~F.col("type_id").between(WARNING, DEPORTATION), "not a sanction"),
+        (F.col("status_id").isNull() | (F.col("status_id") != PENDING), "not pending"),
+    )
+    decided = checked.withColumn("reason", reason)
+    winners = first_per_key(decided.filter(F.col("reason").isNull()), ["request_id"]).withColumn("_first", F.lit(True))
+    decided = (
+        decided.join(winners, "cmd_id", "left")
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("_first").isNull(), F.lit("duplicate decision"))))
+        .withColumn("accepted", F.col("reason").isNull())
+    )
+    accepted = decided.filter("accepted")
+    patch = accepted.select(F.col("request_id").alias("id"), F.lit(APPROVED).cast("long").alias("status_id"), "executor_id")
+    approved_db = dict(db)
+    approved_db["request"] = patch_rows(db["request"], patch)
+    effects = apply_approved_sanctions(approved_db, as_of, only=accepted.select("request_id"))
+    per_request = effects.results.groupBy("request_id").agg(
+        F.first("effect").alias("effect"), F.count(F.lit(1)).alias("n_records")
+    )
+    results = decided.join(per_request, "request_id", "left").select(
+        "cmd_id", "request_id", "accepted", "reason", "effect", F.coalesce("n_records", F.lit(0)).alias("n_records")
+    )
+    return Outcome(
+        results,
+        appends=effects.appends,
+        replaces={"request": approved_db["request"], **effects.replaces},
+    )
+
+
 def reject_requests(db: Db, decisions: DataFrame) -> Outcome:
     """Apply rejections (cmd_id, request_id): an existing PENDING request becomes
     REJECTED and keeps its executor; anything else is refused."""

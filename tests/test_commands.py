@@ -157,3 +157,28 @@ def test_defaults_fill_only_what_is_missing(spark):
     assert filled == {1: PENDING, 2: 2}
     reports = spark.createDataFrame([(1, 3)], "id bigint, behavior int")
     assert workflows.apply_defaults("tracking_report", reports, AS_OF).first().report_date == AS_OF
+
+
+def test_approving_sanctions_carries_them_out(spark, odd):
+    from casebook.schema import DEPORTED, NEUTRALIZED
+
+    db = Registry(spark, odd)
+    decisions = db["request"].select(
+        F.col("id").alias("cmd_id"), F.col("id").alias("request_id"), F.lit(42).cast("long").alias("executor_id")
+    )
+    outcome = workflows.approve_sanctions(db, decisions, AS_OF)
+    results = {r.request_id: r for r in outcome.results.collect()}
+    before = {r.id: r for r in db["request"].collect()}
+    after = {r.id: r for r in outcome.replaces["request"].collect()}
+    for rid, r in results.items():
+        sanction = before[rid].type_id in (2, 3, 4)
+        assert r.accepted == (sanction and before[rid].status_id == PENDING)
+        if r.accepted:
+            assert after[rid].status_id == APPROVED and after[rid].executor_id == 42
+        else:
+            assert after[rid].status_id == before[rid].status_id
+    warned = {r.description for r in outcome.appends["warning"].collect()}
+    accepted_warnings = {rid for rid, r in results.items() if r.accepted and before[rid].type_id == 2 and r.n_records}
+    assert warned == {f"sanction request {rid}" for rid in accepted_warnings}
+    records = {r.id: r for r in outcome.replaces["alien_info"].collect()}
+    assert any(r.alien_status_id in (DEPORTED, NEUTRALIZED) for r in records.values())
