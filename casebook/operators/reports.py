@@ -158,3 +158,53 @@ def visitor_case_summary(db: Mapping[str, DataFrame]) -> DataFrame:
 
 def reports_on(db: Mapping[str, DataFrame], day: dt.date) -> DataFrame:
     return db["tracking_report"].filter(F.col("report_date") == F.lit(day))
+
+
+def missed_report_days(db: Mapping[str, DataFrame], as_of: dt.date | str, days: int = 30) -> DataFrame:
+    """Per assignment watching a visitor ON EARTH: the days of the ``days`` days up to
+    ``as_of`` that lie in the assignment's period, how many of them have at least one
+    report on it, how many have none, and its latest report date in the window.
+
+    Each assignment is expanded only over its overlap with the window, so the expansion
+    is bounded by ``days`` per assignment; reports are first reduced to distinct
+    (assignment, day) pairs inside the window, pruned at the scan by ``report_date``.
+    """
+    from casebook.schema import ON_EARTH
+
+    day = F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
+    first = F.date_sub(day, days - 1)
+    on_earth = db["alien_info"].filter(F.col("alien_status_id") == ON_EARTH).select(F.col("id").alias("alien_info_id"))
+    periods = (
+        db["agent_alien"]
+        .join(on_earth, "alien_info_id", "left_semi")
+        .select(
+            F.col("id").alias("agent_alien_id"),
+            "agent_info_id",
+            "alien_info_id",
+            F.greatest("start_date", first).alias("_from"),
+            F.least(F.coalesce("end_date", day), day).alias("_to"),
+        )
+        .filter(F.col("_from") <= F.col("_to"))
+    )
+    expected = periods.select(
+        "agent_alien_id", F.explode(F.sequence("_from", "_to")).alias("report_date")
+    )
+    reported = (
+        db["tracking_report"]
+        .filter(F.col("report_date").between(first, day))
+        .select("agent_alien_id", "report_date")
+        .distinct()
+    )
+    covered = expected.join(reported, ["agent_alien_id", "report_date"], "left_semi")
+    per_assignment = covered.groupBy("agent_alien_id").agg(
+        F.count(F.lit(1)).alias("n_reported"), F.max("report_date").alias("last_report_date")
+    )
+    return periods.join(per_assignment, "agent_alien_id", "left").select(
+        "agent_alien_id",
+        "agent_info_id",
+        "alien_info_id",
+        (F.datediff("_to", "_from") + 1).cast("long").alias("n_expected"),
+        F.coalesce("n_reported", F.lit(0)).cast("long").alias("n_reported"),
+        (F.datediff("_to", "_from") + 1 - F.coalesce("n_reported", F.lit(0))).cast("long").alias("n_missing"),
+        "last_report_date",
+    )

@@ -172,3 +172,8 @@ check_watcher_alive = _rule("check_watcher_alive")
 check_parties_alive = _rule("check_parties_alive")
 check_type_against_status = _rule("check_type_against_status")
 check_form_owner = _rule("check_form_owner")
+
+
+def missed_report_days(spark: SparkSession, path: str, as_of: dt.date = AS_OF, days: int = 30) -> DataFrame:
+    """Days without a report over the 30 days to the run date, per watching assignment."""
+    return reports.missed_report_days(_db(spark, path), as_of, days)
