@@ -208,3 +208,67 @@ def missed_report_days(db: Mapping[str, DataFrame], as_of: dt.date | str, days:
         (F.datediff("_to", "_from") + 1 - F.coalesce("n_reported", F.lit(0))).cast("long").alias("n_missing"),
         "last_report_date",
     )
+
+
+def behaviour_trend(db: Mapping[str, DataFrame], drop: float = 2.0) -> DataFrame:
+    """Per visitor and month with valid reports: the month's mean score, the previous
+    reported month's mean, the change, and whether the mean fell by ``drop`` or more.
+
+    The lag runs in a window per visitor over its months (at most one row per month),
+    so no window grows with the number of reports.
+    """
+    from pyspark.sql import Window
+
+    monthly = monthly_behaviour(db).select("alien_info_id", "month", "avg_behavior")
+    order = Window.partitionBy("alien_info_id").orderBy("month")
+    with_prev = monthly.withColumn("prev_avg_behavior", F.lag("avg_behavior").over(order))
+    change = F.col("avg_behavior") - F.col("prev_avg_behavior")
+    return with_prev.select(
+        "alien_info_id",
+        "month",
+        "avg_behavior",
+        "prev_avg_behavior",
+        change.alias("change"),
+        F.coalesce(change <= F.lit(-drop), F.lit(False)).alias("deteriorated"),
+    )
+
+
+def sanction_candidates(
+    db: Mapping[str, DataFrame], as_of: dt.date | str, days: int = 30, threshold: float = 3.0
+) -> DataFrame:
+    """Visitors ON EARTH whose valid reports over the ``days`` days to ``as_of`` average
+    below ``threshold``, with no sanction request pending against them.
+
+    Reports are aggregated per assignment first (partial aggregation), so a visitor with
+    a great many reports meets the assignment table as one row per assignment.
+    """
+    from casebook.schema import ON_EARTH
+
+    day = F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
+    recent = (
+        distinct_reports(db, "agent_alien_id", "report_date", "behavior")
+        .filter(F.col("report_date").between(F.date_sub(day, days - 1), day) & F.col("behavior").between(0, 10))
+        .groupBy("agent_alien_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("behavior").alias("_sum"))
+    )
+    per_visitor = (
+        recent.join(assignments(db), "agent_alien_id")
+        .groupBy("alien_info_id")
+        .agg(F.sum("_n").cast("long").alias("n_reports"), (F.sum("_sum") / F.sum("_n")).cast("double").alias("avg_behavior"))
+    )
+    visitors = db["alien_info"].filter(F.col("alien_status_id") == ON_EARTH).select(
+        F.col("id").alias("alien_info_id"), "user_id"
+    )
+    pending = (
+        db["request"]
+        .filter(F.col("type_id").between(WARNING, DEPORTATION) & (F.col("status_id") == PENDING))
+        .join(db["alien_form"].select(F.col("id").alias("alien_form_id"), "user_id"), "alien_form_id")
+        .select("user_id")
+        .distinct()
+    )
+    return (
+        per_visitor.filter(F.col("avg_behavior") < F.lit(threshold))
+        .join(visitors, "alien_info_id")
+        .join(pending, "user_id", "left_anti")
+        .select("alien_info_id", "user_id", "n_reports", "avg_behavior")
+    )

@@ -177,3 +177,13 @@ check_form_owner = _rule("check_form_owner")
 def missed_report_days(spark: SparkSession, path: str, as_of: dt.date = AS_OF, days: int = 30) -> DataFrame:
     """Days without a report over the 30 days to the run date, per watching assignment."""
     return reports.missed_report_days(_db(spark, path), as_of, days)
+
+
+def behaviour_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Month-over-month change of each visitor's mean behaviour score."""
+    return reports.behaviour_trend(_db(spark, path))
+
+
+def sanction_candidates(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Visitors on Earth behaving badly of late with no sanction pending."""
+    return reports.sanction_candidates(_db(spark, path), as_of)
