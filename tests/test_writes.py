@@ -106,3 +106,17 @@ def test_refreshed_snapshot_is_sorted_on_lookup_keys(spark, sf001, tmp_path):
             assert values == sorted(values), (table, f)
     stored = spark.read.parquet(os.path.join(snapshot, "tracking_report.parquet"))
     assert stored.count() == db["tracking_report"].count()
+
+
+def test_stored_snapshot_prunes_report_days(spark, sf001, tmp_path):
+    from casebook.operators import roster
+
+    db = Registry(spark, sf001)
+    sinks.replace_tables(spark, db, str(tmp_path))
+    snapshot = sinks.current_snapshot(spark, str(tmp_path))
+    stored = Registry(spark, snapshot)
+    day = "2024-06-15"
+    narrowed = roster.reported_on(stored, day)
+    plan = narrowed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(report_date" in plan and "(report_date" in plan
+    assert sorted(tuple(r) for r in narrowed.collect()) == sorted(tuple(r) for r in roster.reported_on(db, day).collect())
