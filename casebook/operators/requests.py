@@ -125,3 +125,30 @@ def agent_work_queue(db: Mapping[str, DataFrame], type_id: int | None = None) ->
         "create_date",
         "alien_form_id",
     )
+
+
+def request_outcomes(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Per request type and month filed (NULL for undated requests): requests filed and
+    how many are pending, approved, rejected or have no status.  One aggregation with
+    conditional counts; partial aggregation runs before the shuffle."""
+    from casebook.schema import APPROVED, REJECTED
+
+    requests = db["request"].select(
+        "type_id", "status_id", F.trunc(F.to_date("create_date"), "month").alias("month")
+    )
+    counted = requests.groupBy("type_id", "month").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(F.col("status_id") == PENDING, 1)).alias("n_pending"),
+        F.count(F.when(F.col("status_id") == APPROVED, 1)).alias("n_approved"),
+        F.count(F.when(F.col("status_id") == REJECTED, 1)).alias("n_rejected"),
+        F.count(F.when(F.col("status_id").isNull(), 1)).alias("n_no_status"),
+    )
+    return counted.select(
+        code_name("type_id", REQUEST_TYPES).alias("request_type"),
+        "month",
+        "n_requests",
+        "n_pending",
+        "n_approved",
+        "n_rejected",
+        "n_no_status",
+    )

@@ -187,3 +187,8 @@ def behaviour_trend(spark: SparkSession, path: str) -> DataFrame:
 def sanction_candidates(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Visitors on Earth behaving badly of late with no sanction pending."""
     return reports.sanction_candidates(_db(spark, path), as_of)
+
+
+def request_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """Requests filed per type and month, by outcome."""
+    return requests.request_outcomes(_db(spark, path))
