@@ -55,9 +55,16 @@ def reported_on(db: Mapping[str, DataFrame], as_of: dt.date | str) -> DataFrame:
 
 
 def roster_report_status(db: Mapping[str, DataFrame], as_of: dt.date | str) -> DataFrame:
-    """The roster flagged with whether that same agent reported on the visitor that day."""
+    """The roster flagged with whether that same agent reported on the visitor that day.
+
+    The distinct pairs are marked while they are still hash-partitioned by pair (as are
+    the day's reported pairs), so the mark join adds no shuffle; the visitor's columns
+    are joined on afterwards, as in ``agent_roster``.
+    """
     marks = reported_on(db, as_of).withColumn("_seen", F.lit(True))
-    return agent_roster(db).join(marks, ["agent_info_id", "alien_info_id"], "left").select(
+    pairs = db["agent_alien"].select("agent_info_id", "alien_info_id").distinct()
+    marked = pairs.join(marks, ["agent_info_id", "alien_info_id"], "left")
+    return marked.join(visitors_on_earth(db), "alien_info_id").select(
         "agent_info_id",
         "alien_info_id",
         "username",
