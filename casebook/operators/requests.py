@@ -40,21 +40,22 @@ def visit_details(db: Mapping[str, DataFrame], with_photo: bool = False) -> Data
 
     ``with_photo`` adds the creator's ``user_photo`` for exports.
     """
-    forms = db["alien_form"].select(
-        F.col("id").alias("alien_form_id"), "planet_id", "visit_purpose", "stay_time", "comment", "skills"
+    requests = pending_visit_requests(db).select(
+        F.col("id").alias("request_id"), "creator_id", "create_date", "alien_form_id"
+    )
+    # Skill names are resolved only for forms with a pending visit, keyed by form id, so
+    # the join to the requests that follows reuses the same partitioning.
+    forms = (
+        db["alien_form"]
+        .select(F.col("id").alias("alien_form_id"), "planet_id", "visit_purpose", "stay_time", "comment", "skills")
+        .join(requests.select("alien_form_id"), "alien_form_id", "left_semi")
+    )
+    named = with_skill_names(forms.withColumnRenamed("alien_form_id", "id"), db["skill"]).withColumnRenamed(
+        "id", "alien_form_id"
     )
     planets = db["planet"].select(F.col("id").alias("planet_id"), F.col("name").alias("planet_name"), "race")
     accounts = db["app_user"].select(F.col("id").alias("creator_id"), "username", "user_photo")
-    rows = (
-        pending_visit_requests(db)
-        .select(F.col("id").alias("request_id"), "creator_id", "create_date", "alien_form_id")
-        .join(forms, "alien_form_id")
-        .join(planets, "planet_id")
-        .join(accounts, "creator_id")
-    )
-    # Skill names are resolved only for the forms that reach this view.
-    named = with_skill_names(rows.select(F.col("alien_form_id").alias("id"), "skills").distinct(), db["skill"])
-    rows = rows.drop("skills").join(named.withColumnRenamed("id", "alien_form_id"), "alien_form_id")
+    rows = requests.join(named, "alien_form_id").join(planets, "planet_id").join(accounts, "creator_id")
     return rows.select(
         "request_id",
         "creator_id",
