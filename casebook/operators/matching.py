@@ -48,9 +48,17 @@ def match_sets(members: DataFrame, required: DataFrame, set_col: str = "set_id")
     of the profession is a member of the set.
 
     ``members`` has (set_col, skill_id), ``required`` has (profession_id, skill_id).
+    Members are gathered once into one array per set; skill rarity and the anchor
+    candidates both come from exploding those arrays, and each candidate row already
+    carries its set for the ``forall`` check, so the members are computed only once.
     """
-    members = members.select(set_col, "skill_id").distinct()
-    frequency = members.groupBy("skill_id").agg(F.count(F.lit(1)).alias("_holders"))
+    sets = (
+        members.filter(F.col("skill_id").isNotNull())
+        .groupBy(set_col)
+        .agg(F.collect_set("skill_id").alias("_members"))
+    )
+    held = sets.select(set_col, "_members", F.explode("_members").alias("skill_id"))
+    frequency = held.groupBy("skill_id").agg(F.count(F.lit(1)).alias("_holders"))
     plans = (
         required.join(frequency, "skill_id", "left")
         .groupBy("profession_id")
@@ -65,9 +73,7 @@ def match_sets(members: DataFrame, required: DataFrame, set_col: str = "set_id")
             F.col("_anchor.s").alias("skill_id"),
         )
     )
-    candidates = members.join(plans, "skill_id").select(set_col, "profession_id", "_required", "n_skills")
-    sets = members.groupBy(set_col).agg(F.collect_set("skill_id").alias("_members"))
-    matched = candidates.join(sets, set_col).filter(
+    matched = held.join(plans, "skill_id").filter(
         F.forall("_required", lambda s: F.array_contains(F.col("_members"), s))
     )
     order = Window.partitionBy(set_col).orderBy(F.desc("n_skills"), "profession_id")

@@ -58,10 +58,9 @@ def form_skills(db) -> DataFrame:
 
 def user_skills(db) -> DataFrame:
     """Distinct (user_id, skill_id) declared on any of a user's forms, whatever their fate."""
-    forms = db["alien_form"].select("id", "user_id", "skills")
-    links = form_skill_links(forms, db["skill"])
-    owners = forms.select(F.col("id").alias("alien_form_id"), "user_id")
-    return links.join(owners, "alien_form_id").select("user_id", "skill_id").distinct()
+    items = db["alien_form"].select("user_id", F.explode(F.array_distinct(skill_items("skills"))).alias("name"))
+    known = db["skill"].select(F.col("id").alias("skill_id"), "name").filter(F.col("name").isNotNull())
+    return items.join(known, "name").select("user_id", "skill_id").distinct()
 
 
 def attach_form_skills(db) -> DataFrame:
