@@ -113,32 +113,59 @@ def resolve_assignments(db: Mapping[str, DataFrame], as_of: dt.date | str) -> Da
 
 def agent_caseload(db: Mapping[str, DataFrame], as_of: dt.date | str) -> DataFrame:
     """Per agent record on a roster: roster size, visitors reported on ``as_of``, those
-    missing, and distinct reports on any of its assignments over the 30 days to ``as_of``."""
+    missing, and distinct reports on any of its assignments over the 30 days to ``as_of``.
+
+    Reports are read once, for the 30-day window (pruned at the scan); each assignment's
+    window count and whether it was reported on ``as_of`` come from one aggregation.
+    The roster is counted from semi-joins, without carrying account columns.
+    """
     day = _day(as_of)
-    status = roster_report_status(db, as_of)
-    per_agent = status.groupBy("agent_info_id").agg(
-        F.count(F.lit(1)).alias("n_roster"),
-        F.count(F.when(F.col("reported"), 1)).alias("n_reported"),
-    )
     recent = (
         db["tracking_report"]
         .filter((F.col("report_date") >= F.date_sub(day, 29)) & (F.col("report_date") <= day))
-        .select("id", "agent_alien_id")
+        .select("id", "agent_alien_id", "report_date")
         .dropDuplicates(["id"])
     )
-    per_assignment = recent.groupBy("agent_alien_id").agg(F.count(F.lit(1)).alias("_n"))
-    assignments = db["agent_alien"].select(F.col("id").alias("agent_alien_id"), "agent_info_id")
-    per_agent_reports = (
+    per_assignment = recent.groupBy("agent_alien_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.col("report_date") == day).alias("_today")
+    )
+    assignments = db["agent_alien"].select(F.col("id").alias("agent_alien_id"), "agent_info_id", "alien_info_id")
+    stats = (
         per_assignment.join(assignments, "agent_alien_id")
+        .groupBy("agent_info_id", "alien_info_id")
+        .agg(F.sum("_n").alias("_n"), F.max("_today").alias("_today"))
+    )
+    accounts = db["app_user"].select(F.col("id").alias("user_id"))
+    on_earth = (
+        db["alien_info"]
+        .filter(F.col("alien_status_id") == ON_EARTH)
+        .join(accounts, "user_id", "left_semi")
+        .select(F.col("id").alias("alien_info_id"))
+    )
+    roster = (
+        assignments.select("agent_info_id", "alien_info_id")
+        .distinct()
+        .join(on_earth, "alien_info_id", "left_semi")
+        .withColumn("_on", F.lit(True))
+    )
+    # Both sides are keyed by pair, so the full join needs no further shuffle; reports on
+    # pairs off the roster still count toward the agent's 30-day total.
+    per_agent = (
+        roster.join(stats, ["agent_info_id", "alien_info_id"], "full")
         .groupBy("agent_info_id")
-        .agg(F.sum("_n").alias("n_reports_30d"))
+        .agg(
+            F.count("_on").alias("n_roster"),
+            F.count(F.when(F.col("_on") & F.coalesce("_today", F.lit(False)), 1)).alias("n_reported"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_reports_30d"),
+        )
+        .filter(F.col("n_roster") > 0)
     )
-    return per_agent.join(per_agent_reports, "agent_info_id", "left").select(
+    return per_agent.select(
         "agent_info_id",
         "n_roster",
         "n_reported",
         (F.col("n_roster") - F.col("n_reported")).alias("n_missing"),
-        F.coalesce("n_reports_30d", F.lit(0)).cast("long").alias("n_reports_30d"),
+        "n_reports_30d",
     )
 
 
