@@ -5,6 +5,8 @@ of surviving rows; when both apply to a row, deletion wins.  Tables are visited
 first (the key graph is acyclic), so one pass settles everything.  Each table's set of
 deleted ids is checkpointed: it is reused by every child table, and checkpointing keeps
 the plan of a deep chain (account, form, request ...) from being recomputed per child.
+A checkpointed set has no size estimate, so its rows are counted and a small set is
+broadcast explicitly; otherwise every child table would be shuffled to drop a few rows.
 """
 
 from __future__ import annotations
@@ -20,6 +22,15 @@ from casebook.session import checkpoint_dir
 
 Db = Mapping[str, DataFrame]
 
+# Deleted-id sets up to this many rows (about 40 MB of ids) are broadcast into the joins
+# that find children and drop rows, so purging a few accounts reads the large child
+# tables without shuffling them; larger sets are joined by shuffle.
+BROADCAST_IDS = 5_000_000
+
+
+def _sized(ids: DataFrame, n: int) -> DataFrame:
+    return F.broadcast(ids) if n <= BROADCAST_IDS else ids
+
 
 @dataclass
 class Deletion:
@@ -49,29 +60,34 @@ def cascade_delete(db: Db, table: str, keys: DataFrame) -> Deletion:
     depends on them."""
     checkpoint_dir(keys.sparkSession)
     deleted: dict[str, DataFrame] = {}
+    sizes: dict[str, int] = {}
     for name in delete_order():
         parts = []
         if name == table:
             parts.append(keys.select("id"))
         for fk in FOREIGN_KEYS:
             if fk.table == name and fk.on_delete == "cascade" and fk.parent in deleted:
-                parents = deleted[fk.parent].select(F.col("id").alias(fk.column))
+                parents = _sized(deleted[fk.parent].select(F.col("id").alias(fk.column)), sizes[fk.parent])
                 parts.append(db[name].join(parents, fk.column, "left_semi").select("id"))
         if parts:
             ids = parts[0]
             for part in parts[1:]:
                 ids = ids.unionByName(part)
             deleted[name] = ids.distinct().checkpoint(eager=True)
+            sizes[name] = deleted[name].count()
     nulled: dict[str, DataFrame] = {}
     tables: dict[str, DataFrame] = {}
     for name in delete_order():
         rows = db[name]
         if name in deleted:
-            rows = rows.join(deleted[name], "id", "left_anti")
+            rows = rows.join(_sized(deleted[name], sizes[name]), "id", "left_anti")
         edges = [fk for fk in FOREIGN_KEYS if fk.table == name and fk.on_delete == "set null" and fk.parent in deleted]
         hits = []
         for fk in edges:
-            gone = deleted[fk.parent].select(F.col("id").alias(fk.column)).withColumn(f"_gone_{fk.column}", F.lit(True))
+            gone = _sized(
+                deleted[fk.parent].select(F.col("id").alias(fk.column)).withColumn(f"_gone_{fk.column}", F.lit(True)),
+                sizes[fk.parent],
+            )
             rows = rows.join(gone, fk.column, "left")
             hits.append(rows.filter(F.col(f"_gone_{fk.column}")).select("id", F.lit(fk.column).alias("column_name")))
         if edges:

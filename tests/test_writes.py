@@ -120,3 +120,15 @@ def test_stored_snapshot_prunes_report_days(spark, sf001, tmp_path):
     plan = narrowed._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(report_date" in plan and "(report_date" in plan
     assert sorted(tuple(r) for r in narrowed.collect()) == sorted(tuple(r) for r in roster.reported_on(db, day).collect())
+
+
+def test_purging_few_accounts_does_not_shuffle_the_reports(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        deletion = cascade.purge_accounts_without_roles(Registry(spark, sf001))
+        plan = deletion.tables["tracking_report"]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
+    assert "FileScan parquet" in plan and "SortMergeJoin" not in plan
