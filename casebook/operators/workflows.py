@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from casebook.functions.columns import within
 from casebook.operators.keys import allocate_ids, free_nicknames, high_water_mark
 from casebook.operators.skills import empty_names, form_skill_links, form_skill_names
+from casebook.session import checkpoint_dir
 from casebook.schema import (
     AGENT,
     ALIEN,
@@ -411,14 +412,23 @@ def latest_forms(db: Db) -> DataFrame:
     )
 
 
-def patch_rows(table: DataFrame, patches: DataFrame, key: str = "id") -> DataFrame:
-    """``table`` with the columns of ``patches`` overwritten where the key matches.
+# Patches up to this many rows are materialised, counted and broadcast into the table
+# they change, so correcting a few rows reads a large table without shuffling it; more
+# patches than that are joined by shuffle.
+BROADCAST_PATCHES = 5_000_000
 
-    A matched patch writes its value even when it is NULL; unmatched rows keep theirs.
-    """
+
+def _marked_patches(patches: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
     columns = [c for c in patches.columns if c != key]
     marked = patches.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_hit", F.lit(True))
-    joined = table.join(marked, key, "left")
+    checkpoint_dir(patches.sparkSession)
+    marked = marked.checkpoint(eager=True)
+    if marked.count() <= BROADCAST_PATCHES:
+        marked = F.broadcast(marked)
+    return marked, columns
+
+
+def _patched(table: DataFrame, joined: DataFrame, columns: list[str]) -> DataFrame:
     out = []
     for c in table.columns:
         if c in columns:
@@ -428,10 +438,24 @@ def patch_rows(table: DataFrame, patches: DataFrame, key: str = "id") -> DataFra
     return joined.select(*out)
 
 
+def patch_rows(table: DataFrame, patches: DataFrame, key: str = "id") -> DataFrame:
+    """``table`` with the columns of ``patches`` overwritten where the key matches.
+
+    A matched patch writes its value even when it is NULL; unmatched rows keep theirs.
+    """
+    marked, columns = _marked_patches(patches, key)
+    return _patched(table, table.join(marked, key, "left"), columns)
+
+
 def update_by_key(table: DataFrame, patches: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """(patched table, applied patches): patches whose key names no row are not applied."""
-    applied = patches.join(table.select(key), key, "left_semi")
-    return patch_rows(table, applied, key), applied
+    """(patched table, applied patches): patches whose key names no row are not applied.
+
+    Both come from one join of the table with the (broadcast, when small) patches.
+    """
+    marked, columns = _marked_patches(patches, key)
+    joined = table.join(marked, key, "left")
+    applied = joined.filter(F.col("_hit")).select(key, *[F.col(f"_new_{c}").alias(c) for c in columns]).distinct()
+    return _patched(table, joined, columns), applied
 
 
 def set_departure_dates(db: Db, as_of: dt.date | str) -> Outcome:

@@ -132,3 +132,17 @@ def test_purging_few_accounts_does_not_shuffle_the_reports(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan
     assert "FileScan parquet" in plan and "SortMergeJoin" not in plan
+
+
+def test_patching_few_rows_does_not_shuffle_the_table(spark, sf001):
+    db = Registry(spark, sf001)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        patches = db["tracking_report"].select("id", F.lit(5).alias("behavior")).dropDuplicates(["id"]).limit(3)
+        patched = workflows.patch_rows(db["tracking_report"], patches)
+        plan = patched._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert patched.count() == db["tracking_report"].count()
