@@ -438,6 +438,19 @@ def _patched(table: DataFrame, joined: DataFrame, columns: list[str]) -> DataFra
     return joined.select(*out)
 
 
+def rows_for(table: DataFrame, batch: DataFrame, batch_key: str, table_key: str = "id") -> DataFrame:
+    """Rows of ``table`` whose ``table_key`` appears in a command batch's ``batch_key``.
+
+    A batch is usually small beside the tables it touches, so its distinct keys are
+    counted and, up to ``BROADCAST_PATCHES``, broadcast into a semi-join: the table is
+    read without being shuffled, and later joins see only the rows the batch names.
+    """
+    keys = batch.select(F.col(batch_key).alias(table_key)).filter(F.col(table_key).isNotNull()).distinct()
+    if keys.count() <= BROADCAST_PATCHES:
+        keys = F.broadcast(keys)
+    return table.join(keys, table_key, "left_semi")
+
+
 def patch_rows(table: DataFrame, patches: DataFrame, key: str = "id") -> DataFrame:
     """``table`` with the columns of ``patches`` overwritten where the key matches.
 
@@ -544,14 +557,18 @@ def approve_visits(db: Db, decisions: DataFrame) -> Outcome:
     record receives the cover identity.  An unknown profession name gives a NULL
     profession; skills are not checked and the visitor's status is unchanged.
     """
-    requests = db["request"].select(
+    requests = rows_for(db["request"], decisions, "request_id").select(
         F.col("id").alias("request_id"),
         F.col("creator_id").alias("_creator"),
         "type_id",
         "status_id",
         F.lit(True).alias("_known"),
     )
-    records = db["alien_info"].groupBy(F.col("user_id").alias("creator_id")).agg(F.min("id").alias("alien_info_id"))
+    records = (
+        rows_for(db["alien_info"], decisions, "creator_id", "user_id")
+        .groupBy(F.col("user_id").alias("creator_id"))
+        .agg(F.min("id").alias("alien_info_id"))
+    )
     professions = db["profession"].groupBy(F.col("name").alias("profession_name")).agg(
         F.min("id").alias("profession_id")
     )
@@ -597,7 +614,9 @@ def approve_sanctions(db: Db, decisions: DataFrame, as_of: dt.date | str) -> Out
     existing PENDING warning, neutralization or deportation becomes APPROVED with the
     executor set, and is then carried out as ``apply_approved_sanctions`` does.  Anything
     else is refused; a second decision on one request is refused as a duplicate."""
-    requests = db["request"].select(F.col("id").alias("request_id"), "type_id", "status_id", F.lit(True).alias("_known"))
+    requests = rows_for(db["request"], decisions, "request_id").select(
+        F.col("id").alias("request_id"), "type_id", "status_id", F.lit(True).alias("_known")
+    )
     checked = decisions.join(requests, "request_id", "left")
     reason = first_reason(
         (F.col("_known").isNull(), "unknown request"),
@@ -632,7 +651,7 @@ def approve_sanctions(db: Db, decisions: DataFrame, as_of: dt.date | str) -> Out
 def reject_requests(db: Db, decisions: DataFrame) -> Outcome:
     """Apply rejections (cmd_id, request_id): an existing PENDING request becomes
     REJECTED and keeps its executor; anything else is refused."""
-    requests = db["request"].select(F.col("id").alias("request_id"), "status_id")
+    requests = rows_for(db["request"], decisions, "request_id").select(F.col("id").alias("request_id"), "status_id")
     checked = decisions.join(requests, "request_id", "left")
     reason = first_reason(
         (F.col("status_id").isNull(), "not pending"),

@@ -182,3 +182,19 @@ def test_approving_sanctions_carries_them_out(spark, odd):
     assert warned == {f"sanction request {rid}" for rid in accepted_warnings}
     records = {r.id: r for r in outcome.replaces["alien_info"].collect()}
     assert any(r.alien_status_id in (DEPORTED, NEUTRALIZED) for r in records.values())
+
+
+def test_a_small_decision_batch_reads_requests_without_shuffling_them(spark, odd):
+    db = Registry(spark, odd)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        decisions = spark.createDataFrame([(1, 5), (2, 7)], "cmd_id bigint, request_id bigint")
+        narrowed = workflows.rows_for(db["request"], decisions, "request_id")
+        plan = narrowed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(r.id for r in narrowed.collect()) == sorted(
+        r.id for r in db["request"].filter(F.col("id").isin(5, 7)).collect()
+    )
