@@ -402,10 +402,12 @@ def file_reports(db: Db, filings: DataFrame, as_of: dt.date | str) -> Outcome:
 # ---------------------------------------------------------------- visitor status
 
 
-def latest_forms(db: Db) -> DataFrame:
-    """Per user, the form with the highest id and its stay (partial aggregation)."""
+def latest_forms(db: Db, users: DataFrame | None = None) -> DataFrame:
+    """Per user, the form with the highest id and its stay (partial aggregation); with
+    ``users`` (a ``user_id`` column) only for those users."""
+    forms = db["alien_form"] if users is None else rows_for(db["alien_form"], users, "user_id", "user_id")
     return (
-        db["alien_form"]
+        forms
         .groupBy("user_id")
         .agg(F.max(F.struct("id", "stay_time")).alias("_f"))
         .select("user_id", F.col("_f.id").alias("alien_form_id"), F.col("_f.stay_time").alias("stay_time"))
@@ -688,10 +690,13 @@ def apply_defaults(table: str, rows: DataFrame, as_of: dt.date | str) -> DataFra
 # ---------------------------------------------------------------- described workflows
 
 
-def watched_by(db: Db) -> DataFrame:
+def watched_by(db: Db, visitors: DataFrame | None = None) -> DataFrame:
     """(agent_user_id, agent_info_id, alien_info_id) for every assigned pair whose
-    visitor is ON EARTH."""
-    pairs = db["agent_alien"].select("agent_info_id", "alien_info_id").distinct()
+    visitor is ON EARTH; with ``visitors`` (an ``alien_info_id`` column) only theirs."""
+    assigned = db["agent_alien"]
+    if visitors is not None:
+        assigned = rows_for(assigned, visitors, "alien_info_id", "alien_info_id")
+    pairs = assigned.select("agent_info_id", "alien_info_id").distinct()
     on_earth = db["alien_info"].filter(F.col("alien_status_id") == ON_EARTH).select(
         F.col("id").alias("alien_info_id")
     )
@@ -702,10 +707,10 @@ def watched_by(db: Db) -> DataFrame:
 def file_sanctions(db: Db, filings: DataFrame) -> Outcome:
     """Sanction requests by agents (cmd_id, agent_user_id, alien_info_id, type_id) for a
     visitor they watch; each becomes a PENDING request on the visitor's latest form."""
-    watch = watched_by(db).select("agent_user_id", "alien_info_id").distinct().withColumn("_watch", F.lit(True))
-    owners = db["alien_info"].select(F.col("id").alias("alien_info_id"), "user_id")
+    watch = watched_by(db, filings).select("agent_user_id", "alien_info_id").distinct().withColumn("_watch", F.lit(True))
+    owners = rows_for(db["alien_info"], filings, "alien_info_id").select(F.col("id").alias("alien_info_id"), "user_id")
     checked = filings.join(watch, ["agent_user_id", "alien_info_id"], "left").join(owners, "alien_info_id", "left")
-    checked = checked.join(latest_forms(db).select("user_id", "alien_form_id"), "user_id", "left")
+    checked = checked.join(latest_forms(db, owners).select("user_id", "alien_form_id"), "user_id", "left")
     reason = first_reason(
         (~F.col("type_id").between(WARNING, DEPORTATION), "not a sanction"),
         (F.col("_watch").isNull(), "not watched"),
@@ -734,12 +739,16 @@ def register_arrivals(db: Db, arrivals: DataFrame, as_of: dt.date | str) -> Outc
     ON EARTH with departure = run date + latest stay, watched from ``as_of`` by a living
     agent record.  One arrival per visitor, the lowest cmd_id."""
     day = _day(as_of)
-    records = db["alien_info"].select(F.col("id").alias("alien_info_id"), "user_id", "alien_status_id")
-    agents = db["agent_info"].select(F.col("id").alias("agent_info_id"), F.col("is_alive").alias("_alive"))
+    records = rows_for(db["alien_info"], arrivals, "alien_info_id").select(
+        F.col("id").alias("alien_info_id"), "user_id", "alien_status_id"
+    )
+    agents = rows_for(db["agent_info"], arrivals, "agent_info_id").select(
+        F.col("id").alias("agent_info_id"), F.col("is_alive").alias("_alive")
+    )
     checked = (
         arrivals.join(records, "alien_info_id", "left")
         .join(agents, "agent_info_id", "left")
-        .join(latest_forms(db).select("user_id", "stay_time"), "user_id", "left")
+        .join(latest_forms(db, records).select("user_id", "stay_time"), "user_id", "left")
     )
     reason = first_reason(
         (F.col("user_id").isNull(), "unknown visitor"),
