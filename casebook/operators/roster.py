@@ -191,3 +191,34 @@ def overstays(db: Mapping[str, DataFrame], as_of: dt.date | str) -> DataFrame:
             F.coalesce("n_watchers", F.lit(0)).cast("long").alias("n_watchers"),
         )
     )
+
+
+def watcher_load(db: Mapping[str, DataFrame], as_of: dt.date | str) -> DataFrame:
+    """Per agent record: assignments open on ``as_of``, the distinct visitors they cover,
+    and how many of those are ON EARTH; agents with none show zeros.
+
+    Distinct counts per agent aggregate partially on (agent, visitor) first, so an agent
+    holding a great many assignments is not counted in one task.
+    """
+    day = _day(as_of)
+    open_now = db["agent_alien"].filter(within(day, "start_date", "end_date")).select("agent_info_id", "alien_info_id")
+    here = db["alien_info"].filter(F.col("alien_status_id") == ON_EARTH).select(
+        F.col("id").alias("alien_info_id"), F.lit(True).alias("_here")
+    )
+    per_agent = (
+        open_now.join(here, "alien_info_id", "left")
+        .groupBy("agent_info_id")
+        .agg(
+            F.count(F.lit(1)).alias("_open"),
+            F.countDistinct("alien_info_id").alias("_visitors"),
+            F.countDistinct(F.when(F.col("_here"), F.col("alien_info_id"))).alias("_on_earth"),
+        )
+    )
+    agents = db["agent_info"].select(F.col("id").alias("agent_info_id"), "is_alive")
+    return agents.join(per_agent, "agent_info_id", "left").select(
+        "agent_info_id",
+        "is_alive",
+        F.coalesce("_open", F.lit(0)).cast("long").alias("n_open_assignments"),
+        F.coalesce("_visitors", F.lit(0)).cast("long").alias("n_visitors"),
+        F.coalesce("_on_earth", F.lit(0)).cast("long").alias("n_on_earth"),
+    )

@@ -192,3 +192,8 @@ def sanction_candidates(spark: SparkSession, path: str, as_of: dt.date = AS_OF)
 def request_outcomes(spark: SparkSession, path: str) -> DataFrame:
     """Requests filed per type and month, by outcome."""
     return requests.request_outcomes(_db(spark, path))
+
+
+def watcher_load(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Open assignments and watched visitors per agent record on the run date."""
+    return roster.watcher_load(_db(spark, path), as_of)
