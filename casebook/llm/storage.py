@@ -1,0 +1,25 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from casebook.session import checkpoint_dir
+
+
+def shared_folder(df: DataFrame, name: str) -> str:
+    """A new path in the shared folder; nothing exists there yet."""
+    return f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it back.
+
+    Later steps start from the files, so a lost executor costs no recomputation and a step
+    used twice runs once.  The files stay for as long as the session's checkpoints do.
+    """
+    path = shared_folder(df, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
