@@ -129,15 +129,16 @@ def quality_rules(
     """
     keyed = docs.select(
         F.col(id_col).alias("doc_key"),
+        F.xxhash64(text_col).alias("text_key"),
         F.xxhash64(id_col, text_col, host_col).alias("row_key"),
         F.xxhash64(host_col).alias("host_key"),
         F.col(text_col).alias("text"),
     )
     id_type = docs.schema[id_col].dataType.simpleString()
     measures = stored(
-        keyed.withColumn("text_key", F.xxhash64("text"))
-        .mapInArrow(_measure, f"doc_key {id_type}, text_key long, {_MEASURES}")
-        .withColumn("row", F.monotonically_increasing_id()),
+        keyed.mapInArrow(_measure, f"doc_key {id_type}, text_key long, {_MEASURES}").withColumn(
+            "row", F.monotonically_increasing_id()
+        ),
         "quality",
     )
     lines = measures.select("row", "host_key", "text_key", "body", F.inline("lines")).select(
