@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casebook.llm.mixing import mix_to_targets
+from casebook.llm.near_duplicates import near_duplicates
 from casebook.llm.quality import quality_rules
+from casebook.llm.repeated_passages import remove_repeated_passages
 from casebook.llm.token_counts import token_counts
 from casebook.llm.token_files import read_token_files, write_token_files
 
@@ -33,3 +36,14 @@ def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents drawn to balance sources, languages and kinds of content."""
     return mix_to_targets(documents(spark, sf_dir))
+
+
+def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and the one that may stand for it."""
+    return near_duplicates(documents(spark, sf_dir)).drop("row_key")
+
+
+def unique_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document stand elsewhere too, and a digest of the others."""
+    cut = remove_repeated_passages(documents(spark, sf_dir))
+    return cut.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
