@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.llm.decontamination import decontaminate
 from casebook.llm.mixing import mix_to_targets
 from casebook.llm.near_duplicates import near_duplicates
+from casebook.llm.pseudonyms import pseudonymise
 from casebook.llm.quality import quality_rules
 from casebook.llm.repeated_passages import remove_repeated_passages
 from casebook.llm.token_counts import token_counts
@@ -47,3 +49,21 @@ def unique_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document stand elsewhere too, and a digest of the others."""
     cut = remove_repeated_passages(documents(spark, sf_dir))
     return cut.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's words that lie in passages of the benchmark, and whose they are."""
+    found = decontaminate(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def private_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with pseudonyms in place of personal data."""
+    return pseudonymise(documents(spark, sf_dir), key="documents").select("doc_id", "text", "n_replaced")
