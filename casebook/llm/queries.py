@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.decontamination import decontaminate
+from casebook.llm.language_model import score_texts, train
 from casebook.llm.mixing import mix_to_targets
 from casebook.llm.near_duplicates import near_duplicates
 from casebook.llm.pseudonyms import pseudonymise
 from casebook.llm.quality import quality_rules
 from casebook.llm.repeated_passages import remove_repeated_passages
+from casebook.llm.secrets import KINDS, scan_secrets
 from casebook.llm.token_counts import token_counts
 from casebook.llm.token_files import read_token_files, write_token_files
 
@@ -67,3 +69,29 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def private_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with pseudonyms in place of personal data."""
     return pseudonymise(documents(spark, sf_dir), key="documents").select("doc_id", "text", "n_replaced")
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many credentials of each kind a document holds, and where."""
+    found = scan_secrets(documents(spark, sf_dir))
+    known = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ","
+    )
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability under a model of four fifths of the corpus."""
+    docs = documents(spark, sf_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 5 == 1
+    scored = score_texts(docs, train(docs.filter(~held_out)))
+    return scored.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
