@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casebook.llm.storage import stored
+
 #: Values with less of the corpus than this are pooled, so a column has at most 100 targets.
 MIN_SHARE = 0.01
 TEMPERATURE = 0.9
@@ -79,17 +81,22 @@ def calibrate(
     is repeated.
     """
     names = [f"_cell{k}" for k in range(len(columns))]
+    # The texts are read once for all totals; the table may be as long as the columns have values.
+    present = stored(
+        docs.groupBy(*(F.col(c).cast("string").alias(n) for n, c in zip(names, columns))).agg(
+            F.sum(tokens).cast("double").alias("tokens")
+        ),
+        "token-totals",
+    )
+    total = present.agg(F.sum("tokens")).first()[0] or 0.0
     wanted: list[dict[str, float]] = []
-    for column in columns:
+    for name, column in zip(names, columns):
         if targets and column in targets:
             wanted.append({OTHER: 0.0} | targets[column])
             continue
-        shares = docs.groupBy(F.col(column).cast("string").alias("value")).agg(
-            F.sum(tokens).alias("tokens")
-        )
-        total = shares.agg(F.sum("tokens")).first()[0] or 0
-        large = shares.filter((F.col("tokens") >= MIN_SHARE * total) & F.col("value").isNotNull())
-        found = {row.value: row.tokens / total for row in large.collect()} if total else {}
+        shares = present.filter(F.col(name).isNotNull()).groupBy(name).agg(F.sum("tokens").alias("n"))
+        large = shares.filter(F.col("n") >= max(MIN_SHARE * total, 1e-9)).orderBy(name).collect()
+        found = {row[name]: row.n / total for row in large}
         rest = max(0.0, 1 - sum(found.values()))
         raised = {k: v**temperature for k, v in ({OTHER: rest} | found).items()}
         wanted.append({k: v / sum(raised.values()) for k, v in raised.items()})
@@ -98,9 +105,14 @@ def calibrate(
         value = F.col(column).cast("string")
         return F.when(value.isin(list(known)), value).otherwise(OTHER)
 
-    placed = docs.withColumns({n: pooled(c, w) for n, c, w in zip(names, columns, wanted)})
     # At most the product of the target counts, whatever the corpus.
-    cells = placed.groupBy(*names).agg(F.sum(tokens).cast("double").alias("tokens")).collect()
+    cells = (
+        present.groupBy(*(pooled(n, w).alias(n) for n, w in zip(names, wanted)))
+        .agg(F.sum("tokens").alias("tokens"))
+        .orderBy(*names)
+        .collect()
+    )
+    placed = docs.withColumns({n: pooled(c, w) for n, c, w in zip(names, columns, wanted)})
     at = [{value: i for i, value in enumerate(known)} for known in wanted]
     totals = np.array([row.tokens or 0.0 for row in cells])
     fitted = rake(
