@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.llm.tokens import TextTokens, tokenizer_path
+from casebook.llm.tokens import tokenizer_path, worker_tokens
 from casebook.llm.words import text_blocks
 
 MAX_TOKENS = 512
@@ -31,7 +31,7 @@ def token_counts(
     path = tokenizer or tokenizer_path()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TextTokens(path, len, sum)
+        tokens = worker_tokens(path, len, sum)
         for batch in batches:
             for rows, _, bounds in text_blocks(batch.column("text")):
                 part = batch.slice(rows.start, rows.stop - rows.start)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm.perfect_hash import PerfectHash
 from casebook.llm.storage import shared_folder, stored
-from casebook.llm.tokens import TextTokens, tokenizer_path
+from casebook.llm.tokens import ids_as_uint16, ids_as_uint32, tokenizer_path, worker_tokens
 from casebook.llm.words import U64, mix, text_blocks
 
 END_ID = 2
@@ -113,11 +113,10 @@ def write_token_files(
     """
     path = tokenizer or tokenizer_path()
     folder = folder or shared_folder(docs, "tokens")
-    id_type = np.dtype(f"<u{id_bytes}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TextTokens(path, lambda ids: np.array(ids, id_type).tobytes(), b"".join)
-        end = np.array([end_id], id_type).tobytes()
+        as_bytes = ids_as_uint16 if id_bytes == 2 else ids_as_uint32
+        tokens, end = worker_tokens(path, as_bytes, b"".join), as_bytes([end_id])
         ids, known, counts, shard, out = [], [], [], f"{folder}/{uuid.uuid4().hex}", None
         files, name = fs.FileSystem.from_uri(shard)
         for batch in batches:

@@ -12,12 +12,15 @@ the overlap is widened until there is one.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
+
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 9
 MAX_REMEMBERED = 1 << 19
@@ -122,3 +125,17 @@ class TextTokens:
             else self._total([head, *map(known, rest)])
             for text, head, rest in zip(texts, heads, parts)
         ]
+
+
+def ids_as_uint16(ids: list[int]) -> bytes:
+    return np.array(ids, "<u2").tobytes()
+
+
+def ids_as_uint32(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
+@functools.lru_cache(maxsize=1)
+def worker_tokens(path: str, measure: Callable, total: Callable) -> TextTokens:
+    """The encoder of this Python worker: what it remembers serves all of the worker's tasks."""
+    return TextTokens(path, measure, total)
