@@ -122,10 +122,13 @@ def register_users(commands: DataFrame, db: Db | None = None) -> Outcome:
     return Outcome(results, appends={"app_user": accounts, "user_roles": grants})
 
 
-def register_agents(commands: DataFrame, db: Db) -> Outcome:
+def register_agents(commands: DataFrame, db: Db, replay: bool = False) -> Outcome:
     """Register agents: account, AGENT grant and a living record with the k-th free
-    nickname for the k-th accepted command in cmd_id order."""
-    decided = decide_registrations(commands)
+    nickname for the k-th accepted command in cmd_id order.
+
+    A username that an account holds is refused; with ``replay`` no name counts as taken,
+    for commands from which the stored accounts came."""
+    decided = decide_registrations(commands, None if replay else db["app_user"])
     accepted = decided.filter("accepted")
     placed, accounts, grants = _new_accounts(db, accepted, F.lit(AGENT))
     n = placed.count()
@@ -147,9 +150,11 @@ def register_agents(commands: DataFrame, db: Db) -> Outcome:
     return Outcome(results, appends={"app_user": accounts, "user_roles": grants, "agent_info": records})
 
 
-def register_aliens(commands: DataFrame, db: Db) -> Outcome:
-    """Register visitors: account, ALIEN grant and a NOT ON EARTH record, no identity."""
-    decided = decide_registrations(commands)
+def register_aliens(commands: DataFrame, db: Db, replay: bool = False) -> Outcome:
+    """Register visitors: account, ALIEN grant and a NOT ON EARTH record, no identity.
+
+    Taken usernames are refused unless ``replay``, as for ``register_agents``."""
+    decided = decide_registrations(commands, None if replay else db["app_user"])
     placed, accounts, grants = _new_accounts(db, decided.filter("accepted"), F.lit(ALIEN))
     alien_hw = high_water_mark(db["alien_info"])
     user_hw = high_water_mark(db["app_user"])
@@ -422,7 +427,16 @@ BROADCAST_PATCHES = 5_000_000
 
 def _marked_patches(patches: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
     columns = [c for c in patches.columns if c != key]
-    marked = patches.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_hit", F.lit(True))
+    # One patch for each key: copies are one, and patches that contradict each other are none.
+    settled = (
+        patches.select(key, F.struct(*columns).alias("_patch"))
+        .distinct()
+        .groupBy(key)
+        .agg(F.first("_patch").alias("_patch"), F.count(F.lit(1)).alias("_versions"))
+        .filter("_versions = 1")
+        .select(key, "_patch.*")
+    )
+    marked = settled.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_hit", F.lit(True))
     checkpoint_dir(patches.sparkSession)
     marked = marked.checkpoint(eager=True)
     if marked.count() <= BROADCAST_PATCHES:
@@ -463,7 +477,8 @@ def patch_rows(table: DataFrame, patches: DataFrame, key: str = "id") -> DataFra
 
 
 def update_by_key(table: DataFrame, patches: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """(patched table, applied patches): patches whose key names no row are not applied.
+    """(patched table, applied patches): patches whose key names no row are not applied,
+    nor are patches of one key that contradict each other.
 
     Both come from one join of the table with the (broadcast, when small) patches.
     """
@@ -590,15 +605,15 @@ def approve_visits(db: Db, decisions: DataFrame) -> Outcome:
     request_patch = accepted.select(
         F.col("request_id").alias("id"), F.lit(APPROVED).cast("long").alias("status_id"), "executor_id"
     )
-    identity = accepted.select(
-        F.col("alien_info_id").alias("id"),
-        "first_name",
-        "second_name",
-        F.col("age").cast("int").alias("age"),
-        "profession_id",
-        "city",
-        "country",
-    ).dropDuplicates(["id"])
+    given = F.struct(
+        "first_name", "second_name", F.col("age").cast("int").alias("age"), "profession_id", "city", "country"
+    )
+    # Of several approvals for one visitor, the last command gives the identity.
+    identity = (
+        accepted.groupBy(F.col("alien_info_id").alias("id"))
+        .agg(F.max_by(given, "cmd_id").alias("_given"))
+        .select("id", "_given.*")
+    )
     results = decided.join(accepted.select("cmd_id", "profession_id"), "cmd_id", "left").select(
         "cmd_id", "request_id", "accepted", "reason", "alien_info_id", "profession_id"
     )
@@ -711,9 +726,17 @@ def file_sanctions(db: Db, filings: DataFrame) -> Outcome:
     owners = rows_for(db["alien_info"], filings, "alien_info_id").select(F.col("id").alias("alien_info_id"), "user_id")
     checked = filings.join(watch, ["agent_user_id", "alien_info_id"], "left").join(owners, "alien_info_id", "left")
     checked = checked.join(latest_forms(db, owners).select("user_id", "alien_form_id"), "user_id", "left")
+    living = (
+        rows_for(db["agent_info"], filings, "agent_user_id", "user_id")
+        .filter("is_alive")
+        .select(F.col("user_id").alias("agent_user_id"), F.lit(True).alias("_living"))
+        .distinct()
+    )
+    checked = checked.join(living, "agent_user_id", "left")
     reason = first_reason(
         (~F.col("type_id").between(WARNING, DEPORTATION), "not a sanction"),
         (F.col("_watch").isNull(), "not watched"),
+        (F.col("_living").isNull(), "agent not alive"),
         (F.col("alien_form_id").isNull(), "no form"),
     )
     decided = checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())

@@ -36,18 +36,18 @@ def register_users(spark: SparkSession, path: str, commands: DataFrame) -> DataF
     return store_outcome(spark, "register_users", workflows.register_users(commands))
 
 
-def register_agents(spark: SparkSession, path: str, commands: DataFrame) -> DataFrame:
+def register_agents(spark: SparkSession, path: str, commands: DataFrame, replay: bool = False) -> DataFrame:
     """Register agents from commands (cmd_id, username, passw_hash), each with the next
     free nickname of the snapshot at ``path``."""
     db = Registry(spark, path)
-    return store_outcome(spark, "register_agents", workflows.register_agents(commands, db))
+    return store_outcome(spark, "register_agents", workflows.register_agents(commands, db, replay))
 
 
-def register_aliens(spark: SparkSession, path: str, commands: DataFrame) -> DataFrame:
+def register_aliens(spark: SparkSession, path: str, commands: DataFrame, replay: bool = False) -> DataFrame:
     """Register visitors from commands (cmd_id, username, passw_hash), each with a NOT ON
     EARTH record, above the snapshot's ids."""
     db = Registry(spark, path)
-    return store_outcome(spark, "register_aliens", workflows.register_aliens(commands, db))
+    return store_outcome(spark, "register_aliens", workflows.register_aliens(commands, db, replay))
 
 
 def ingest_applications(spark: SparkSession, path: str) -> DataFrame:

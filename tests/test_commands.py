@@ -198,3 +198,46 @@ def test_a_small_decision_batch_reads_requests_without_shuffling_them(spark, odd
     assert sorted(r.id for r in narrowed.collect()) == sorted(
         r.id for r in db["request"].filter(F.col("id").isin(5, 7)).collect()
     )
+
+
+def test_of_two_patches_for_a_key_copies_count_once_and_contradictions_not(spark):
+    table = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string")
+    patches = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y"), (2, "z")], "id bigint, name string")
+    patched, applied = workflows.update_by_key(table, patches)
+    assert sorted(tuple(r) for r in patched.collect()) == [(1, "x"), (2, "b")]
+    assert [tuple(r) for r in applied.collect()] == [(1, "x")]
+
+
+def test_the_later_of_two_approvals_gives_the_identity(spark, odd):
+    db = dict(Registry(spark, odd))
+    record = db["alien_info"].filter("user_id is not null").orderBy("id").first()
+    columns = "id bigint, creator_id bigint, executor_id bigint, type_id bigint, status_id bigint"
+    db["request"] = spark.createDataFrame([(i, record.user_id, None, 1, PENDING) for i in (1, 2)], columns)
+    decisions = spark.createDataFrame(
+        [(7, 1, record.user_id, 9, "First", "A", 30, "x", "c", "d"), (8, 2, record.user_id, 9, "Last", None, 31, "x", "c", "d")],
+        "cmd_id bigint, request_id bigint, creator_id bigint, executor_id bigint, first_name string,"
+        " second_name string, age int, profession_name string, city string, country string",
+    )
+    for order in ("cmd_id", "-cmd_id"):
+        outcome = workflows.approve_visits(db, decisions.orderBy(F.expr(order)).repartition(3))
+        people = outcome.replaces["alien_info"].filter(F.col("id") == record.id).collect()
+        assert {(p.first_name, p.second_name, p.age) for p in people} == {("Last", None, 31)}
+
+
+def test_a_taken_username_is_refused(spark, odd):
+    db = Registry(spark, odd)
+    taken = db["app_user"].filter("length(trim(username)) between 1 and 64").orderBy("id").first().username
+    commands = spark.createDataFrame([(1, taken, "h"), (2, "nobody-has-this", "h")], "cmd_id bigint, username string, passw_hash string")
+    for register in (workflows.register_agents, workflows.register_aliens):
+        assert {r.cmd_id: r.accepted for r in register(commands, db).results.collect()} == {1: False, 2: True}
+
+
+def test_dead_agents_file_no_sanctions(spark, odd):
+    db = dict(Registry(spark, odd))
+    pairs = workflows.watched_by(db, db["agent_alien"].select("alien_info_id").distinct())
+    filings = pairs.select("agent_user_id", "alien_info_id").distinct().select(
+        F.xxhash64("agent_user_id", "alien_info_id").alias("cmd_id"), "*", F.lit(2).cast("long").alias("type_id")
+    )
+    db["agent_info"] = db["agent_info"].withColumn("is_alive", F.lit(False))
+    results = workflows.file_sanctions(db, filings).results.collect()
+    assert results and not any(r.accepted for r in results)
