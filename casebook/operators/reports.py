@@ -12,17 +12,21 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.columns import first_of_month
 from casebook.schema import APPROVED, DEPORTATION, PENDING, REJECTED, WARNING
 
 
-def distinct_reports(db: Mapping[str, DataFrame], *columns: str) -> DataFrame:
-    """Each report once (copies share their id), keeping ``columns``."""
+def distinct_reports(db: Mapping[str, DataFrame], *columns: str, where: Column | None = None) -> DataFrame:
+    """Each report once (copies share their id), keeping ``columns``.
+
+    ``where`` is tested before copies are dropped, so it reaches the scan; copies are
+    exact, so that changes no result."""
     cols = ["id", *[c for c in columns if c != "id"]]
-    return db["tracking_report"].select(*cols).dropDuplicates(["id"])
+    reports = db["tracking_report"] if where is None else db["tracking_report"].filter(where)
+    return reports.select(*cols).dropDuplicates(["id"])
 
 
 def assignments(db: Mapping[str, DataFrame]) -> DataFrame:
@@ -31,8 +35,8 @@ def assignments(db: Mapping[str, DataFrame]) -> DataFrame:
 
 def monthly_behaviour(db: Mapping[str, DataFrame]) -> DataFrame:
     """Per visitor and month: valid reports, distinct agents, mean and extreme scores."""
-    reports = distinct_reports(db, "agent_alien_id", "report_date", "behavior").filter(
-        F.col("behavior").between(0, 10)
+    reports = distinct_reports(
+        db, "agent_alien_id", "report_date", "behavior", where=F.col("behavior").between(0, 10)
     )
     per_assignment = reports.groupBy("agent_alien_id", first_of_month("report_date").alias("month")).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -245,9 +249,9 @@ def sanction_candidates(
     from casebook.schema import ON_EARTH
 
     day = F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
+    valid = F.col("report_date").between(F.date_sub(day, days - 1), day) & F.col("behavior").between(0, 10)
     recent = (
-        distinct_reports(db, "agent_alien_id", "report_date", "behavior")
-        .filter(F.col("report_date").between(F.date_sub(day, days - 1), day) & F.col("behavior").between(0, 10))
+        distinct_reports(db, "agent_alien_id", "behavior", where=valid)
         .groupBy("agent_alien_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("behavior").alias("_sum"))
     )
