@@ -73,7 +73,8 @@ def match_sets(members: DataFrame, required: DataFrame, set_col: str = "set_id")
             F.col("_anchor.s").alias("skill_id"),
         )
     )
-    matched = held.join(plans, "skill_id").filter(
+    # One row for each profession, a fixed table: broadcast, so that no set is shuffled by skill.
+    matched = held.join(F.broadcast(plans), "skill_id").filter(
         F.forall("_required", lambda s: F.array_contains(F.col("_members"), s))
     )
     order = Window.partitionBy(set_col).orderBy(F.desc("n_skills"), "profession_id")
