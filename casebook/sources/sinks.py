@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,7 +116,9 @@ def current_snapshot(spark: SparkSession, target: str) -> str | None:
     """The newest published snapshot folder under ``target``, or None."""
     try:
         manifests = spark.read.parquet(f"{target.rstrip('/')}/snapshot=*/{MANIFEST}")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = (
         manifests.select(F.input_file_name().alias("f"), "published_at")
