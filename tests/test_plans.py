@@ -72,3 +72,5 @@ def test_report_filters_reach_the_scan(spark, sf001):
     text = plan_text(views.reported_on(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*report_date", text)
     assert "ReadSchema: struct<agent_alien_id:bigint,report_date:date>" in text
+    text = plan_text(views.sanction_candidates(spark, sf001))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(report_date", text)
