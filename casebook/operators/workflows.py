@@ -250,7 +250,7 @@ def ingest_applications(db: Db, forms: DataFrame | None = None, pending_users: D
     )
 
 
-def submit_applications(db: Db, commands: DataFrame) -> Outcome:
+def submit_applications(db: Db, commands: DataFrame, unread: DataFrame | None = None) -> Outcome:
     """Applications as clients send them (parsed ``alien_form`` commands: cmd_id, user_id,
     planet_name, visit_purpose, stay_time, comment, skills as a list).
 
@@ -258,6 +258,9 @@ def submit_applications(db: Db, commands: DataFrame) -> Outcome:
     a stored PENDING VISIT, or a lower accepted command, is refused; every other check is
     that of ``ingest_applications``.  Accepted forms get new ids in cmd_id order, and
     their visit requests and skill links follow those ids.
+
+    ``unread`` has the bodies that could not be parsed (cmd_id, reason, value): they are
+    refused with their reason and kept among the rejects.
     """
     planets = (
         db["planet"]
@@ -299,10 +302,15 @@ def submit_applications(db: Db, commands: DataFrame) -> Outcome:
         .join(requests_out.select(F.col("alien_form_id").alias("new_form_id"), F.col("id").alias("request_id")), "new_form_id", "left")
         .select("cmd_id", "user_id", "accepted", "reason", F.col("new_form_id").alias("alien_form_id"), "request_id", "planet_name", "skills")
     )
+    rejects = outcome.rejects
+    if unread is not None:
+        refused = unread.select("cmd_id", F.lit(False).alias("accepted"), "reason")
+        results = results.unionByName(refused, allowMissingColumns=True)
+        rejects = unread if rejects is None else rejects.unionByName(unread, allowMissingColumns=True)
     return Outcome(
         results,
         appends={"alien_form": forms_out, "request": requests_out, "skill_in_alien_form": links_out},
-        rejects=outcome.rejects,
+        rejects=rejects,
     )
 
 
