@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.schema import SCHEMAS, TABLES
+from casebook.sources.relational import RELATIONAL_TABLES, from_relational
 
 
 class SchemaMismatch(ValueError):
@@ -25,13 +27,24 @@ def table_path(root: str, name: str) -> str:
 
 
 def verify_schema(spark: SparkSession, root: str, name: str) -> None:
-    """Compare the stored schema (read from the file footer) with the declaration."""
-    stored = spark.read.parquet(table_path(root, name)).schema
-    declared = SCHEMAS[name]
-    stored_types = {f.name: f.dataType for f in stored.fields}
+    """Compare the schema stored in every file's footer with the declaration.
+
+    Columns held in partition folders' names are text there and take their declared type.
+    """
+    path = table_path(root, name)
+    try:
+        in_files = spark.read.option("mergeSchema", True).option("recursiveFileLookup", True).parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{name}: files differ in a column's type") from error
+    in_folders = set(spark.read.parquet(path).columns) - set(in_files.names)
+    stored_types = {f.name: f.dataType for f in in_files.fields}
     problems = []
-    for field in declared.fields:
+    for field in SCHEMAS[name].fields:
         found = stored_types.get(field.name)
+        if field.name in in_folders:
+            continue
         if found is None:
             problems.append(f"{field.name} missing")
         elif found != field.dataType:
@@ -73,33 +86,32 @@ class Registry(Mapping[str, DataFrame]):
 def read_jdbc_table(
     spark: SparkSession, url: str, name: str, partitions: int, properties: dict[str, str] | None = None
 ) -> DataFrame:
-    """One registry table read over JDBC in ``partitions`` parallel range reads on ``id``,
-    conformed to the declared schema.  The id bounds come from one small query."""
+    """One database table read over JDBC in ``partitions`` parallel range reads on ``id``.
+    The id bounds come from one small query."""
     props = dict(properties or {})
+    name = f'"{name}"'  # "user" is a reserved word
     bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) bounds", properties=props).first()
     if bounds is None or bounds[0] is None:
-        table = spark.read.jdbc(url, name, properties=props)
-    else:
-        table = spark.read.jdbc(
-            url,
-            name,
-            column="id",
-            lowerBound=int(bounds[0]),
-            upperBound=int(bounds[1]) + 1,
-            numPartitions=partitions,
-            properties=props,
-        )
-    lowered = {c.lower(): c for c in table.columns}
-    return table.select(
-        *[F.col(lowered[f.name]).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields if f.name in lowered]
+        return spark.read.jdbc(url, name, properties=props)
+    return spark.read.jdbc(
+        url,
+        name,
+        column="id",
+        lowerBound=int(bounds[0]),
+        upperBound=int(bounds[1]) + 1,
+        numPartitions=partitions,
+        properties=props,
     )
 
 
 def load_registry_jdbc(
     spark: SparkSession, url: str, partitions: int, properties: dict[str, str] | None = None
 ) -> dict[str, DataFrame]:
-    """Every registry table of a relational database, each read in parallel ranges."""
-    return {name: read_jdbc_table(spark, url, name, partitions, properties) for name in TABLES}
+    """The registry kept in a relational database, each of its tables read in parallel
+    ranges and then brought into the snapshot's layout."""
+    return from_relational(
+        {name: read_jdbc_table(spark, url, name, partitions, properties) for name in RELATIONAL_TABLES}
+    )
 
 
 def load_registry(spark: SparkSession, root: str) -> Registry:
