@@ -60,17 +60,16 @@ def monthly_behaviour(db: Mapping[str, DataFrame]) -> DataFrame:
 def approx_daily_reported_visitors(db: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Per day: an estimate of distinct visitors reported on (HyperLogLog++, capped by the
     report count) and the exact number of distinct reports, over reports with an
-    existing assignment."""
+    existing assignment.  Reports are counted per day and assignment before they meet the
+    assignments, so one read of the reports gives both figures."""
     reports = distinct_reports(db, "agent_alien_id", "report_date")
-    known = reports.join(assignments(db).select("agent_alien_id"), "agent_alien_id", "left_semi")
-    exact = known.groupBy(F.col("report_date").alias("day")).agg(F.count(F.lit(1)).alias("n_reports"))
-    pairs = reports.select("report_date", "agent_alien_id").distinct()
-    visitors = (
-        pairs.join(assignments(db), "agent_alien_id")
-        .groupBy(F.col("report_date").alias("day"))
-        .agg(F.approx_count_distinct("alien_info_id", rsd).alias("_estimate"))
+    counted = reports.groupBy(F.col("report_date").alias("day"), "agent_alien_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_day = (
+        counted.join(assignments(db).dropDuplicates(["agent_alien_id"]), "agent_alien_id")
+        .groupBy("day")
+        .agg(F.approx_count_distinct("alien_info_id", rsd).alias("_estimate"), F.sum("_n").alias("n_reports"))
     )
-    return exact.join(visitors, "day").select(
+    return per_day.select(
         "day",
         F.least(F.col("_estimate"), F.col("n_reports")).cast("double").alias("n_visitors"),
         "n_reports",

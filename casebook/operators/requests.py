@@ -20,19 +20,24 @@ def pending_visit_requests(db: Mapping[str, DataFrame]) -> DataFrame:
 def pending_visits(db: Mapping[str, DataFrame]) -> DataFrame:
     """PENDING VISIT requests of existing creators, with ``rank`` in request id order.
 
-    The rank is a distributed gap-free numbering, not a single-task window.
+    The rank is a distributed gap-free numbering, not a single-task window.  Requests are
+    numbered before they meet their creators, so names and photos are not moved for it.
     """
     accounts = db["app_user"].select(F.col("id").alias("creator_id"), "username", "user_photo")
-    rows = pending_visit_requests(db).join(accounts, "creator_id").select(
-        F.col("id").alias("request_id"),
+    requests = pending_visit_requests(db).select(
+        F.col("id").alias("request_id"), "creator_id", F.to_date("create_date").alias("date")
+    )
+    known = requests.join(accounts.select("creator_id"), "creator_id", "left_semi")
+    return positions(known, ["request_id"], name="rank").join(accounts, "creator_id").select(
+        "request_id",
         "creator_id",
-        F.to_date("create_date").alias("date"),
+        "date",
         F.lit(REQUEST_STATUSES[PENDING]).alias("status"),
         F.lit(REQUEST_TYPES[VISIT]).alias("type"),
         "username",
         "user_photo",
+        "rank",
     )
-    return positions(rows, ["request_id"], name="rank")
 
 
 def visit_details(db: Mapping[str, DataFrame], with_photo: bool = False) -> DataFrame:
@@ -102,7 +107,7 @@ def agent_work_queue(db: Mapping[str, DataFrame], type_id: int | None = None) ->
     """Every unassigned request once (NULL agent), plus each executor's own requests of
     ``type_id`` (any type when NULL).  Status is not filtered; creators must exist.
 
-    The two branches are a filter each and a union, not a join on an OR condition.
+    An unassigned request has no executor, so one pass over the requests gives both.
     """
     accounts = db["app_user"].select(F.col("id").alias("creator_id"), F.col("username").alias("creator"))
     requests = (
@@ -110,15 +115,10 @@ def agent_work_queue(db: Mapping[str, DataFrame], type_id: int | None = None) ->
         .filter(F.col("type_id").isin(list(REQUEST_TYPES)) & F.col("status_id").isin(list(REQUEST_STATUSES)))
         .join(accounts, "creator_id")
     )
-    unassigned = requests.filter(F.col("executor_id").isNull()).withColumn(
-        "agent_user_id", F.lit(None).cast("long")
-    )
-    assigned = requests.filter(F.col("executor_id").isNotNull())
     if type_id is not None:
-        assigned = assigned.filter(F.col("type_id") == type_id)
-    assigned = assigned.withColumn("agent_user_id", F.col("executor_id"))
-    return unassigned.unionByName(assigned).select(
-        "agent_user_id",
+        requests = requests.filter(F.col("executor_id").isNull() | (F.col("type_id") == type_id))
+    return requests.select(
+        F.col("executor_id").alias("agent_user_id"),
         F.col("id").alias("request_id"),
         "creator",
         code_name("type_id", REQUEST_TYPES).alias("request_type"),
