@@ -1,45 +1,37 @@
 """Cascading delete over the registry's foreign keys.
 
-Deletion follows every ``cascade`` edge transitively and nulls ``set null`` references
-of surviving rows; when both apply to a row, deletion wins.  Tables are visited parents
-first (the key graph is acyclic), so one pass settles everything.  Each table's set of
-deleted ids is checkpointed: it is reused by every child table, and checkpointing keeps
-the plan of a deep chain (account, form, request ...) from being recomputed per child.
-A checkpointed set has no size estimate, so its rows are counted and a small set is
-broadcast explicitly; otherwise every child table would be shuffled to drop a few rows.
+Deletion follows every ``cascade`` edge transitively, nulls ``set null`` references of
+surviving rows and takes deleted ids out of arrays of keys; when several apply to a row,
+deletion wins.  Tables are visited parents first (the key graph is acyclic), so one pass
+settles everything.  Each table's set of deleted ids is stored: it is reused by every
+child table, the plan of a deep chain (account, form, request ...) is not recomputed per
+child, and the planner knows its size, so dropping a few rows does not shuffle a large
+child table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.schema import FOREIGN_KEYS, delete_order
-from casebook.session import checkpoint_dir
+from casebook.schema import ARRAY_KEYS, FOREIGN_KEYS, delete_order
+from casebook.session import stored
 
 Db = Mapping[str, DataFrame]
 
-# Deleted-id sets up to this many rows (about 40 MB of ids) are broadcast into the joins
-# that find children and drop rows, so purging a few accounts reads the large child
-# tables without shuffling them; larger sets are joined by shuffle.
-BROADCAST_IDS = 5_000_000
-
-
-def _sized(ids: DataFrame, n: int) -> DataFrame:
-    return F.broadcast(ids) if n <= BROADCAST_IDS else ids
-
-
 @dataclass
 class Deletion:
     deleted: dict[str, DataFrame]
     nulled: dict[str, DataFrame]
     tables: dict[str, DataFrame]
+    shortened: dict[str, DataFrame] = field(default_factory=dict)
 
     def affected(self) -> DataFrame:
-        """(table_name, row_id, action): one row per deleted or nulled row."""
+        """(table_name, row_id, action): one row per deleted or nulled row, and per row
+        that lost ids from an array (``shortened``)."""
         parts = []
         for name, ids in self.deleted.items():
             parts.append(ids.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), F.lit("deleted").alias("action")))
@@ -49,45 +41,35 @@ class Deletion:
                     F.lit(name).alias("table_name"), F.col("id").alias("row_id"), F.lit("nulled").alias("action")
                 )
             )
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        for name, rows in self.shortened.items():
+            parts.append(rows.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), F.lit("shortened").alias("action")))
+        return _union(parts)
 
 
 def cascade_delete(db: Db, table: str, keys: DataFrame) -> Deletion:
     """Delete the rows of ``table`` whose ``id`` is in ``keys`` and everything that
     depends on them."""
-    checkpoint_dir(keys.sparkSession)
     deleted: dict[str, DataFrame] = {}
-    sizes: dict[str, int] = {}
     for name in delete_order():
         parts = []
         if name == table:
             parts.append(keys.select("id"))
         for fk in FOREIGN_KEYS:
             if fk.table == name and fk.on_delete == "cascade" and fk.parent in deleted:
-                parents = _sized(deleted[fk.parent].select(F.col("id").alias(fk.column)), sizes[fk.parent])
+                parents = deleted[fk.parent].select(F.col("id").alias(fk.column))
                 parts.append(db[name].join(parents, fk.column, "left_semi").select("id"))
         if parts:
-            ids = parts[0]
-            for part in parts[1:]:
-                ids = ids.unionByName(part)
-            deleted[name] = ids.distinct().checkpoint(eager=True)
-            sizes[name] = deleted[name].count()
+            deleted[name] = stored(_union(parts).distinct(), f"deleted-{name}")
     nulled: dict[str, DataFrame] = {}
     tables: dict[str, DataFrame] = {}
     for name in delete_order():
         rows = db[name]
         if name in deleted:
-            rows = rows.join(_sized(deleted[name], sizes[name]), "id", "left_anti")
+            rows = rows.join(deleted[name], "id", "left_anti")
         edges = [fk for fk in FOREIGN_KEYS if fk.table == name and fk.on_delete == "set null" and fk.parent in deleted]
         hits = []
         for fk in edges:
-            gone = _sized(
-                deleted[fk.parent].select(F.col("id").alias(fk.column)).withColumn(f"_gone_{fk.column}", F.lit(True)),
-                sizes[fk.parent],
-            )
+            gone = deleted[fk.parent].select(F.col("id").alias(fk.column), F.lit(True).alias(f"_gone_{fk.column}"))
             rows = rows.join(gone, fk.column, "left")
             hits.append(rows.filter(F.col(f"_gone_{fk.column}")).select("id", F.lit(fk.column).alias("column_name")))
         if edges:
@@ -98,7 +80,24 @@ def cascade_delete(db: Db, table: str, keys: DataFrame) -> Deletion:
                 ).drop(f"_gone_{fk.column}")
             rows = rows.select(*db[name].columns)
         tables[name] = rows
-    return Deletion(deleted, nulled, tables)
+    shortened: dict[str, DataFrame] = {}
+    for fk in ARRAY_KEYS:
+        if fk.parent in deleted:
+            tables[fk.table], shortened[fk.table] = _take_out(tables[fk.table], fk.column, deleted[fk.parent])
+    return Deletion(deleted, nulled, tables, shortened)
+
+
+def _take_out(table: DataFrame, column: str, gone: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``table`` without the ids of ``gone`` in its array ``column``, and the rows' ids that changed."""
+    lost = (
+        table.select("id", F.explode(column).alias("_parent"))
+        .join(gone.select(F.col("id").alias("_parent")), "_parent", "left_semi")
+        .groupBy("id")
+        .agg(F.collect_set("_parent").alias("_lost"))
+    )
+    kept = F.filter(column, lambda parent: ~F.coalesce(F.array_contains("_lost", parent), F.lit(False)))
+    rows = table.join(lost, "id", "left").withColumn(column, kept).select(*table.columns)
+    return rows, lost.select("id")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from casebook.schema import (
     AGENT,
     ALIEN,
+    ARRAY_KEYS,
     CODE_COLUMNS,
     DEPORTATION,
     FOREIGN_KEYS,
@@ -131,9 +132,10 @@ def check_foreign_keys(db: Db) -> DataFrame:
         for column, codes in columns.items():
             rows = db[table].filter(F.col(column).isNotNull() & ~F.col(column).isin(list(codes)))
             parts.append(_emit(rows, "check_foreign_keys", table, column))
-    required = db["profession"].select("id", F.explode("required_skill_ids").alias("skill_id"))
-    missing = _dangling(required, "skill_id", db["skill"]).distinct()
-    parts.append(_emit(missing, "check_foreign_keys", "profession", "required_skill_ids"))
+    for fk in ARRAY_KEYS:
+        named = db[fk.table].select("id", F.explode(fk.column).alias("_parent"))
+        missing = _dangling(named, "_parent", db[fk.parent]).distinct()
+        parts.append(_emit(missing, "check_foreign_keys", fk.table, fk.column))
     return _union(parts)
 
 

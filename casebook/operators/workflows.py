@@ -4,8 +4,9 @@ A stored procedure changes one row per call.  Here a workflow takes a DataFrame
 commands, decides every command at once, and returns ``Outcome``: the result row per
 command plus the rows to write to each table.  Commands that are invalid in themselves
 are refused first; conflicts between valid commands are then settled by keeping the
-lowest command id (an aggregate, never a window over a hot key).  New surrogate keys
-come from ``allocate_ids`` above each table's high-water mark.
+lowest command id (an aggregate, never a window over a hot key).  Decisions are stored
+once; results, rejects and table rows are all read from what was stored.  New surrogate
+keys come from ``allocate_ids`` above each table's high-water mark.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from casebook.functions.columns import within
 from casebook.operators.keys import allocate_ids, free_nicknames, high_water_mark
 from casebook.operators.skills import empty_names, form_skill_links, form_skill_names
-from casebook.session import checkpoint_dir
+from casebook.session import stored
 from casebook.schema import (
     AGENT,
     ALIEN,
@@ -93,9 +94,10 @@ def decide_registrations(commands: DataFrame, existing_users: DataFrame | None =
     winners = first_per_key(valid, ["username"]).withColumn("_first", F.lit(True))
     decided = marked.join(winners, "cmd_id", "left")
     reason = first_reason((F.col("_invalid"), "invalid"), (F.col("_first").isNull(), "taken"))
-    return decided.select("cmd_id", "username", "passw_hash", "alien", reason.alias("reason")).withColumn(
+    decided = decided.select("cmd_id", "username", "passw_hash", "alien", reason.alias("reason")).withColumn(
         "accepted", F.col("reason").isNull()
     )
+    return stored(decided, "registrations")
 
 
 def _new_accounts(db: Db | None, accepted: DataFrame, role: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -209,9 +211,16 @@ def decide_applications(forms: DataFrame, db: Db, pending_users: DataFrame | Non
     return decided.drop("_first").withColumn("accepted", F.col("reason").isNull())
 
 
-def ingest_applications(db: Db, forms: DataFrame | None = None, pending_users: DataFrame | None = None) -> Outcome:
+def ingest_applications(
+    db: Db,
+    forms: DataFrame | None = None,
+    pending_users: DataFrame | None = None,
+    last_request: int | None = None,
+) -> Outcome:
     """Validate submitted forms, keep one pending visit per applicant, and produce the
-    forms, PENDING VISIT requests and skill links to write; rejects keep their reason."""
+    forms, PENDING VISIT requests and skill links to write; rejects keep their reason.
+
+    New requests are numbered above ``last_request``, by default the highest stored id."""
     if forms is None:
         forms = db["alien_form"]
     decided = decide_applications(forms, db, pending_users)
@@ -219,10 +228,12 @@ def ingest_applications(db: Db, forms: DataFrame | None = None, pending_users: D
     decided = decided.join(names.withColumnRenamed("skills", "_names"), "id", "left").withColumn(
         "skill_names", F.coalesce("_names", empty_names())
     ).drop("_names")
+    decided = stored(decided, "applications")
     accepted = decided.filter("accepted")
-    request_hw = high_water_mark(db["request"])
+    if last_request is None:
+        last_request = high_water_mark(db["request"])
     requests = conform(
-        allocate_ids(accepted.select(F.col("id").alias("alien_form_id"), "user_id"), ["alien_form_id"], request_hw)
+        allocate_ids(accepted.select(F.col("id").alias("alien_form_id"), "user_id"), ["alien_form_id"], last_request)
         .select(
             F.col("new_id").alias("id"),
             F.col("user_id").alias("creator_id"),
@@ -244,9 +255,7 @@ def ingest_applications(db: Db, forms: DataFrame | None = None, pending_users: D
     return Outcome(
         results,
         appends={"alien_form": conform(accepted, "alien_form"), "request": requests, "skill_in_alien_form": links},
-        rejects=conform(decided.filter(~F.col("accepted")), "alien_form").join(
-            decided.select("id", "reason"), "id"
-        ),
+        rejects=decided.filter(~F.col("accepted")).select(*SCHEMAS["alien_form"].names, "reason"),
     )
 
 
@@ -352,7 +361,7 @@ def decide_reports(reports: DataFrame, db: Db) -> DataFrame:
 def ingest_reports(db: Db, reports: DataFrame | None = None) -> Outcome:
     if reports is None:
         reports = db["tracking_report"]
-    decided = decide_reports(reports, db)
+    decided = stored(decide_reports(reports, db), "reports")
     results = decided.select(
         F.col("id").alias("report_id"), "agent_alien_id", "report_date", "behavior", "accepted", "reason"
     )
@@ -391,6 +400,7 @@ def file_reports(db: Db, filings: DataFrame, as_of: dt.date | str) -> Outcome:
         .withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())
     )
+    decided = stored(decided, "filings")
     filed_at = F.col("filed_at") if "filed_at" in filings.columns else F.lit(None)
     placed = allocate_ids(
         decided.filter("accepted"), ["cmd_id"], high_water_mark(db["tracking_report"]), name="report_id"
@@ -427,12 +437,6 @@ def latest_forms(db: Db, users: DataFrame | None = None) -> DataFrame:
     )
 
 
-# Patches up to this many rows are materialised, counted and broadcast into the table
-# they change, so correcting a few rows reads a large table without shuffling it; more
-# patches than that are joined by shuffle.
-BROADCAST_PATCHES = 5_000_000
-
-
 def _marked_patches(patches: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
     columns = [c for c in patches.columns if c != key]
     # One patch for each key: copies are one, and patches that contradict each other are none.
@@ -445,11 +449,7 @@ def _marked_patches(patches: DataFrame, key: str) -> tuple[DataFrame, list[str]]
         .select(key, "_patch.*")
     )
     marked = settled.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_hit", F.lit(True))
-    checkpoint_dir(patches.sparkSession)
-    marked = marked.checkpoint(eager=True)
-    if marked.count() <= BROADCAST_PATCHES:
-        marked = F.broadcast(marked)
-    return marked, columns
+    return stored(marked, "patches"), columns
 
 
 def _patched(table: DataFrame, joined: DataFrame, columns: list[str]) -> DataFrame:
@@ -465,14 +465,12 @@ def _patched(table: DataFrame, joined: DataFrame, columns: list[str]) -> DataFra
 def rows_for(table: DataFrame, batch: DataFrame, batch_key: str, table_key: str = "id") -> DataFrame:
     """Rows of ``table`` whose ``table_key`` appears in a command batch's ``batch_key``.
 
-    A batch is usually small beside the tables it touches, so its distinct keys are
-    counted and, up to ``BROADCAST_PATCHES``, broadcast into a semi-join: the table is
-    read without being shuffled, and later joins see only the rows the batch names.
+    A batch is usually small beside the tables it touches.  Its distinct keys are stored,
+    so the planner knows their size and broadcasts a small set into the semi-join: the
+    table is read without being shuffled, and later joins see only the rows the batch names.
     """
     keys = batch.select(F.col(batch_key).alias(table_key)).filter(F.col(table_key).isNotNull()).distinct()
-    if keys.count() <= BROADCAST_PATCHES:
-        keys = F.broadcast(keys)
-    return table.join(keys, table_key, "left_semi")
+    return table.join(stored(keys, "batch-keys"), table_key, "left_semi")
 
 
 def patch_rows(table: DataFrame, patches: DataFrame, key: str = "id") -> DataFrame:
@@ -488,7 +486,7 @@ def update_by_key(table: DataFrame, patches: DataFrame, key: str = "id") -> tupl
     """(patched table, applied patches): patches whose key names no row are not applied,
     nor are patches of one key that contradict each other.
 
-    Both come from one join of the table with the (broadcast, when small) patches.
+    Both come from one join of the table with the patches.
     """
     marked, columns = _marked_patches(patches, key)
     joined = table.join(marked, key, "left")
@@ -609,6 +607,7 @@ def approve_visits(db: Db, decisions: DataFrame) -> Outcome:
     decided = decided.join(winners, "cmd_id", "left").withColumn(
         "reason", F.coalesce("reason", F.when(F.col("_first").isNull(), F.lit("duplicate decision")))
     ).withColumn("accepted", F.col("reason").isNull())
+    decided = stored(decided, "approvals")
     accepted = decided.filter("accepted").join(professions, "profession_name", "left")
     request_patch = accepted.select(
         F.col("request_id").alias("id"), F.lit(APPROVED).cast("long").alias("status_id"), "executor_id"
@@ -655,6 +654,7 @@ def approve_sanctions(db: Db, decisions: DataFrame, as_of: dt.date | str) -> Out
         .withColumn("reason", F.coalesce("reason", F.when(F.col("_first").isNull(), F.lit("duplicate decision"))))
         .withColumn("accepted", F.col("reason").isNull())
     )
+    decided = stored(decided, "approvals")
     accepted = decided.filter("accepted")
     patch = accepted.select(F.col("request_id").alias("id"), F.lit(APPROVED).cast("long").alias("status_id"), "executor_id")
     approved_db = dict(db)
@@ -683,6 +683,7 @@ def reject_requests(db: Db, decisions: DataFrame) -> Outcome:
         (F.col("status_id") != PENDING, "not pending"),
     )
     decided = checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    decided = stored(decided, "rejections")
     patch = decided.filter("accepted").select(
         F.col("request_id").alias("id"), F.lit(REJECTED).cast("long").alias("status_id")
     ).distinct()
@@ -748,6 +749,7 @@ def file_sanctions(db: Db, filings: DataFrame) -> Outcome:
         (F.col("alien_form_id").isNull(), "no form"),
     )
     decided = checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    decided = stored(decided, "sanctions")
     placed = allocate_ids(decided.filter("accepted"), ["cmd_id"], high_water_mark(db["request"]), name="request_id")
     requests = conform(
         placed.select(
@@ -795,6 +797,7 @@ def register_arrivals(db: Db, arrivals: DataFrame, as_of: dt.date | str) -> Outc
     decided = decided.join(winners, "cmd_id", "left").withColumn(
         "reason", F.coalesce("reason", F.when(F.col("_first").isNull(), F.lit("duplicate arrival")))
     ).withColumn("accepted", F.col("reason").isNull())
+    decided = stored(decided, "arrivals")
     accepted = decided.filter("accepted").withColumn("departure_date", F.date_add(day, F.col("stay_time")))
     placed = allocate_ids(accepted, ["cmd_id"], high_water_mark(db["agent_alien"]), name="agent_alien_id")
     assignments = conform(

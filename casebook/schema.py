@@ -126,7 +126,8 @@ UNIQUE: dict[str, tuple[tuple[str, ...], ...]] = {
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """``table.column`` references ``parent.id``; ``on_delete`` is cascade or set null."""
+    """``table.column`` references ``parent.id``; ``on_delete`` is cascade, set null
+    or, for an array of keys, take out."""
 
     table: str
     column: str
@@ -150,6 +151,9 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("tracking_report", "agent_alien_id", "agent_alien"),
 )
 
+# Arrays of keys; a deleted parent's id is taken out of the array.
+ARRAY_KEYS: tuple[ForeignKey, ...] = (ForeignKey("profession", "required_skill_ids", "skill", "take out"),)
+
 # Columns holding a code from a fixed list, with the allowed codes.
 CODE_COLUMNS: dict[str, dict[str, tuple[int, ...]]] = {
     "user_roles": {"role_id": tuple(ROLES)},

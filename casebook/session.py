@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "casebook.output.dir"
 
@@ -74,6 +74,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder beside the session's checkpoints and read it back.
+
+    What is read from the result is computed once and survives the loss of an executor.
+    Unlike a checkpoint, its size is known to the planner, which broadcasts it into joins
+    when it is small enough and shuffles it otherwise.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job``; never an existing path."""
     root = spark.conf.get(OUTPUT_CONF, None)

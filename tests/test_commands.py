@@ -187,7 +187,8 @@ def test_approving_sanctions_carries_them_out(spark, odd):
 def test_a_small_decision_batch_reads_requests_without_shuffling_them(spark, odd):
     db = Registry(spark, odd)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Far below the tables' sizes at scale, and above a small batch's.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16KB")
     try:
         decisions = spark.createDataFrame([(1, 5), (2, 7)], "cmd_id bigint, request_id bigint")
         narrowed = workflows.rows_for(db["request"], decisions, "request_id")

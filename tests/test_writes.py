@@ -62,6 +62,18 @@ def test_purge_leaves_no_dangling_reference(spark, odd):
     assert not deletion.tables["request"].filter(F.col("creator_id").isin(list(gone))).count()
 
 
+def test_deleted_skills_leave_the_professions_that_required_them(spark, odd):
+    db = Registry(spark, odd)
+    gone = [r.id for r in db["skill"].select("id").distinct().orderBy("id").limit(3).collect()]
+    deletion = cascade.cascade_delete(db, "skill", spark.createDataFrame([(i,) for i in gone], "id bigint"))
+    before = {tuple(r) for r in rules.check_foreign_keys(db).collect()}
+    assert {tuple(r) for r in rules.check_foreign_keys(deletion.tables).collect()} <= before
+    was, now = ({r.id: r.required_skill_ids for r in t["profession"].collect()} for t in (db, deletion.tables))
+    assert now == {k: v and [i for i in v if i not in gone] for k, v in was.items()}
+    changed = {r.row_id for r in deletion.affected().filter("action = 'shortened'").collect()}
+    assert changed == {k for k in was if was[k] != now[k]} and changed
+
+
 def test_quarantine_keeps_every_row_once(spark, odd):
     db = Registry(spark, odd)
     rejected = rules.rejected_rows(db)
@@ -124,7 +136,8 @@ def test_stored_snapshot_prunes_report_days(spark, sf001, tmp_path):
 
 def test_purging_few_accounts_does_not_shuffle_the_reports(spark, sf001):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Far below the tables' sizes at scale, and above a small batch's.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16KB")
     try:
         deletion = cascade.purge_accounts_without_roles(Registry(spark, sf001))
         plan = deletion.tables["tracking_report"]._jdf.queryExecution().executedPlan().toString()
@@ -137,7 +150,8 @@ def test_purging_few_accounts_does_not_shuffle_the_reports(spark, sf001):
 def test_patching_few_rows_does_not_shuffle_the_table(spark, sf001):
     db = Registry(spark, sf001)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Far below the tables' sizes at scale, and above a small batch's.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16KB")
     try:
         patches = db["tracking_report"].select("id", F.lit(5).alias("behavior")).dropDuplicates(["id"]).limit(3)
         patched = workflows.patch_rows(db["tracking_report"], patches)
