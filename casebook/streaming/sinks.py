@@ -22,8 +22,11 @@ def batch_path(sink: str, name: str, batch_id: int) -> str:
     return f"{sink.rstrip('/')}/{name}/{BATCH}={batch_id}"
 
 
-def write_batch(df: DataFrame, sink: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(sink, name, batch_id))
+def write_batch(df: DataFrame, sink: str, name: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    writer.parquet(batch_path(sink, name, batch_id))
 
 
 def read_output(spark: SparkSession, sink: str, name: str, schema: T.StructType) -> DataFrame:

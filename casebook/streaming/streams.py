@@ -9,6 +9,9 @@ query's checkpoint, and every micro-batch writes its outputs through
 ``casebook.streaming.sinks``, which replaces a replayed batch instead of adding to it.
 A query restarted from its checkpoint therefore continues without loss or duplicates.
 
+Adaptive execution is off inside a stream, so nothing splits a hot key there: reports are
+brought down to one row per assignment and day before they are joined.
+
 Stateful operators keep their keys in RocksDB when the session names no other state
 store, so state larger than memory spills to local disk and is snapshotted to the
 checkpoint folder.
@@ -24,9 +27,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from casebook.functions.columns import within
-from casebook.operators.workflows import first_reason, ingest_applications
+from casebook.operators.keys import high_water_mark
+from casebook.operators.workflows import conform, first_reason, ingest_applications
 from casebook.schema import SCHEMAS
-from casebook.session import path_exists
+from casebook.session import path_exists, stored
+from casebook.sources.sinks import PARTITIONING
 from casebook.streaming import sinks
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -59,54 +64,56 @@ def _start(df: DataFrame, handler, checkpoint: str, name: str, output_mode: str
 
 # ---------------------------------------------------------------- reports
 
-ACCEPTED_REPORT = T.StructType(
-    [
-        T.StructField("report_id", T.LongType()),
-        T.StructField("agent_alien_id", T.LongType()),
-        T.StructField("report_date", T.DateType()),
-        T.StructField("behavior", T.IntegerType()),
-        T.StructField("description", T.StringType()),
-    ]
-)
+REPORT_TABLE = "tracking_report.parquet"
 
 
 def judge_reports(reports: DataFrame, agent_alien: DataFrame) -> DataFrame:
-    """Each distinct report with ``reason`` (NULL when accepted): no assignment, score
-    out of range, or dated outside its assignment (both ends allowed, open end)."""
-    periods = agent_alien.select(F.col("id").alias("agent_alien_id"), "start_date", "end_date").withColumn(
-        "_known", F.lit(True)
+    """``reports`` with ``reason`` (NULL when accepted): no assignment, score out of range,
+    or dated outside its assignment (both ends allowed, open end).
+
+    Distinct (assignment, day) pairs are judged, then the reports by both keys, so an
+    assignment with very many reports is spread over its days."""
+    periods = agent_alien.select(F.col("id").alias("agent_alien_id"), "start_date", "end_date")
+    days = (
+        reports.select("agent_alien_id", "report_date")
+        .distinct()
+        .join(periods, "agent_alien_id")
+        .select(
+            F.col("agent_alien_id").alias("_assignment"),
+            F.col("report_date").alias("_day"),
+            within("report_date", "start_date", "end_date").alias("_within"),
+        )
+        .dropDuplicates(["_assignment", "_day"])
     )
-    joined = reports.dropDuplicates(["id"]).join(periods, "agent_alien_id", "left")
+    same_day = F.col("agent_alien_id").eqNullSafe(F.col("_assignment")) & F.col("report_date").eqNullSafe(F.col("_day"))
     reason = first_reason(
-        (F.col("_known").isNull(), "no assignment"),
+        (F.col("_assignment").isNull(), "no assignment"),
         (F.col("behavior").isNull() | ~F.col("behavior").between(0, 10), "score out of range"),
-        (~within("report_date", "start_date", "end_date"), "outside assignment"),
+        (~F.col("_within"), "outside assignment"),
     )
-    return joined.withColumn("reason", reason).drop("_known", "start_date", "end_date")
+    return reports.join(days, same_day, "left").withColumn("reason", reason).drop("_assignment", "_day", "_within")
 
 
 def start_report_intake(
     reports: DataFrame, db: Db, sink: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Accept delivered reports as they stream in: accepted reports go to
-    ``<sink>/accepted`` and rejected ones, with their reason, to ``<sink>/rejected``."""
+    """Accept delivered reports as they stream in: accepted reports are added whole, by
+    report date, to the report table ``<sink>/tracking_report.parquet`` and rejected ones,
+    with their reason, to ``<sink>/rejected``."""
     use_rocksdb_state(reports.sparkSession)
-    judged = judge_reports(reports, db["agent_alien"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        accepted = batch.filter(F.col("reason").isNull()).select(
-            F.col("id").alias("report_id"), "agent_alien_id", "report_date", "behavior", "description"
-        )
-        sinks.write_batch(accepted, sink, "accepted", batch_id)
-        sinks.write_batch(batch.filter(F.col("reason").isNotNull()), sink, "rejected", batch_id)
-        batch.unpersist()
+        judged = stored(judge_reports(stored(batch, "report-batch"), db["agent_alien"]), "judged-reports")
+        accepted = conform(judged.filter(F.col("reason").isNull()), "tracking_report")
+        sinks.write_batch(accepted, sink, REPORT_TABLE, batch_id, PARTITIONING["tracking_report"])
+        sinks.write_batch(judged.filter(F.col("reason").isNotNull()), sink, "rejected", batch_id)
 
-    return _start(judged, handle, checkpoint, "report_intake", trigger=trigger)
+    return _start(reports.dropDuplicates(["id"]), handle, checkpoint, "report_intake", trigger=trigger)
 
 
 def accepted_reports(spark: SparkSession, sink: str) -> DataFrame:
-    return sinks.read_output(spark, sink, "accepted", ACCEPTED_REPORT).drop(sinks.BATCH)
+    """The report table that ``start_report_intake`` has filled so far."""
+    return sinks.read_output(spark, sink, REPORT_TABLE, SCHEMAS["tracking_report"]).drop(sinks.BATCH)
 
 
 # ---------------------------------------------------------------- daily coverage
@@ -114,6 +121,7 @@ def accepted_reports(spark: SparkSession, sink: str) -> DataFrame:
 COVERAGE = T.StructType(
     [
         T.StructField("day", T.DateType()),
+        T.StructField("agent_alien_id", T.LongType()),
         T.StructField("agent_info_id", T.LongType()),
         T.StructField("alien_info_id", T.LongType()),
         T.StructField("n_reports", T.LongType()),
@@ -121,9 +129,8 @@ COVERAGE = T.StructType(
 )
 
 
-def coverage_counts(reports: DataFrame, agent_alien: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Per (day, agent record, visitor record): distinct reports filed.  Reports whose
-    assignment is unknown are ignored; scores are not checked.
+def coverage_counts(reports: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Per (day, assignment): distinct reports filed; scores are not checked.
 
     Works on a stream or a stored table.  With ``lateness`` (say ``"3 days"``) a stream
     keeps state only for days within that much of the latest report date seen: copies
@@ -131,12 +138,10 @@ def coverage_counts(reports: DataFrame, agent_alien: DataFrame, lateness: str |
     so state no longer grows with the whole history.  Reports later than that are left
     to ``settle_coverage``.
     """
-    pairs = agent_alien.select(F.col("id").alias("agent_alien_id"), "agent_info_id", "alien_info_id")
     if lateness is None:
         return (
             reports.dropDuplicates(["id"])
-            .join(pairs, "agent_alien_id")
-            .groupBy(F.col("report_date").alias("day"), "agent_info_id", "alien_info_id")
+            .groupBy(F.col("report_date").alias("day"), "agent_alien_id")
             .agg(F.count(F.lit(1)).alias("n_reports"))
         )
     events = reports.withColumn("event_time", F.col("report_date").cast("timestamp")).withWatermark(
@@ -144,13 +149,18 @@ def coverage_counts(reports: DataFrame, agent_alien: DataFrame, lateness: str |
     )
     return (
         events.dropDuplicatesWithinWatermark(["id"])
-        .join(pairs, "agent_alien_id")
-        .groupBy(F.window("event_time", "1 day").alias("w"), "agent_info_id", "alien_info_id")
+        .groupBy(F.window("event_time", "1 day").alias("w"), "agent_alien_id")
         .agg(F.count(F.lit(1)).alias("n_reports"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "agent_info_id", "alien_info_id", "n_reports")
+        .select(F.to_date(F.col("w.start")).alias("day"), "agent_alien_id", "n_reports")
     )
 
 
+def with_pairs(counts: DataFrame, agent_alien: DataFrame) -> DataFrame:
+    """``counts`` with the agent and visitor of each assignment; unknown ones are left out."""
+    pairs = agent_alien.select(F.col("id").alias("agent_alien_id"), "agent_info_id", "alien_info_id")
+    return counts.join(pairs, "agent_alien_id").select(*COVERAGE.names)
+
+
 def start_daily_coverage(
     reports: DataFrame,
     db: Db,
@@ -162,10 +172,10 @@ def start_daily_coverage(
     """Keep per-day coverage current.  Each micro-batch writes the rows whose count
     changed (update mode), late reports included, to ``<sink>/updates``."""
     use_rocksdb_state(reports.sparkSession)
-    counts = coverage_counts(reports, db["agent_alien"], lateness)
+    counts = coverage_counts(reports, lateness)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, sink, "updates", batch_id)
+        sinks.write_batch(with_pairs(batch, db["agent_alien"]), sink, "updates", batch_id)
 
     return _start(counts, handle, checkpoint, "daily_coverage", output_mode="update", trigger=trigger)
 
@@ -178,24 +188,24 @@ def settle_coverage(spark: SparkSession, db: Db, sink: str, through) -> None:
     settled part of the coverage: the batch twin of the stream, which recovers reports
     that arrived after the stream's watermark had passed their day."""
     day = F.lit(through).cast("date")
-    counts = coverage_counts(db["tracking_report"], db["agent_alien"]).filter(F.col("day") <= day)
-    counts.withColumn("through", day).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/settled")
+    counts = coverage_counts(db["tracking_report"]).filter(F.col("day") <= day)
+    with_pairs(counts, db["agent_alien"]).withColumn("through", day).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/settled")
 
 
 def current_coverage(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest count of every (day, agent, visitor): settled days from the batch
-    recount, later days from the last stream batch that updated them."""
+    """Distinct reports of every (day, agent, visitor): settled days from the batch
+    recount, later days from the last stream batch that updated each assignment."""
     updates = sinks.read_output(spark, sink, "updates", COVERAGE)
-    latest = updates.groupBy("day", "agent_info_id", "alien_info_id").agg(
+    counts = updates.groupBy("day", "agent_alien_id", "agent_info_id", "alien_info_id").agg(
         F.max_by("n_reports", sinks.BATCH).alias("n_reports")
     )
     settled_path = f"{sink.rstrip('/')}/settled"
-    if not path_exists(spark, settled_path):
-        return latest.select("day", "agent_info_id", "alien_info_id", "n_reports")
-    settled = spark.read.schema(SETTLED).parquet(settled_path)
-    through = settled.agg(F.max("through")).first()[0]
-    recent = latest if through is None else latest.filter(F.col("day") > F.lit(through))
-    return settled.drop("through").unionByName(recent.select("day", "agent_info_id", "alien_info_id", "n_reports"))
+    if path_exists(spark, settled_path):
+        settled = spark.read.schema(SETTLED).parquet(settled_path)
+        through = settled.agg(F.max("through")).first()[0]
+        recent = counts if through is None else counts.filter(F.col("day") > F.lit(through))
+        counts = settled.drop("through").unionByName(recent)
+    return counts.groupBy("day", "agent_info_id", "alien_info_id").agg(F.sum("n_reports").alias("n_reports"))
 
 
 def watermark_day(query: StreamingQuery):
@@ -217,24 +227,17 @@ ACCEPTED_FORM = T.StructType(
         T.StructField("skills", T.ArrayType(T.StringType())),
     ]
 )
-NEW_REQUEST = SCHEMAS["request"]
-
-# Distinct applicants of one micro-batch up to which they are broadcast to find which of
-# them already hold an accepted form; larger batches are joined by shuffle instead.
-BROADCAST_APPLICANTS = 1_000_000
+LAST_REQUEST = T.StructType([T.StructField("last_request", T.LongType())])
 
 
-def earlier_applicants(stored: DataFrame, batch_users: DataFrame) -> DataFrame:
+def earlier_applicants(accepted: DataFrame, batch_users: DataFrame) -> DataFrame:
     """Users of this batch who already have an accepted form in an earlier batch.
 
-    The stored side grows with the stream while a batch stays small, so the batch's
-    applicants are broadcast into a semi-join over the stored rows when their count is
-    within ``BROADCAST_APPLICANTS``.
+    The accepted side grows with the stream while a batch stays small, so the batch's
+    applicants are stored: the planner knows their size and broadcasts a small set.
     """
-    users = batch_users.select("user_id").distinct()
-    if users.count() <= BROADCAST_APPLICANTS:
-        users = F.broadcast(users)
-    return stored.select("user_id").join(users, "user_id", "left_semi").distinct()
+    users = stored(batch_users.select("user_id").distinct(), "applicants")
+    return accepted.select("user_id").join(users, "user_id", "left_semi").distinct()
 
 
 def start_application_intake(
@@ -242,24 +245,30 @@ def start_application_intake(
 ) -> StreamingQuery:
     """Accept applications in micro-batches under the one-pending-visit rule, held
     across batches: a user whose form was accepted in an earlier batch is refused, and
-    within a batch the user's lowest valid form id wins.  Writes accepted forms, a
-    PENDING VISIT request per accepted form (ids above every request id so far) and
-    rejected forms with their reason."""
+    within a batch the user's lowest valid form id wins.
+
+    Each batch writes its decisions (``accepted``), the accepted forms and their skill
+    links (``alien_form``, ``skill_in_alien_form``), a PENDING VISIT request for each
+    (``requests``), rejected forms with their reason, and the last request id it used,
+    above which the next batch numbers its own."""
     spark = forms.sparkSession
+    highest_stored = high_water_mark(db["request"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["id"]).persist()
+        batch = stored(batch.dropDuplicates(["id"]), "application-batch")
         prior_forms = sinks.before(spark, sink, "accepted", ACCEPTED_FORM, batch_id)
-        prior_requests = sinks.before(spark, sink, "requests", NEW_REQUEST, batch_id)
-        snapshot = dict(db)
-        snapshot["request"] = db["request"].select("id").unionByName(prior_requests.select("id"))
+        used = high_water_mark(sinks.before(spark, sink, "last_request", LAST_REQUEST, batch_id), "last_request")
+        last_request = max(used, highest_stored)
         pending = earlier_applicants(prior_forms, batch)
-        outcome = ingest_applications(snapshot, forms=batch, pending_users=pending)
+        outcome = ingest_applications(db, forms=batch, pending_users=pending, last_request=last_request)
         accepted = outcome.results.filter("accepted").select("form_id", "user_id", "planet_name", "skills")
         sinks.write_batch(accepted, sink, "accepted", batch_id)
+        sinks.write_batch(outcome.appends["alien_form"], sink, "alien_form", batch_id)
+        sinks.write_batch(outcome.appends["skill_in_alien_form"], sink, "skill_in_alien_form", batch_id)
         sinks.write_batch(outcome.appends["request"], sink, "requests", batch_id)
         sinks.write_batch(outcome.rejects, sink, "rejected", batch_id)
-        batch.unpersist()
+        used = last_request + accepted.count()
+        sinks.write_batch(spark.createDataFrame([(used,)], LAST_REQUEST), sink, "last_request", batch_id)
 
     return _start(forms, handle, checkpoint, "application_intake", trigger=trigger)
 
