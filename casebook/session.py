@@ -74,6 +74,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_folder(df: DataFrame, name: str) -> str:
+    """A new path beside the session's checkpoints; nothing exists there yet."""
+    return f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder beside the session's checkpoints and read it back.
 
@@ -81,7 +86,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Unlike a checkpoint, its size is known to the planner, which broadcasts it into joins
     when it is small enough and shuffles it otherwise.
     """
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = shared_folder(df, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
