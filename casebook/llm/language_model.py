@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from casebook.llm.elias_fano import EliasFano, search
-from casebook.llm.storage import shared_folder, stored
+from casebook.session import shared_folder, stored
 from casebook.llm.words import U64, Words, mix, text_blocks
 
 DISCOUNT = 0.75

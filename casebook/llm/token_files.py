@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.llm.perfect_hash import PerfectHash
-from casebook.llm.storage import shared_folder, stored
+from casebook.session import shared_folder, stored
 from casebook.llm.tokens import ids_as_uint16, ids_as_uint32, tokenizer_path, worker_tokens
 from casebook.llm.words import U64, mix, text_blocks
 
