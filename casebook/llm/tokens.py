@@ -24,6 +24,8 @@ import numpy as np
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 9
 MAX_REMEMBERED = 1 << 19
+#: Pieces encoded in one call: the library's record of a piece is far larger than its ids.
+PIECES_AT_ONCE = 1 << 12
 TOKENIZER = "byte_bpe_50k.json"
 
 # White space by any of the libraries' definitions.
@@ -116,8 +118,10 @@ class TextTokens:
         if len(self._known) > MAX_REMEMBERED:
             self._known.clear()
         new = list(set().union(*parts).difference(self._known))
-        encoded = self._ids([" " + piece for piece in new])
-        self._known.update(zip(new, map(self._measure, encoded)))
+        for first in range(0, len(new), PIECES_AT_ONCE):
+            some = new[first : first + PIECES_AT_ONCE]
+            encoded = self._ids([" " + piece for piece in some])
+            self._known.update(zip(some, map(self._measure, encoded)))
         known = self._known.__getitem__
         return [
             self._total(map(self._measure, splice(text, self._encode)))
