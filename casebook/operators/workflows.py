@@ -28,6 +28,7 @@ from casebook.schema import (
     APPROVED,
     DEPORTATION,
     DEPORTED,
+    MAX_LENGTH,
     NEUTRALIZATION,
     NEUTRALIZED,
     NOT_ON_EARTH,
@@ -711,6 +712,34 @@ def apply_defaults(table: str, rows: DataFrame, as_of: dt.date | str) -> DataFra
     return conform(out, table)
 
 
+def issue_warnings(db: Db, submitted: DataFrame, as_of: dt.date | str) -> Outcome:
+    """Insert warnings (source_id, alien_id, name, description, warning_date).
+
+    A warning without a date gets the run date.  One for an unknown visitor, or with a name
+    longer than the table allows, is refused; the others get ids above those in use, in order
+    of source_id.  Results hold each submitted row as stored, with its id or its reason."""
+    visitors = db["alien_info"].select(F.col("id").alias("_visitor")).distinct()
+    reason = first_reason(
+        (F.col("_visitor").isNull(), "unknown visitor"),
+        (F.length("name") > MAX_LENGTH["warning"]["name"], "long name"),
+    )
+    columns = ["source_id", "alien_id", "name", "description", "warning_date"]
+    judged = stored(
+        submitted.withColumn("warning_date", F.coalesce("warning_date", _day(as_of)))
+        .join(visitors, F.col("alien_id") == F.col("_visitor"), "left")
+        .select(*columns, reason.alias("reason")),
+        "judged-warnings",
+    )
+    accepted = allocate_ids(judged.filter("reason IS NULL"), columns, high_water_mark(db["warning"]), "id")
+    refused = judged.filter("reason IS NOT NULL")
+    results = accepted.unionByName(refused.withColumn("id", F.lit(None).cast("long")))
+    return Outcome(
+        results.select("source_id", "id", *columns[1:], "reason"),
+        appends={"warning": conform(accepted, "warning")},
+        rejects=refused,
+    )
+
+
 # ---------------------------------------------------------------- described workflows
 
 

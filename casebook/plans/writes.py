@@ -67,6 +67,20 @@ def ingest_reports(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def issue_warnings(spark: SparkSession, path: str, submitted: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Add submitted warnings to the warning table of the snapshot at ``path``.
+
+    The snapshot itself is only read: the table is written to the job's folder with its
+    earlier rows as they are and the new ones appended, beside the refused rows."""
+    db = Registry(spark, path)
+    outcome = workflows.issue_warnings(db, submitted, as_of)
+    folder = output_dir(spark, "issue_warnings")
+    sinks.append_rows(db["warning"], folder, "warning")
+    sinks.append_rows(outcome.appends["warning"], folder, "warning")
+    sinks.write_parquet(outcome.rejects, f"{folder}/rejects.parquet")
+    return spark.read.parquet(sinks.write_parquet(outcome.results, f"{folder}/results.parquet"))
+
+
 def set_departure_dates(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
     db = Registry(spark, path)
     return store_outcome(spark, "set_departure_dates", workflows.set_departure_dates(db, as_of))

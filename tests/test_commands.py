@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 from pyspark.sql import functions as F
 
 from casebook.operators import workflows
+from casebook.plans import writes
 from casebook.schema import APPROVED, ON_EARTH, PENDING, REJECTED
 from casebook.sources.commands import parse_commands, split_commands
 from casebook.sources.registry import Registry
@@ -242,3 +245,31 @@ def test_dead_agents_file_no_sanctions(spark, odd):
     db["agent_info"] = db["agent_info"].withColumn("is_alive", F.lit(False))
     results = workflows.file_sanctions(db, filings).results.collect()
     assert results and not any(r.accepted for r in results)
+
+
+def test_new_warnings_get_ids_and_dates_or_a_reason(spark, sf001):
+    db = Registry(spark, sf001)
+    visitor = db["alien_info"].agg(F.min("id")).first()[0]
+    top = db["warning"].agg(F.max("id")).first()[0]
+    day = dt.date(2024, 1, 2)
+    # Made-up warnings; a name of 64 characters outside ASCII is just short enough.
+    rows = [
+        (9, visitor, "late", None, day),
+        (3, visitor, "\u00e9" * 64, "twice", None),
+        (4, -1, "x" * 65, None, None),
+        (5, visitor, "x" * 65, None, day),
+        (6, None, "nobody", None, day),
+        (7, visitor, None, None, day),
+    ]
+    submitted = spark.createDataFrame(
+        rows, "source_id long, alien_id long, name string, description string, warning_date date"
+    )
+    out = {r.source_id: r for r in writes.issue_warnings(spark, sf001, submitted, AS_OF).collect()}
+    assert {k: r.id for k, r in out.items()} == {3: top + 1, 7: top + 2, 9: top + 3, 4: None, 5: None, 6: None}
+    assert [out[k].reason for k in (3, 4, 5, 6)] == [None, "unknown visitor", "long name", "unknown visitor"]
+    assert [out[k].warning_date for k in (3, 4, 5)] == [AS_OF, AS_OF, day]
+    folder = max(glob.glob(f"{spark.conf.get('casebook.output.dir')}/issue_warnings/*"), key=os.path.getmtime)
+    table = spark.read.parquet(f"{folder}/warning.parquet")
+    assert table.filter(F.col("id") <= top).exceptAll(db["warning"]).count() == 0
+    assert table.count() == db["warning"].count() + 3
+    assert spark.read.parquet(f"{folder}/rejects.parquet").count() == 3
