@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.columns import first_of_month
@@ -220,8 +220,6 @@ def behaviour_trend(db: Mapping[str, DataFrame], drop: float = 2.0) -> DataFrame
     The lag runs in a window per visitor over its months (at most one row per month),
     so no window grows with the number of reports.
     """
-    from pyspark.sql import Window
-
     monthly = monthly_behaviour(db).select("alien_info_id", "month", "avg_behavior")
     order = Window.partitionBy("alien_info_id").orderBy("month")
     with_prev = monthly.withColumn("prev_avg_behavior", F.lag("avg_behavior").over(order))
@@ -275,3 +273,33 @@ def sanction_candidates(
         .join(pending, "user_id", "left_anti")
         .select("alien_info_id", "user_id", "n_reports", "avg_behavior")
     )
+
+
+def compare_agent_scoring(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Each agent's mean behaviour score beside that of colleagues who reported on the same
+    visitors in the same months; reports that no colleague's report stands beside are left out.
+
+    Scores are summed per agent, visitor and month, and what is left of the visitor's month
+    without an agent's own sum is the peers' share: no pairs of reports are formed."""
+    per_assignment = (
+        distinct_reports(db, "agent_alien_id", "report_date", "behavior", where=F.col("behavior").between(0, 10))
+        .filter(F.col("report_date").isNotNull())
+        .groupBy("agent_alien_id", first_of_month("report_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("behavior").alias("_sum"))
+    )
+    known = assignments(db).filter(F.col("agent_info_id").isNotNull() & F.col("alien_info_id").isNotNull())
+    per_agent = (
+        per_assignment.join(known, "agent_alien_id")
+        .groupBy("alien_info_id", "month", "agent_info_id")
+        .agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
+    )
+    same = Window.partitionBy("alien_info_id", "month")
+    beside = per_agent.withColumns(
+        {"_peer_n": F.sum("_n").over(same) - F.col("_n"), "_peer_sum": F.sum("_sum").over(same) - F.col("_sum")}
+    ).filter("_peer_n > 0")
+    reports = F.sum("_n")
+    return beside.groupBy("agent_info_id").agg(
+        reports.alias("n_reports"),
+        (F.sum("_sum") / reports).alias("avg_score"),
+        (F.sum(F.col("_n") * F.col("_peer_sum") / F.col("_peer_n")) / reports).alias("avg_peer_score"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.columns import within
@@ -222,3 +222,31 @@ def watcher_load(db: Mapping[str, DataFrame], as_of: dt.date | str) -> DataFrame
         F.coalesce("_visitors", F.lit(0)).cast("long").alias("n_visitors"),
         F.coalesce("_on_earth", F.lit(0)).cast("long").alias("n_on_earth"),
     )
+
+
+def watch_gaps(db: Mapping[str, DataFrame], as_of: dt.date | str) -> DataFrame:
+    """Runs of days, after a visitor's first watched day and up to ``as_of``, on which no
+    assignment covers a visitor who is ON EARTH.
+
+    Assignments are brought down to the latest end of each start day first, so a visitor
+    with very many of them has at most one row a day in the window."""
+    day = _day(as_of)
+    here = db["alien_info"].filter(F.col("alien_status_id") == ON_EARTH).select(F.col("id").alias("alien_info_id"))
+    last_day = F.least(F.coalesce("end_date", day), day)
+    watches = (
+        db["agent_alien"]
+        .filter(F.col("start_date") <= last_day)
+        .groupBy("alien_info_id", "start_date")
+        .agg(F.max(last_day).alias("_end"))
+        .join(here, "alien_info_id", "left_semi")
+    )
+    in_order = Window.partitionBy("alien_info_id").orderBy("start_date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gaps = watches.select(
+        "alien_info_id",
+        F.date_add(F.max("_end").over(so_far), 1).alias("gap_start"),
+        F.coalesce(F.date_sub(F.lead("start_date").over(in_order), 1), day).alias("gap_end"),
+    )
+    return gaps.filter(F.col("gap_start") <= F.col("gap_end")).withColumn(
+        "days", F.datediff("gap_end", "gap_start") + 1
+    )

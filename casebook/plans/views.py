@@ -197,3 +197,13 @@ def request_outcomes(spark: SparkSession, path: str) -> DataFrame:
 def watcher_load(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Open assignments and watched visitors per agent record on the run date."""
     return roster.watcher_load(_db(spark, path), as_of)
+
+
+def watch_gaps(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Periods in which a visitor on Earth was left without any watcher."""
+    return roster.watch_gaps(_db(spark, path), as_of)
+
+
+def compare_agent_scoring(spark: SparkSession, path: str) -> DataFrame:
+    """Agents' mean scores beside those of colleagues on the same visitors and months."""
+    return reports.compare_agent_scoring(_db(spark, path))
