@@ -45,15 +45,47 @@ class Deletion:
             parts.append(rows.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), F.lit("shortened").alias("action")))
         return _union(parts)
 
+    def changes(self) -> DataFrame:
+        """(table_name, row_id, action, changed_columns): one row per deleted row, and per
+        kept row that lost a reference with the sorted names of the columns it lost it from."""
+        gone = [
+            ids.select(
+                F.lit(name).alias("table_name"),
+                F.col("id").alias("row_id"),
+                F.lit("deleted").alias("action"),
+                F.lit(None).cast("array<string>").alias("changed_columns"),
+            )
+            for name, ids in self.deleted.items()
+        ]
+        lost = [rows.select(F.lit(name).alias("table_name"), "id", "column_name") for name, rows in self.nulled.items()]
+        lost += [
+            self.shortened[fk.table].select(F.lit(fk.table).alias("table_name"), "id", F.lit(fk.column).alias("column_name"))
+            for fk in ARRAY_KEYS
+            if fk.table in self.shortened
+        ]
+        if lost:
+            changed = _union(lost).groupBy("table_name", F.col("id").alias("row_id")).agg(
+                F.lit("changed").alias("action"), F.sort_array(F.collect_set("column_name")).alias("changed_columns")
+            )
+            gone.append(changed)
+        return _union(gone)
+
 
 def cascade_delete(db: Db, table: str, keys: DataFrame) -> Deletion:
     """Delete the rows of ``table`` whose ``id`` is in ``keys`` and everything that
     depends on them."""
+    return delete_rows(db, {table: keys})
+
+
+def delete_rows(db: Db, orders: Mapping[str, DataFrame]) -> Deletion:
+    """Delete rows of several tables at once: ``orders`` holds ids (``id``) by table.
+
+    Repeated ids, and ids that the table does not hold, change nothing."""
     deleted: dict[str, DataFrame] = {}
     for name in delete_order():
         parts = []
-        if name == table:
-            parts.append(keys.select("id"))
+        if name in orders:
+            parts.append(db[name].join(orders[name].select("id"), "id", "left_semi").select("id"))
         for fk in FOREIGN_KEYS:
             if fk.table == name and fk.on_delete == "cascade" and fk.parent in deleted:
                 parents = deleted[fk.parent].select(F.col("id").alias(fk.column))

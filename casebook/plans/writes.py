@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casebook.operators import cascade, rules, skills, workflows
 from casebook.operators.requests import visit_details
@@ -99,16 +100,37 @@ def attach_form_skills(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(sinks.write_parquet(links, f"{folder}/skill_in_alien_form.parquet"))
 
 
+def _write_remaining(deletion: cascade.Deletion, folder: str) -> None:
+    for name, table in deletion.tables.items():
+        sinks.write_parquet(
+            table, f"{folder}/tables/{name}.parquet", sinks.PARTITIONING.get(name), sinks.SORTING.get(name)
+        )
+
+
+def delete_on_order(spark: SparkSession, path: str) -> DataFrame:
+    """Carry out the deletion orders of the snapshot at ``path``.
+
+    A row of its ``deletion`` table names rows of any tables by id.  Every table is written
+    without what was deleted, and the deleted and changed rows are returned."""
+    db = Registry(spark, path)
+    orders = spark.read.parquet(f"{path}/deletion.parquet")
+    named = {"app_user": "user_id", "user_roles": "user_role_id"}
+    ids = {t: F.col(named.get(t, f"{t}_id")) for t in TABLES}
+    deletion = cascade.delete_rows(
+        db, {t: orders.filter(column.isNotNull()).select(column.alias("id")) for t, column in ids.items()}
+    )
+    folder = output_dir(spark, "delete_on_order")
+    _write_remaining(deletion, folder)
+    return spark.read.parquet(sinks.write_parquet(deletion.changes(), f"{folder}/changes.parquet"))
+
+
 def purge_accounts_without_roles(spark: SparkSession, path: str) -> DataFrame:
     """Delete accounts with no role grant and everything depending on them; write every
     table without the deleted rows and return the affected rows."""
     db = Registry(spark, path)
     deletion = cascade.purge_accounts_without_roles(db)
     folder = output_dir(spark, "purge_accounts_without_roles")
-    for name, table in deletion.tables.items():
-        sinks.write_parquet(
-            table, f"{folder}/tables/{name}.parquet", sinks.PARTITIONING.get(name), sinks.SORTING.get(name)
-        )
+    _write_remaining(deletion, folder)
     return spark.read.parquet(sinks.write_parquet(deletion.affected(), f"{folder}/affected.parquet"))
 
 

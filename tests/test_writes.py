@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators import cascade, rules, workflows
 from casebook.plans import reference_sql, writes
+from casebook.schema import FOREIGN_KEYS, TABLES
 from casebook.sources import sinks
 from casebook.sources.registry import Registry
 from compare import assert_same, duckdb_rows
@@ -160,3 +161,29 @@ def test_patching_few_rows_does_not_shuffle_the_table(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert patched.count() == db["tracking_report"].count()
+
+
+def test_deletion_orders_match_a_row_by_row_cascade(spark, odd):
+    db = Registry(spark, odd)
+    rows = {t: [r.asDict() for r in db[t].drop("user_photo").collect()] for t in TABLES}
+    named = {"app_user": "user_id", "user_roles": "user_role_id"}
+    orders = [r.asDict() for r in spark.read.parquet(f"{odd}/deletion.parquet").collect()]
+    gone = {t: {o[named.get(t, f"{t}_id")] for o in orders} & {r["id"] for r in rows[t]} for t in TABLES}
+    before = -1
+    while before != (now := sum(map(len, gone.values()))):
+        before = now
+        for fk in FOREIGN_KEYS:
+            if fk.on_delete == "cascade":
+                gone[fk.table] |= {r["id"] for r in rows[fk.table] if r[fk.column] in gone[fk.parent]}
+    want = {(t, i): None for t in TABLES for i in gone[t]}
+    for t in TABLES:
+        for r in rows[t]:
+            lost = {fk.column for fk in FOREIGN_KEYS if fk.table == t and fk.on_delete == "set null" and r[fk.column] in gone[fk.parent]}
+            if t == "profession" and gone["skill"] & set(r["required_skill_ids"] or []):
+                lost.add("required_skill_ids")
+            if lost and r["id"] not in gone[t]:
+                want[t, r["id"]] = sorted(lost)
+    out = writes.delete_on_order(spark, odd).collect()
+    assert len(out) == len(want) and any(want.values())
+    assert {(r.table_name, r.row_id): r.changed_columns for r in out} == want
+    assert all((r.action == "changed") == (r.changed_columns is not None) for r in out)
