@@ -3,7 +3,9 @@
 Signatures from :mod:`casebook.llm.dart_minhash` are cut into bands.  Documents that share a
 band are compared with one centre of it, exactly, on their shingles; each band picks its centre
 by an order of its own, so that similar documents meet under many centres and no group is ever
-expanded into all its pairs.  Classes are the connected components of the links found.
+expanded into all its pairs.  Where that leaves a band's members in several classes, as with many
+texts on one template, an exact join on rare shingles finds the similar pairs between them.
+Classes are the connected components of the links found.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 28 bands of 5 miss a pair of similarity 0.8 once in 70,000 times.
 BANDS, BAND_ROWS = 28, 5
+#: Shingles are ordered by how often their bucket occurs; this only affects speed.
+BUCKET_BITS = 21
 
 
 def shingle_units(
@@ -110,6 +114,96 @@ def _jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(found, dtype="float64")
 
 
+def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    for batch in batches:
+        for units in batch.column("units"):
+            counts[np.frombuffer(units.as_py(), np.uint32) >> (32 - BUCKET_BITS)] += 1
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+
+def _rare_shingles(frequency: np.ndarray, similarity: float):
+    """Those of each text's shingles, rarest first, of which it shares one with any similar text."""
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            sets = [np.frombuffer(units.as_py(), np.uint32) for units in batch.column("units")]
+            sizes = np.array([len(units) for units in sets])
+            units, text = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.lexsort((units, frequency[units >> (32 - BUCKET_BITS)], text))
+            size = sizes[text]
+            left = size - (np.arange(len(units)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
+            kept = np.flatnonzero(left >= similarity * size - 1e-6)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("node").take(pa.array(text[kept])),
+                    batch.column("root").take(pa.array(text[kept])),
+                    pa.array(units[order][kept].astype(np.int64)),
+                    pa.array(size[kept].astype(np.int32)),
+                    pa.array(left[kept].astype(np.int32)),
+                ],
+                ["node", "root", "shingle", "size", "left"],
+            )
+
+    return rare
+
+
+def links_between_classes(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of classes that have similar texts, as ``a`` and ``b``.
+
+    ``texts`` has columns ``node``, ``root`` (its class) and ``units``.  With each text's
+    shingles in one order, the first that two texts share has all others behind it in both, so
+    what is ``left`` from there bounds how similar they are.  Texts of one class never meet.
+    """
+    buckets = (
+        texts.select("units").mapInArrow(_bucket_counts, "bucket long, n long")
+        .groupBy("bucket").agg(F.sum("n").alias("n")).filter("n > 1").toArrow()
+    )
+    frequency = np.zeros(1 << BUCKET_BITS, np.float16)
+    frequency[buckets["bucket"].to_numpy()] = np.log2(buckets["n"].to_numpy())
+    rare = stored(
+        texts.select("node", "root", "units").mapInArrow(
+            _rare_shingles(frequency, similarity), "node long, root long, shingle long, size int, left int"
+        ),
+        "rare-shingles",
+    )
+    # Similar texts share at least this part of the sum of their sizes.
+    part = similarity / (1 + similarity)
+    enough = lambda shared, sizes: shared >= part * sizes - 1e-6
+    # The shorter text of a pair has the shared shingle even earlier.
+    early = rare.filter(enough(F.col("left"), 2 * F.col("size")))
+    sides = lambda rows, side: rows.groupBy("shingle", F.col("root").alias(f"root_{side}")).agg(
+        F.min("size").alias(f"size_{side}"), F.max("left").alias(f"left_{side}")
+    )
+    sizes = F.col("size_a") + F.col("size_b")
+    least = F.least("left_a", "left_b")
+    meeting = (
+        sides(early, "a").join(sides(rare, "b"), "shingle")
+        .filter((F.col("root_a") != F.col("root_b")) & enough(least, sizes))
+        .select("shingle", "root_a", "root_b")
+    )
+    named = lambda rows, side: rows.select(
+        "shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "size", "left"))
+    )
+    pairs = (
+        meeting.join(named(early, "a"), ["shingle", "root_a"])
+        .join(named(rare, "b"), ["shingle", "root_b"])
+        .filter((F.struct("size_a", "node_a") < F.struct("size_b", "node_b")) & enough(least, sizes))
+        .groupBy("node_a", "node_b", "root_a", "root_b")
+        .agg(F.first(sizes).alias("sizes"), (F.count("*") + F.min(least) - 1).alias("most"))
+        .filter(enough(F.col("most"), F.col("sizes")))
+    )
+    units = lambda side: texts.select(F.col("node").alias(f"node_{side}"), F.col("units").alias(f"units_{side}"))
+    return (
+        pairs.join(units("a"), "node_a").join(units("b"), "node_b")
+        .filter(_jaccard("units_a", "units_b") >= similarity)
+        .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -160,26 +254,49 @@ def near_duplicates(
         "met",
     )
     leaders = nodes.agg(first.alias("first")).select("node", "first.row_key")
-    compared = met.select("node").union(met.select("centre")).distinct().join(leaders, "node")
+    needed = met.select("node").union(met.select("centre")).distinct().join(leaders, "node")
     units = stored(
         keyed.select("row_key", "text")
-        .join(compared, "row_key")
+        .join(needed, "row_key")
         .select("node", "text")
         .mapInArrow(_packer(shingle_words, by_count), "node long, units binary")
         .dropDuplicates(["node"]),
         "units",
     )
-    links = (
+    compared = stored(
         met.join(units, "node")
         .join(units.select(F.col("node").alias("centre"), F.col("units").alias("other")), "centre")
-        .filter(_jaccard("units", "other") >= similarity)
-        .select(F.col("node").alias("a"), F.col("centre").alias("b"))
+        .select("node", "centre", (_jaccard("units", "other") >= similarity).alias("similar")),
+        "compared",
+    )
+    roots = connected_components(
+        compared.filter("similar").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    )
+    # A pair that no centre links shares a band whose centre is in another class than one of them.
+    apart = (
+        compared.filter("not similar")
+        .join(roots, "node", "left")
+        .join(roots.toDF("centre", "centre_root"), "centre", "left")
+        .filter(F.coalesce("root", "node") != F.coalesce("centre_root", "centre"))
+        .select("centre")
+        .distinct()
+    )
+    open_nodes = compared.join(apart, "centre").select("node").union(apart).distinct()
+    unsettled = stored(
+        units.join(open_nodes, "node")
+        .join(roots, "node", "left")
+        .select("node", F.coalesce("root", "node").alias("root"), "units"),
+        "unsettled",
     )
-    rooted = signed.select("doc_key", "row_key", "node").join(
-        connected_components(links), "node", "left"
+    merged = connected_components(links_between_classes(unsettled, similarity))
+    rooted = (
+        signed.select("doc_key", "row_key", "node")
+        .join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .join(merged.toDF("root", "merged"), "root", "left")
     )
     # A wordless text is a class of its own, under its row's key.
-    placed = rooted.withColumn("root", F.coalesce("root", "node", "row_key"))
+    placed = rooted.withColumn("root", F.coalesce("merged", "root", "row_key"))
     classes = placed.groupBy("root").agg(first.alias("first"))
     return placed.join(classes, "root").select(
         F.col("doc_key").alias(id_col),

@@ -74,6 +74,23 @@ def test_classes_are_the_components_of_all_similar_pairs(spark):
     assert set(keepers.values()) == {1} and set(keepers) == {r.class_id for r in result}
 
 
+def test_pairs_in_a_family_just_below_the_limit_are_found(spark):
+    # Made-up texts: 200 pairs on one template, 0.82 alike within a pair and 0.79 across pairs.
+    template = [f"t{i}" for i in range(500)]
+    rows = []
+    for pair in range(200):
+        shared = [f"p{pair}x{i}" for i in range(12)]
+        rows += [
+            (2 * pair + copy, " ".join(template + shared + [f"o{pair}y{copy}z{i}" for i in range(54)]))
+            for copy in range(2)
+        ]
+    sets = [shingles(text) for _, text in rows[:3]]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert alike(sets[0], sets[1]) > 0.8 > alike(sets[0], sets[2]) > 0.77
+    result = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in result} == {i: i - i % 2 for i in range(400)}
+
+
 def test_odd_documents(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     by_id = {r.doc_id: r.class_id for r in rows}
