@@ -3,7 +3,7 @@
 The first level holds every word with its count.  The second holds each word's successors: the
 successors of one word lie side by side, sorted, and monotone pointers in Elias-Fano coding say
 where each word's range begins.  A pair is looked up by finding the word and then searching its
-own range.  Discounted counts are quantised to a byte.  What a word's stored successors leave of
+own range.  Counts are quantised to two bytes, whatever their size.  What a word's stored successors leave of
 its probability goes to all words by their frequency, so probabilities add up to one.
 
 Both levels are cut by ranges of word fingerprints into files that Spark tasks write and map;
@@ -32,8 +32,8 @@ MIN_PAIR_COUNT = 2
 SUCCESSOR_BITS = 28
 #: Ends every text, and stands before every text's first word.
 END = mix(np.array([1], U64))[0]
-#: Quantised counts grow by 4 % a step.
-_STEP = np.log(1.04)
+#: Quantised counts grow by 0.1 % a step, so that two bytes hold any count.
+_STEP = np.log(1.001)
 _FILES = "low long, high long, path string, size long, total double"
 
 
@@ -106,7 +106,7 @@ def _writer(folder: str, pairs: bool):
         if pairs:
             words = keys >> U64(SUCCESSOR_BITS)
             new = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-            code = np.rint(np.log(n) / _STEP).clip(0, 255).astype(np.uint8)
+            code = np.rint(np.log(n) / _STEP).astype(np.uint16)
             words_low, words_high, words_ones = EliasFano.encode(words[new] - words[0]).arrays()
             low, high, ones = EliasFano.encode(np.append(new, len(keys))).arrays()
             arrays = {

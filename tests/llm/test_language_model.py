@@ -61,6 +61,12 @@ def test_probabilities_of_all_next_words_add_up(spark):
         assert model.probabilities(row)[2][1::2].sum() == pytest.approx(1, abs=0.03)
 
 
+def test_a_very_frequent_pair_keeps_its_probability(spark):
+    model = train(spark.createDataFrame([(0, "a b " * 100_000)], "doc_id long, text string"))
+    a, b = tokens_of(np.frombuffer(b"a b", np.uint8), np.array([0, 3]))[0][:2]
+    assert model.probabilities(np.array([a, b]))[2][1] == pytest.approx(1, abs=0.01)
+
+
 def test_word_order_raises_held_out_likelihood(spark):
     rng = random.Random(2)
     follow = {i: rng.sample(range(60), 4) for i in range(60)}
