@@ -6,8 +6,8 @@ where each word's range begins.  A pair is looked up by finding the word and the
 own range.  Counts are quantised to two bytes, whatever their size.  What a word's stored successors leave of
 its probability goes to all words by their frequency, so probabilities add up to one.
 
-Both levels are cut by ranges of word fingerprints into files that Spark tasks write and map;
-pairs seen once are pruned, as they make up most of a trie and little of its use.
+Both levels are cut by ranges of word fingerprints into files that Spark tasks write and map.
+Pairs seen once are kept too: they are much of what is known about rare phrases.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from casebook.session import shared_folder, stored
 from casebook.llm.words import U64, Words, mix, text_blocks
 
 DISCOUNT = 0.75
-MIN_PAIR_COUNT = 2
 #: A pair's fingerprint: 36 bits of the word before, then 28 bits that tell its successors apart.
 SUCCESSOR_BITS = 28
 #: Ends every text, and stands before every text's first word.
@@ -139,8 +138,6 @@ def _writer(folder: str, pairs: bool):
 def _level(docs: DataFrame, folder: str, pairs: bool) -> list[Row]:
     """Count, sort and write one level; returns one row for each of its files."""
     counts = docs.mapInArrow(_counter(pairs), "key long, n int").groupBy("key").agg(F.sum("n").alias("n"))
-    if pairs:
-        counts = counts.filter(F.col("n") >= MIN_PAIR_COUNT)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # All successors of a word go to one file.
     order = F.shiftright("key", SUCCESSOR_BITS) if pairs else F.col("key")

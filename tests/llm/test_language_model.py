@@ -67,6 +67,14 @@ def test_a_very_frequent_pair_keeps_its_probability(spark):
     assert model.probabilities(np.array([a, b]))[2][1] == pytest.approx(1, abs=0.01)
 
 
+def test_a_pair_seen_once_counts(spark):
+    text = " ".join(f"w{i}" for i in range(1000))
+    model = train(spark.createDataFrame([(0, text)], "doc_id long, text string"))
+    tokens = tokens_of(np.frombuffer(b"w7 w8 w7 w9", np.uint8), np.array([0, 11]))[0]
+    after = model.probabilities(tokens)[2]
+    assert after[1] > 0.25 > 0.01 > after[3]
+
+
 def test_word_order_raises_held_out_likelihood(spark):
     rng = random.Random(2)
     follow = {i: rng.sample(range(60), 4) for i in range(60)}
