@@ -1,11 +1,10 @@
 """Repeated passages: remove every run of words that also stands somewhere else.
 
-The corpus is parsed against itself as its own reference, in the manner of relative Lempel-Ziv
-factoring.  Reference blocks are cut by content: all windows whose rarest-hashing short word
+Texts are cut into blocks by content: all windows whose rarest-hashing short word
 sequence (their anchor) is the same one form a block, so equal passages are cut into equal
-blocks wherever they stand, and a fingerprint index finds a block's other occurrences without
-comparing documents.  Consecutive indexed blocks make up a factor.  Where a factor ends, the
-blocks around its boundary match only in part; their windows are compared one by one, so the
+blocks wherever they stand, and counting fingerprints finds a block's other occurrences without
+comparing documents.  Where a repeated passage ends, the blocks around its boundary match only
+in part; their windows are compared one by one, so the
 result is exact to the word.
 """
 
@@ -181,7 +180,7 @@ def remove_repeated_passages(
             "first",
             "windows",
             F.least("copies", F.lit(2)).cast("int").alias("copies"),
-            # Blocks that share an anchor but differ are a factor's boundary; of equal ones,
+            # Blocks that share an anchor but differ are a passage's boundary; of equal ones,
             # one stands for all.
             (
                 (F.col("variants") > 1)
