@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,14 @@ from casebook.llm.mixing import mix_to_targets
 from casebook.llm.near_duplicates import near_duplicates
 from casebook.llm.pseudonyms import pseudonymise
 from casebook.llm.quality import quality_rules
+from casebook.llm.ranked_search import ranked_search
 from casebook.llm.repeated_passages import remove_repeated_passages
 from casebook.llm.secrets import KINDS, scan_secrets
+from casebook.llm.sentence_pieces import sentence_pieces
 from casebook.llm.token_counts import token_counts
 from casebook.llm.token_files import read_token_files, write_token_files
+from casebook.llm.vector_codes import compress_vectors
+from casebook.session import stored
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,3 +101,35 @@ def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's code and error, its label's error, and a digest of the codebooks."""
+    found = compress_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), keep=["label"])
+    codes = stored(found.codes, "codes")
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    entries = ",".join(map(str, found.codebooks.ravel().tolist()))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many SentencePiece ids each document has, and digests of them and of their text."""
+    return sentence_pieces(documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = ranked_search(documents(spark, sf_dir), items)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
