@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.operators import cascade, rules, skills, workflows
+from casebook.operators import cascade, rules, settlement, skills, watching, workflows
 from casebook.operators.requests import visit_details
 from casebook.schema import TABLES
 from casebook.session import output_dir
@@ -92,6 +92,26 @@ def apply_approved_sanctions(spark: SparkSession, path: str, as_of: dt.date = AS
     return store_outcome(spark, "apply_approved_sanctions", workflows.apply_approved_sanctions(db, as_of))
 
 
+def settle_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Work off the ``decision`` table of the snapshot at ``path``: store requests and visitor
+    records as they are afterwards, new warnings and refused decisions, and return the records
+    acted on."""
+    decisions = spark.read.parquet(f"{path}/decision.parquet")
+    return store_outcome(spark, "settle_requests", settlement.settle_requests(Registry(spark, path), decisions))
+
+
+def assign_watchers(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Give every unwatched visitor on Earth a watcher; the snapshot is only read.
+
+    The job's folder gets the assignment table with its earlier rows and the new ones."""
+    db = Registry(spark, path)
+    outcome = watching.assign_watchers(db, as_of)
+    folder = output_dir(spark, "assign_watchers")
+    sinks.append_rows(db["agent_alien"], folder, "agent_alien")
+    sinks.append_rows(outcome.appends["agent_alien"], folder, "agent_alien")
+    return spark.read.parquet(sinks.write_parquet(outcome.results, f"{folder}/results.parquet"))
+
+
 def attach_form_skills(spark: SparkSession, path: str) -> DataFrame:
     """Write the form-skill link table for every form and return it."""
     db = Registry(spark, path)

@@ -9,14 +9,12 @@ from collections import Counter
 
 import duckdb
 
-from casebook.schema import TABLES
-
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(folder)):
+        path = os.path.join(folder, file, "*.parquet" if os.path.isdir(os.path.join(folder, file)) else "").rstrip("/")
+        con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
