@@ -5,13 +5,16 @@ task.  Rows are range-partitioned on the order, the partitioned data is checkpoi
 the partition of every row is fixed, partition sizes are counted (one small row per
 partition), and each row's position is the rows before its partition plus its row number
 inside the partition.  The result depends only on the order, never on the input's
-partitioning.
+partitioning.  ``positions_within`` numbers the rows of each key in the same way, so that even
+a key with most of the rows is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +57,54 @@ def positions(df: DataFrame, order: Sequence[str | Column], name: str = "positio
     )
 
 
+def _numberer(before: dict[int, tuple[int, int]], key: str, name: str):
+    """Numbers sorted rows within runs of one key; ``before`` has each partition's first key and
+    how many of its rows earlier partitions hold."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            last, count = before[batch.column(_PID)[0].as_py()] if last is None else (last, count)
+            keys = batch.column(key).to_numpy()
+            begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            lengths = np.diff(np.append(begins, len(keys)))
+            number = np.arange(1, len(keys) + 1) - np.repeat(begins, lengths)
+            if keys[0] == last:
+                number[: lengths[0]] += count
+            last, count = keys[-1], number[-1]
+            yield batch.drop_columns([_PID]).append_column(name, pa.array(number))
+
+    return number
+
+
+def positions_within(
+    df: DataFrame, key: str, order: Sequence[str], name: str = "position", buckets: int | None = None
+) -> DataFrame:
+    """``df`` with each row's 1-based position among the rows that share ``key``.
+
+    ``key`` is a long column without NULLs, and ``order`` is total within it.  Rows are sorted by
+    key and order over all tasks; a key that goes on over several partitions takes its count
+    along, for which the driver gets one row for each partition.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(buckets, key, *order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    counts = ranged.groupBy(_PID, key).agg(F.count(F.lit(1)).alias("_n"))
+    ends = counts.groupBy(_PID).agg(F.min(key).alias("first"), F.max(F.struct(F.col(key).alias("key"), "_n")).alias("last"))
+    before, last, count = {}, None, 0
+    for part in ends.orderBy(_PID).collect():
+        carried = count if part.first == last else 0
+        before[part[_PID]] = part.first, carried
+        last, count = part["last"]
+        count += carried if part.first == last else 0
+    schema = df.select("*", F.lit(0).cast("long").alias(name)).schema
+    return ranged.sortWithinPartitions(key, *order).mapInArrow(_numberer(before, key, name), schema)
+
+
 def allocate_ids(rows: DataFrame, order: Sequence[str | Column], high_water: int, name: str = "new_id") -> DataFrame:
     """New surrogate keys ``high_water + position``, gap-free, in ``order``."""
     placed = positions(rows, order, name="_position")

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.operators import accounts, keys, matching, reports, requests, roster, rules, skills
+from casebook.operators import accounts, keys, matching, reports, requests, roster, rules, skills, timeline
 from casebook.sources.registry import Registry, load_registry, registry_summary
 
 # Run date used when none is given, so reports over the snapshot are repeatable.
@@ -207,3 +207,7 @@ def watch_gaps(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFr
 def compare_agent_scoring(spark: SparkSession, path: str) -> DataFrame:
     """Agents' mean scores beside those of colleagues on the same visitors and months."""
     return reports.compare_agent_scoring(_db(spark, path))
+
+
+def case_timeline(spark: SparkSession, path: str) -> DataFrame:
+    return timeline.case_timeline(_db(spark, path))

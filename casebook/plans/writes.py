@@ -19,6 +19,7 @@ from casebook.schema import TABLES
 from casebook.session import output_dir
 from casebook.sources import sinks
 from casebook.sources.registry import Registry
+from casebook.sources.relational import from_dump
 
 AS_OF = dt.date(2024, 6, 15)
 
@@ -169,6 +170,16 @@ def quarantine_tables(spark: SparkSession, path: str) -> DataFrame:
     return rejected
 
 
+def import_old_registry(spark: SparkSession, path: str) -> DataFrame:
+    """Bring the ``old_registry`` dump of the snapshot at ``path`` into this registry's layout:
+    store its visitor records and its professions, and return the records."""
+    professions = Registry(spark, path)["profession"]
+    tables = from_dump(spark.read.parquet(f"{path}/old_registry.parquet"), professions)
+    folder = output_dir(spark, "import_old_registry")
+    paths = {name: sinks.append_rows(rows, folder, name) for name, rows in tables.items()}
+    return spark.read.parquet(paths["alien_info"])
+
+
 def replace_tables(spark: SparkSession, path: str) -> DataFrame:
     """Refresh a stored registry from the snapshot at ``path`` into a new location."""
     db = Registry(spark, path)

@@ -2,7 +2,8 @@
 
 Such a database keeps required and declared skills in link tables, cover identities and
 places in tables of their own, and roles, types and statuses as rows with ids it chose
-itself.  ``from_relational`` turns those tables into the twelve of a registry snapshot.
+itself.  ``from_relational`` turns those tables into the twelve of a registry snapshot, and
+``from_dump`` takes visitors and professions from a dump that has several tables' rows in one.
 A column that the layout should have and a table lacks is an error.
 """
 
@@ -39,6 +40,15 @@ RELATIONAL_TABLES = (
 )
 
 
+#: The tables of a dump and their columns.
+DUMPED_TABLES = {
+    "alien_info": ("id", "departure_date", "alien_status_id", "user_id", "personality_id"),
+    "alien_personality": ("id", "first_name", "second_name", "age", "profession_id", "location_id"),
+    "location": ("id", "city", "country"),
+    "skill_in_profession": ("id", "profession_id", "skill_id"),
+}
+
+
 def _coded(rows: DataFrame, column: str, names: DataFrame, codes: dict[int, str]) -> DataFrame:
     """``rows`` with the database's id in ``column`` replaced by the registry's code of that name."""
     code = F.create_map(*[F.lit(x) for value, name in codes.items() for x in (name, value)])
@@ -46,6 +56,56 @@ def _coded(rows: DataFrame, column: str, names: DataFrame, codes: dict[int, str]
     return rows.join(lookup, column, "left").withColumn(column, F.col("_code")).drop("_code")
 
 
+def _declared(table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with the registry's columns of ``table``."""
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
+
+
+def with_required_skills(professions: DataFrame, links: DataFrame) -> DataFrame:
+    """Professions with the distinct skills that the link table requires, an empty array if none."""
+    required = links.groupBy(F.col("profession_id").alias("id")).agg(
+        F.sort_array(F.collect_set("skill_id")).alias("_required")
+    )
+    return professions.join(required, "id", "left").withColumn(
+        "required_skill_ids", F.coalesce("_required", F.array().cast("array<bigint>"))
+    )
+
+
+def with_identities(visitors: DataFrame, identities: DataFrame, places: DataFrame) -> DataFrame:
+    """Visitor records with the cover identity and place that they refer to, NULLs if none."""
+    places = places.select(F.col("id").alias("location_id"), "city", "country")
+    given = identities.join(places, "location_id", "left").select(
+        F.col("id").alias("personality_id"), "first_name", "second_name", "age", "profession_id", "city", "country"
+    )
+    return visitors.join(given, "personality_id", "left")
+
+
+def split_dump(dump: DataFrame) -> dict[str, DataFrame]:
+    """The tables of a dump, whose ``table_name`` says which one a row belongs to.
+
+    Rows of other tables are left out; a missing column is an error that names all of them.
+    """
+    needed = {"table_name"}.union(*DUMPED_TABLES.values())
+    if missing := sorted(needed.difference(dump.columns)):
+        raise ValueError(f"the dump lacks {', '.join(missing)}")
+    return {name: dump.filter(F.col("table_name") == name).select(*columns) for name, columns in DUMPED_TABLES.items()}
+
+
+def from_dump(dump: DataFrame, professions: DataFrame) -> dict[str, DataFrame]:
+    """The registry's ``alien_info`` and ``profession`` from a dump of an older registry.
+
+    Every visitor record is kept, with the values it has; statuses are the registry's codes
+    already.  ``professions`` gives ids and names, the dump the skills they require.
+    """
+    tables = split_dump(dump)
+    visitors = with_identities(tables["alien_info"], tables["alien_personality"], tables["location"])
+    found = {
+        "alien_info": visitors,
+        "profession": with_required_skills(professions.select("id", "name"), tables["skill_in_profession"]),
+    }
+    return {name: _declared(name, rows) for name, rows in found.items()}
+
+
 def from_relational(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The registry's tables, from DataFrames named as in ``RELATIONAL_TABLES``.
 
@@ -54,14 +114,7 @@ def from_relational(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     write them.  The database does not record when a report was filed, so ``filed_at`` is
     NULL.
     """
-    required = (
-        tables["skill_in_profession"]
-        .groupBy(F.col("profession_id").alias("id"))
-        .agg(F.sort_array(F.collect_set("skill_id")).alias("_required"))
-    )
-    professions = tables["profession"].join(required, "id", "left").withColumn(
-        "required_skill_ids", F.coalesce("_required", F.array().cast("array<bigint>"))
-    )
+    professions = with_required_skills(tables["profession"], tables["skill_in_profession"])
 
     declared = (
         tables["skill_in_alien_form"]
@@ -71,15 +124,7 @@ def from_relational(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     )
     forms = tables["alien_form"].join(declared, "id", "left").withColumn("skills", F.coalesce("_declared", F.lit("")))
 
-    places = tables["location"].select(F.col("id").alias("location_id"), "city", "country")
-    identities = (
-        tables["alien_personality"]
-        .join(places, "location_id", "left")
-        .select(
-            F.col("id").alias("personality_id"), "first_name", "second_name", "age", "profession_id", "city", "country"
-        )
-    )
-    visitors = tables["alien_info"].join(identities, "personality_id", "left")
+    visitors = with_identities(tables["alien_info"], tables["alien_personality"], tables["location"])
     requests = _coded(tables["request"], "type_id", tables["request_type"], REQUEST_TYPES)
 
     found = {
@@ -96,7 +141,4 @@ def from_relational(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         "tracking_report": tables["tracking_report"].withColumn("filed_at", F.lit(None)),
         "warning": tables["warning"],
     }
-    return {
-        name: rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
-        for name, rows in found.items()
-    }
+    return {name: _declared(name, rows) for name, rows in found.items()}
