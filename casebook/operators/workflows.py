@@ -224,7 +224,12 @@ def ingest_applications(
     New requests are numbered above ``last_request``, by default the highest stored id."""
     if forms is None:
         forms = db["alien_form"]
-    decided = decide_applications(forms, db, pending_users)
+    return take_applications(db, decide_applications(forms, db, pending_users), last_request)
+
+
+def take_applications(db: Db, decided: DataFrame, last_request: int | None = None) -> Outcome:
+    """What ``ingest_applications`` writes for forms that are decided already: they have their
+    ``planet_name``, ``reason`` and whether they are ``accepted``."""
     names = form_skill_names(decided.select("id", "skills"), db["skill"]).withColumnRenamed("alien_form_id", "id")
     decided = decided.join(names.withColumnRenamed("skills", "_names"), "id", "left").withColumn(
         "skill_names", F.coalesce("_names", empty_names())

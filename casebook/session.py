@@ -12,6 +12,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,14 +82,39 @@ def shared_folder(df: DataFrame, name: str) -> str:
     return f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+_passing: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Delete the tables that ``stored`` writes in this block, or decorated function, at its end.
+
+    For jobs whose results are written elsewhere by then.  Only folders made inside the block
+    are deleted; tables of an inner block go with that one.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for spark, path in made:
+            hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder beside the session's checkpoints and read it back.
 
     What is read from the result is computed once and survives the loss of an executor.
     Unlike a checkpoint, its size is known to the planner, which broadcasts it into joins
-    when it is small enough and shuffles it otherwise.
+    when it is small enough and shuffles it otherwise.  The table stays until its folder is
+    cleared, unless it is written inside ``passing_tables``.
     """
     path = shared_folder(df, name)
+    made = _passing.get()
+    if made is not None:
+        made.append((df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -12,6 +12,10 @@ A query restarted from its checkpoint therefore continues without loss or duplic
 Adaptive execution is off inside a stream, so nothing splits a hot key there: reports are
 brought down to one row per assignment and day before they are joined.
 
+Tables that a micro-batch stores on its way are deleted when its outputs are written, and no
+batch reads what earlier ones wrote, so a stream runs as fast and as lean after a year as at
+first.
+
 Stateful operators keep their keys in RocksDB when the session names no other state
 store, so state larger than memory spills to local disk and is snapshotted to the
 checkpoint folder.
@@ -28,9 +32,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casebook.functions.columns import within
 from casebook.operators.keys import high_water_mark
-from casebook.operators.workflows import conform, first_reason, ingest_applications
+from casebook.operators.workflows import application_checks, conform, first_reason, take_applications
 from casebook.schema import SCHEMAS
-from casebook.session import path_exists, stored
+from casebook.session import passing_tables, path_exists, stored
 from casebook.sources.sinks import PARTITIONING
 from casebook.streaming import sinks
 
@@ -59,7 +63,7 @@ def feed(spark: SparkSession, table: str, folder: str, max_files_per_trigger: in
 def _start(df: DataFrame, handler, checkpoint: str, name: str, output_mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
     writer = df.writeStream.queryName(name).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.foreachBatch(handler).start()
+    return writer.foreachBatch(passing_tables()(handler)).start()
 
 
 # ---------------------------------------------------------------- reports
@@ -230,14 +234,17 @@ ACCEPTED_FORM = T.StructType(
 LAST_REQUEST = T.StructType([T.StructField("last_request", T.LongType())])
 
 
-def earlier_applicants(accepted: DataFrame, batch_users: DataFrame) -> DataFrame:
-    """Users of this batch who already have an accepted form in an earlier batch.
+def with_first_applications(forms: DataFrame, db: Db) -> DataFrame:
+    """A stream's forms with the first reason they fail on their own, and, as rows with only
+    ``user_id`` and ``_first``, when each applicant's first valid form arrived and its id.
 
-    The accepted side grows with the stream while a batch stays small, so the batch's
-    applicants are stored: the planner knows their size and broadcasts a small set.
+    The first forms are a running aggregate, one small state row for each applicant.  All rows
+    of a micro-batch arrive at one time, which stays the same if the batch is replayed.
     """
-    users = stored(batch_users.select("user_id").distinct(), "applicants")
-    return accepted.select("user_id").join(users, "user_id", "left_semi").distinct()
+    judged = application_checks(forms.withColumn("_arrived", F.current_timestamp()), db)
+    valid = judged.filter(F.col("reason").isNull())
+    first = valid.groupBy("user_id").agg(F.min(F.struct("_arrived", "id")).alias("_first"))
+    return judged.unionByName(first, allowMissingColumns=True)
 
 
 def start_application_intake(
@@ -252,15 +259,24 @@ def start_application_intake(
     (``requests``), rejected forms with their reason, and the last request id it used,
     above which the next batch numbers its own."""
     spark = forms.sparkSession
+    use_rocksdb_state(spark)
     highest_stored = high_water_mark(db["request"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = stored(batch.dropDuplicates(["id"]), "application-batch")
-        prior_forms = sinks.before(spark, sink, "accepted", ACCEPTED_FORM, batch_id)
-        used = high_water_mark(sinks.before(spark, sink, "last_request", LAST_REQUEST, batch_id), "last_request")
-        last_request = max(used, highest_stored)
-        pending = earlier_applicants(prior_forms, batch)
-        outcome = ingest_applications(db, forms=batch, pending_users=pending, last_request=last_request)
+        last_request = highest_stored
+        if batch_id:
+            used = sinks.read_batch(spark, sink, "last_request", LAST_REQUEST, batch_id - 1)
+            last_request = max(last_request, high_water_mark(used, "last_request"))
+        batch = stored(batch, "application-batch")
+        firsts = batch.filter("_first IS NOT NULL").select("user_id", "_first")
+        won = (F.col("_first._arrived") == F.col("_arrived")) & (F.col("_first.id") == F.col("id"))
+        decided = (
+            batch.filter("_first IS NULL").drop("_first").dropDuplicates(["id"]).join(firsts, "user_id", "left")
+            .withColumn("reason", F.coalesce("reason", F.when(won, None).otherwise("pending visit")))
+            .withColumn("accepted", F.col("reason").isNull())
+            .drop("_first", "_arrived")
+        )
+        outcome = take_applications(db, decided, last_request)
         accepted = outcome.results.filter("accepted").select("form_id", "user_id", "planet_name", "skills")
         sinks.write_batch(accepted, sink, "accepted", batch_id)
         sinks.write_batch(outcome.appends["alien_form"], sink, "alien_form", batch_id)
@@ -270,7 +286,8 @@ def start_application_intake(
         used = last_request + accepted.count()
         sinks.write_batch(spark.createDataFrame([(used,)], LAST_REQUEST), sink, "last_request", batch_id)
 
-    return _start(forms, handle, checkpoint, "application_intake", trigger=trigger)
+    judged = with_first_applications(forms, db)
+    return _start(judged, handle, checkpoint, "application_intake", output_mode="update", trigger=trigger)
 
 
 def accepted_forms(spark: SparkSession, sink: str) -> DataFrame:
