@@ -37,17 +37,6 @@ def nickname(k: Column | str) -> Column:
     return F.when(k >= 1, F.array_join(letters, ""))
 
 
-def nickname_index(name: Column | str) -> Column:
-    """Position of a nickname in the sequence; NULL unless it is 1 to 13 letters A-Z."""
-    name = F.col(name) if isinstance(name, str) else name
-    chars = F.split(name, "")
-    n = F.size(chars)
-    digits = F.transform(chars, lambda c: F.ascii(c) - 64)
-    value = F.aggregate(digits, F.lit(0).cast("long"), lambda acc, d: acc * 26 + d)
-    valid = name.rlike("^[A-Z]{1,13}$")
-    return F.when(valid & (n >= 1), value)
-
-
 def python_nickname(k: int) -> str:
     """The same sequence in plain Python, for checks on small inputs."""
     letters = []

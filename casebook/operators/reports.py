@@ -97,17 +97,6 @@ def late_report_lag(db: Mapping[str, DataFrame], grace_days: int = 2) -> DataFra
     )
 
 
-def daily_coverage(db: Mapping[str, DataFrame]) -> DataFrame:
-    """Per day and (agent record, visitor): distinct reports; the batch twin of the stream."""
-    reports = distinct_reports(db, "agent_alien_id", "report_date")
-    per_assignment = reports.groupBy("agent_alien_id", "report_date").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_assignment.join(assignments(db), "agent_alien_id")
-        .groupBy(F.col("report_date").alias("day"), "agent_info_id", "alien_info_id")
-        .agg(F.sum("_n").cast("long").alias("n_reports"))
-    )
-
-
 def visitor_case_summary(db: Mapping[str, DataFrame]) -> DataFrame:
     """One line per visitor record: warnings, sanctions by status, watchers, reports."""
     records = db["alien_info"].select(F.col("id").alias("alien_info_id"), "user_id")
@@ -159,10 +148,6 @@ def visitor_case_summary(db: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def reports_on(db: Mapping[str, DataFrame], day: dt.date) -> DataFrame:
-    return db["tracking_report"].filter(F.col("report_date") == F.lit(day))
-
-
 def missed_report_days(db: Mapping[str, DataFrame], as_of: dt.date | str, days: int = 30) -> DataFrame:
     """Per assignment watching a visitor ON EARTH: the days of the ``days`` days up to
     ``as_of`` that lie in the assignment's period, how many of them have at least one

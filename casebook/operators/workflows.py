@@ -488,16 +488,26 @@ def patch_rows(table: DataFrame, patches: DataFrame, key: str = "id") -> DataFra
     return _patched(table, table.join(marked, key, "left"), columns)
 
 
-def update_by_key(table: DataFrame, patches: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """(patched table, applied patches): patches whose key names no row are not applied,
-    nor are patches of one key that contradict each other.
+def update_by_key(table: DataFrame, patches: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(patched table, applied patches, refused patches with their ``reason``).
 
-    Both come from one join of the table with the patches.
+    Patches of one key that contradict each other are all refused, and so are those whose key
+    names no row.  Copies of a patch are one.
     """
     marked, columns = _marked_patches(patches, key)
     joined = table.join(marked, key, "left")
     applied = joined.filter(F.col("_hit")).select(key, *[F.col(f"_new_{c}").alias(c) for c in columns]).distinct()
-    return _patched(table, joined, columns), applied
+    rows = rows_for(table, patches, key, key).select(F.col(key).alias("_row")).distinct()
+    settled = marked.select(F.col(key).alias("_settled"))
+    refused = (
+        patches.distinct()
+        .join(settled, F.col(key).eqNullSafe(F.col("_settled")), "left")
+        .join(rows, F.col(key) == F.col("_row"), "left")
+        .withColumn("reason", first_reason((F.col("_row").isNull(), "no such row"), (F.col("_settled").isNull(), "contradictory")))
+        .filter("reason IS NOT NULL")
+        .drop("_settled", "_row")
+    )
+    return _patched(table, joined, columns), applied, refused
 
 
 def set_departure_dates(db: Db, as_of: dt.date | str) -> Outcome:

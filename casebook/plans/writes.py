@@ -3,7 +3,8 @@
 Each job reads the snapshot at ``path``, runs its workflow over all of it, writes the
 new tables, results and rejects into a fresh output folder (see
 ``casebook.session.output_dir``), and returns the written results read back, so the
-returned DataFrame is exactly what was stored.
+returned DataFrame is exactly what was stored.  Tables that a job stores on its way are
+deleted when it ends.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from casebook.operators import cascade, rules, settlement, skills, watching, workflows
 from casebook.operators.requests import visit_details
 from casebook.schema import TABLES
-from casebook.session import output_dir
+from casebook.session import output_dir, passing_tables
 from casebook.sources import sinks
 from casebook.sources.registry import Registry
 from casebook.sources.relational import from_dump
@@ -32,12 +33,14 @@ def store_outcome(spark: SparkSession, job: str, outcome: workflows.Outcome, par
     return spark.read.parquet(paths["results"])
 
 
+@passing_tables()
 def register_users(spark: SparkSession, path: str, commands: DataFrame) -> DataFrame:
     """Apply registration commands (cmd_id, username, passw_hash, alien) to an empty
     registry and store the new accounts and grants."""
     return store_outcome(spark, "register_users", workflows.register_users(commands))
 
 
+@passing_tables()
 def register_agents(spark: SparkSession, path: str, commands: DataFrame, replay: bool = False) -> DataFrame:
     """Register agents from commands (cmd_id, username, passw_hash), each with the next
     free nickname of the snapshot at ``path``."""
@@ -45,6 +48,7 @@ def register_agents(spark: SparkSession, path: str, commands: DataFrame, replay:
     return store_outcome(spark, "register_agents", workflows.register_agents(commands, db, replay))
 
 
+@passing_tables()
 def register_aliens(spark: SparkSession, path: str, commands: DataFrame, replay: bool = False) -> DataFrame:
     """Register visitors from commands (cmd_id, username, passw_hash), each with a NOT ON
     EARTH record, above the snapshot's ids."""
@@ -52,12 +56,14 @@ def register_aliens(spark: SparkSession, path: str, commands: DataFrame, replay:
     return store_outcome(spark, "register_aliens", workflows.register_aliens(commands, db, replay))
 
 
+@passing_tables()
 def ingest_applications(spark: SparkSession, path: str) -> DataFrame:
     """Treat every stored form as a submitted application, in id order."""
     db = Registry(spark, path)
     return store_outcome(spark, "ingest_applications", workflows.ingest_applications(db))
 
 
+@passing_tables()
 def ingest_reports(spark: SparkSession, path: str) -> DataFrame:
     """Validate every delivered report; accepted reports are stored by report date."""
     db = Registry(spark, path)
@@ -69,6 +75,7 @@ def ingest_reports(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+@passing_tables()
 def issue_warnings(spark: SparkSession, path: str, submitted: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Add submitted warnings to the warning table of the snapshot at ``path``.
 
@@ -83,16 +90,19 @@ def issue_warnings(spark: SparkSession, path: str, submitted: DataFrame, as_of:
     return spark.read.parquet(sinks.write_parquet(outcome.results, f"{folder}/results.parquet"))
 
 
+@passing_tables()
 def set_departure_dates(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
     db = Registry(spark, path)
     return store_outcome(spark, "set_departure_dates", workflows.set_departure_dates(db, as_of))
 
 
+@passing_tables()
 def apply_approved_sanctions(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
     db = Registry(spark, path)
     return store_outcome(spark, "apply_approved_sanctions", workflows.apply_approved_sanctions(db, as_of))
 
 
+@passing_tables()
 def settle_requests(spark: SparkSession, path: str) -> DataFrame:
     """Work off the ``decision`` table of the snapshot at ``path``: store requests and visitor
     records as they are afterwards, new warnings and refused decisions, and return the records
@@ -101,6 +111,7 @@ def settle_requests(spark: SparkSession, path: str) -> DataFrame:
     return store_outcome(spark, "settle_requests", settlement.settle_requests(Registry(spark, path), decisions))
 
 
+@passing_tables()
 def assign_watchers(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Give every unwatched visitor on Earth a watcher; the snapshot is only read.
 
@@ -113,6 +124,7 @@ def assign_watchers(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> D
     return spark.read.parquet(sinks.write_parquet(outcome.results, f"{folder}/results.parquet"))
 
 
+@passing_tables()
 def attach_form_skills(spark: SparkSession, path: str) -> DataFrame:
     """Write the form-skill link table for every form and return it."""
     db = Registry(spark, path)
@@ -128,6 +140,7 @@ def _write_remaining(deletion: cascade.Deletion, folder: str) -> None:
         )
 
 
+@passing_tables()
 def delete_on_order(spark: SparkSession, path: str) -> DataFrame:
     """Carry out the deletion orders of the snapshot at ``path``.
 
@@ -145,6 +158,7 @@ def delete_on_order(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(sinks.write_parquet(deletion.changes(), f"{folder}/changes.parquet"))
 
 
+@passing_tables()
 def purge_accounts_without_roles(spark: SparkSession, path: str) -> DataFrame:
     """Delete accounts with no role grant and everything depending on them; write every
     table without the deleted rows and return the affected rows."""
@@ -155,6 +169,7 @@ def purge_accounts_without_roles(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(sinks.write_parquet(deletion.affected(), f"{folder}/affected.parquet"))
 
 
+@passing_tables()
 def quarantine_tables(spark: SparkSession, path: str) -> DataFrame:
     """Split every table into valid rows and rejected rows with all their reasons."""
     db = Registry(spark, path)
@@ -170,6 +185,7 @@ def quarantine_tables(spark: SparkSession, path: str) -> DataFrame:
     return rejected
 
 
+@passing_tables()
 def import_old_registry(spark: SparkSession, path: str) -> DataFrame:
     """Bring the ``old_registry`` dump of the snapshot at ``path`` into this registry's layout:
     store its visitor records and its professions, and return the records."""
@@ -180,6 +196,7 @@ def import_old_registry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(paths["alien_info"])
 
 
+@passing_tables()
 def replace_tables(spark: SparkSession, path: str) -> DataFrame:
     """Refresh a stored registry from the snapshot at ``path`` into a new location."""
     db = Registry(spark, path)
@@ -198,6 +215,7 @@ EXPORT_COLUMNS = [
 ]
 
 
+@passing_tables()
 def export_visit_details(spark: SparkSession, path: str) -> DataFrame:
     """Write pending visit details as JSON lines and return the rows read back."""
     db = Registry(spark, path)

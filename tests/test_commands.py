@@ -120,9 +120,10 @@ def test_approval_needs_a_pending_visit_by_its_creator(spark, odd):
 def test_update_by_key_writes_nulls_and_skips_unknown_keys(spark):
     table = spark.createDataFrame([(1, "a", 5), (2, "b", 6)], "id bigint, name string, n int")
     patches = spark.createDataFrame([(1, None), (3, "c")], "id bigint, name string")
-    patched, applied = workflows.update_by_key(table, patches)
+    patched, applied, refused = workflows.update_by_key(table, patches)
     assert sorted(tuple(r) for r in patched.collect()) == [(1, None, 5), (2, "b", 6)]
     assert [r.id for r in applied.collect()] == [1]
+    assert [tuple(r) for r in refused.collect()] == [(3, "c", "no such row")]
 
 
 def test_arrivals_set_status_departure_and_a_living_watcher(spark, odd):
@@ -207,9 +208,10 @@ def test_a_small_decision_batch_reads_requests_without_shuffling_them(spark, odd
 def test_of_two_patches_for_a_key_copies_count_once_and_contradictions_not(spark):
     table = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string")
     patches = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y"), (2, "z")], "id bigint, name string")
-    patched, applied = workflows.update_by_key(table, patches)
+    patched, applied, refused = workflows.update_by_key(table, patches)
     assert sorted(tuple(r) for r in patched.collect()) == [(1, "x"), (2, "b")]
     assert [tuple(r) for r in applied.collect()] == [(1, "x")]
+    assert sorted(tuple(r) for r in refused.collect()) == [(2, "y", "contradictory"), (2, "z", "contradictory")]
 
 
 def test_the_later_of_two_approvals_gives_the_identity(spark, odd):
