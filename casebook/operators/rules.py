@@ -4,19 +4,23 @@ A database constraint or trigger rejects one row at a time.  Here each rule is a
 set-at-a-time query returning ``(rule, table_name, row_id, column_name)`` for every row
 that breaks it.  A predicate that evaluates to NULL is no violation, as with SQL checks.
 
-Reference checks reduce the child side to its distinct key values before looking for
-missing parents, then find the offending rows with a semi-join against the (usually
-small) set of dangling keys, so a key that a large share of rows points at is handled
-once instead of being shuffled row by row.
+Most rules test one row at a time, with what is known of the rows it refers to.  They are
+listed in ``row_tests`` and run together: a table is read once, joined once with each kind of
+``facts`` that the tests at hand need, and every failing test gives a row.  Facts have one row for
+each key, so a join never multiplies rows, and joins on the same column share a shuffle.  Rules
+about several rows of a table (unique keys, one pending visit, living nicknames) are queries of
+their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.functions.columns import within
 from casebook.schema import (
     AGENT,
     ALIEN,
@@ -40,13 +44,144 @@ COLUMNS = ["rule", "table_name", "row_id", "column_name"]
 Db = Mapping[str, DataFrame]
 
 
-def _emit(df: DataFrame, rule: str, table: str, column: str | F.Column, row_id: str = "id") -> DataFrame:
-    column = F.lit(column) if isinstance(column, str) else column
+class RowTest(NamedTuple):
+    """A row fails if the SQL condition is true; ``facts`` names what it needs to know besides."""
+
+    rule: str
+    column: str
+    fails: str
+    facts: tuple[str, ...] = ()
+
+
+def row_tests(table: str) -> list[RowTest]:
+    """All rules that test rows of ``table`` one at a time."""
+    tests = [RowTest("check_not_null", c, f"{c} IS NULL") for c in REQUIRED.get(table, ())]
+    tests += [RowTest("check_length", c, f"length({c}) > {n}") for c, n in MAX_LENGTH.get(table, {}).items()]
+    for fk in FOREIGN_KEYS:
+        if fk.table == table:
+            fact = f"{fk.column}_parent"
+            tests.append(RowTest("check_foreign_keys", fk.column, f"{fk.column} IS NOT NULL AND {fact} IS NULL", (fact,)))
+    for column, codes in CODE_COLUMNS.get(table, {}).items():
+        tests.append(RowTest("check_foreign_keys", column, f"{column} NOT IN ({', '.join(map(str, codes))})"))
+    sanction = f"type_id BETWEEN {WARNING} AND {DEPORTATION}"
+    lacks = lambda column, role: f"NOT coalesce({column}_roles.{role}, false)"
+    own = {
+        "alien_info": [
+            RowTest("check_range", "age", "age < 0"),
+            RowTest("check_alien_role", "user_id", lacks("user_id", "alien"), ("user_id_roles",)),
+        ],
+        "alien_form": [RowTest("check_alien_role", "user_id", lacks("user_id", "alien"), ("user_id_roles",))],
+        "agent_info": [RowTest("check_agent_role", "user_id", lacks("user_id", "agent"), ("user_id_roles",))],
+        "agent_alien": [
+            RowTest("check_assignment_dates", "end_date", "start_date > end_date"),
+            RowTest("check_watcher_alive", "agent_info_id", "agent_info_id_dead IS NOT NULL", ("agent_info_id_dead",)),
+        ],
+        "tracking_report": [
+            RowTest("check_range", "behavior", "behavior NOT BETWEEN 0 AND 10"),
+            RowTest("check_report_period", "report_date", "outside IS NOT NULL", ("outside",)),
+        ],
+        "request": [
+            RowTest(
+                "check_request_roles",
+                "creator_id",
+                f"creator_id IS NOT NULL AND (type_id = {VISIT} AND {lacks('creator_id', 'alien')} "
+                f"OR {sanction} AND {lacks('creator_id', 'agent')})",
+                ("creator_id_roles",),
+            ),
+            RowTest(
+                "check_request_roles",
+                "executor_id",
+                f"executor_id IS NOT NULL AND {lacks('executor_id', 'agent')}",
+                ("executor_id_roles",),
+            ),
+            *(
+                RowTest("check_parties_alive", c, f"{c}_gone IS NOT NULL", (f"{c}_gone",))
+                for c in ("creator_id", "executor_id")
+            ),
+            RowTest(
+                "check_type_against_status",
+                "type_id",
+                f"status_id = {PENDING} AND (type_id = {VISIT} AND target.not_away OR {sanction} AND target.not_here)",
+                ("target",),
+            ),
+            RowTest("check_form_owner", "creator_id", f"type_id = {VISIT} AND creator_id <> owner", ("owner",)),
+        ],
+    }
+    return tests + own.get(table, [])
+
+
+def role_flags(db: Db) -> DataFrame:
+    """Per user id: whether any grant gives AGENT, ALIEN."""
+    return (
+        db["user_roles"]
+        .filter(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max(F.col("role_id") == AGENT).alias("agent"), F.max(F.col("role_id") == ALIEN).alias("alien"))
+    )
+
+
+def dead_agents(db: Db) -> DataFrame:
+    """User ids with agent records, none of them living."""
+    return (
+        db["agent_info"]
+        .filter(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max(F.coalesce("is_alive", F.lit(False))).alias("_alive"))
+        .filter(~F.col("_alive"))
+        .select("user_id")
+    )
+
+
+def days_outside(db: Db) -> DataFrame:
+    """(agent_alien_id, report_date) pairs that fall outside an existing assignment.
+
+    Reports are first reduced to distinct (assignment, day) pairs, so an assignment with
+    a huge number of reports contributes one row per day to the join.
+    """
+    pairs = db["tracking_report"].select("agent_alien_id", "report_date").distinct()
+    periods = db["agent_alien"].select(F.col("id").alias("agent_alien_id"), "start_date", "end_date")
+    outside = pairs.join(periods, "agent_alien_id").filter(~within("report_date", "start_date", "end_date"))
+    return outside.select("agent_alien_id", "report_date").distinct()
+
+
+def target_flags(db: Db) -> DataFrame:
+    """Per form: whether a visitor record of its owner is not away from, or not on, Earth."""
+    records = db["alien_info"].groupBy("user_id").agg(
+        F.max(F.col("alien_status_id") != NOT_ON_EARTH).alias("not_away"),
+        F.max(F.col("alien_status_id") != ON_EARTH).alias("not_here"),
+    )
+    return db["alien_form"].select("id", "user_id").join(records, "user_id").select("id", "not_away", "not_here")
+
+
+def facts(db: Db, table: str, name: str) -> tuple[list[str], DataFrame]:
+    """The columns of ``table`` on which facts are joined, and the facts: the key columns, distinct,
+    and a column ``name``, NULL for rows that have no such facts."""
+    known = F.lit(True).alias(name)
+    if name == "outside":
+        keys = ["agent_alien_id", "report_date"]
+        return keys, days_outside(db).select(*keys, known)
+    if name == "target":
+        return ["alien_form_id"], target_flags(db).select(
+            F.col("id").alias("alien_form_id"), F.struct("not_away", "not_here").alias(name)
+        )
+    if name == "owner":
+        return ["alien_form_id"], db["alien_form"].select(F.col("id").alias("alien_form_id"), F.col("user_id").alias(name))
+    column, kind = name.rsplit("_", 1)
+    if kind == "roles":
+        found = role_flags(db).select(F.col("user_id").alias(column), F.struct("agent", "alien").alias(name))
+    elif kind == "gone":
+        found = dead_agents(db).select(F.col("user_id").alias(column), known)
+    elif kind == "dead":
+        found = db["agent_info"].filter(~F.col("is_alive")).select(F.col("id").alias(column)).distinct().select(column, known)
+    else:
+        (parent,) = {fk.parent for fk in FOREIGN_KEYS if (fk.table, fk.column) == (table, column)}
+        found = db[parent].select(F.col("id").alias(column)).distinct().select(column, known)
+    return [column], found
+
+
+def _emit(df: DataFrame, rule: str, table: str, column: str) -> DataFrame:
     return df.select(
-        F.lit(rule).alias("rule"),
-        F.lit(table).alias("table_name"),
-        F.col(row_id).cast("long").alias("row_id"),
-        column.alias("column_name"),
+        F.lit(rule).alias("rule"), F.lit(table).alias("table_name"), F.col("id").cast("long").alias("row_id"), F.lit(column).alias("column_name")
     )
 
 
@@ -57,44 +192,51 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _once(df: DataFrame, table: str) -> DataFrame:
-    """Re-delivered report copies share their id: list each violation once."""
-    return df.distinct() if table == "tracking_report" else df
-
+def failing_rows(db: Db, table: str, rules: Collection[str] | None = None) -> DataFrame | None:
+    """Violations by rows of ``table`` of the rules that test one row at a time (or only of
+    ``rules``), from one scan of it.  None if no such rule looks at the table.
 
-def _columns_failing(db: Db, rule: str, table: str, tests: dict[str, F.Column]) -> DataFrame:
-    """One scan of ``table``: a row per column whose test is true."""
-    flagged = F.filter(
-        F.array(*[F.when(test, F.lit(col)) for col, test in tests.items()]), lambda c: c.isNotNull()
+    Copies of a report share their id and are listed once.
+    """
+    tests = [test for test in row_tests(table) if rules is None or test.rule in rules]
+    if not tests:
+        return None
+    rows = db[table]
+    for name in sorted({name for test in tests for name in test.facts}):
+        keys, found = facts(db, table, name)
+        rows = rows.join(found, keys, "left")
+    failed = F.array(
+        *(F.when(F.expr(t.fails), F.struct(F.lit(t.rule).alias("rule"), F.lit(t.column).alias("column"))) for t in tests)
     )
-    rows = db[table].select("id", F.explode(flagged).alias("column_name"))
-    return _once(_emit(rows, rule, table, F.col("column_name")), table)
-
-
-def check_not_null(db: Db) -> DataFrame:
-    return _union(
-        [
-            _columns_failing(db, "check_not_null", table, {c: F.col(c).isNull() for c in cols})
-            for table, cols in REQUIRED.items()
-        ]
+    found = rows.select("id", F.explode(F.filter(failed, lambda x: x.isNotNull())).alias("_f")).select(
+        F.col("_f.rule").alias("rule"),
+        F.lit(table).alias("table_name"),
+        F.col("id").cast("long").alias("row_id"),
+        F.col("_f.column").alias("column_name"),
     )
+    return found.distinct() if table == "tracking_report" else found
 
 
-def check_length(db: Db) -> DataFrame:
-    return _union(
-        [
-            _columns_failing(db, "check_length", table, {c: F.length(c) > n for c, n in limits.items()})
-            for table, limits in MAX_LENGTH.items()
-        ]
-    )
+def _row_rule(rule: str, doc: str) -> Callable[[Db], DataFrame]:
+    def check(db: Db) -> DataFrame:
+        return _union([found for table in TABLES if (found := failing_rows(db, table, {rule})) is not None])
 
+    check.__name__, check.__doc__ = rule, doc
+    return check
 
-def check_range(db: Db) -> DataFrame:
-    ages = _columns_failing(db, "check_range", "alien_info", {"age": F.col("age") < 0})
-    scores = _columns_failing(
-        db, "check_range", "tracking_report", {"behavior": (F.col("behavior") < 0) | (F.col("behavior") > 10)}
-    )
-    return ages.unionByName(scores)
+
+check_not_null = _row_rule("check_not_null", "Required columns that are NULL.")
+check_length = _row_rule("check_length", "Texts longer than their column allows.")
+check_range = _row_rule("check_range", "Negative ages, and scores outside 0 to 10.")
+check_request_roles = _row_rule("check_request_roles", "Requests whose creator or executor lacks the role that the type demands.")
+check_agent_role = _row_rule("check_agent_role", "Agent records of accounts without the AGENT role.")
+check_alien_role = _row_rule("check_alien_role", "Visitor records and forms of accounts without the ALIEN role.")
+check_assignment_dates = _row_rule("check_assignment_dates", "Assignments that end before they start.")
+check_watcher_alive = _row_rule("check_watcher_alive", "Assignments held by a dead agent record.")
+check_report_period = _row_rule("check_report_period", "Reports dated outside their assignment.")
+check_parties_alive = _row_rule("check_parties_alive", "Requests created or executed by a dead agent.")
+check_type_against_status = _row_rule("check_type_against_status", "Pending requests whose type does not fit the visitor's status.")
+check_form_owner = _row_rule("check_form_owner", "Visit requests created by someone else than the form's owner.")
 
 
 def check_unique(db: Db) -> DataFrame:
@@ -116,106 +258,19 @@ def check_unique(db: Db) -> DataFrame:
     return _union(parts)
 
 
-def _dangling(child: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
-    """Rows (id, column) of ``child`` whose non-null ``column`` names no parent id."""
-    keys = child.select(F.col(column).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
-    missing = keys.join(parent_ids.select(F.col("id").alias("_key")), "_key", "left_anti")
-    return child.join(missing, child[column] == missing["_key"], "left_semi").select("id")
-
-
-def check_foreign_keys(db: Db) -> DataFrame:
+def missing_array_parents(db: Db) -> DataFrame:
+    """Rows with an array of keys of which one or more name no parent row."""
     parts = []
-    for fk in FOREIGN_KEYS:
-        rows = _dangling(db[fk.table], fk.column, db[fk.parent])
-        parts.append(_once(_emit(rows, "check_foreign_keys", fk.table, fk.column), fk.table))
-    for table, columns in CODE_COLUMNS.items():
-        for column, codes in columns.items():
-            rows = db[table].filter(F.col(column).isNotNull() & ~F.col(column).isin(list(codes)))
-            parts.append(_emit(rows, "check_foreign_keys", table, column))
     for fk in ARRAY_KEYS:
-        named = db[fk.table].select("id", F.explode(fk.column).alias("_parent"))
-        missing = _dangling(named, "_parent", db[fk.parent]).distinct()
-        parts.append(_emit(missing, "check_foreign_keys", fk.table, fk.column))
+        named = db[fk.table].select("id", F.explode(fk.column).alias("_parent")).filter("_parent IS NOT NULL")
+        lost = named.join(db[fk.parent].select(F.col("id").alias("_parent")), "_parent", "left_anti")
+        parts.append(_emit(lost.select("id").distinct(), "check_foreign_keys", fk.table, fk.column))
     return _union(parts)
 
 
-def role_flags(db: Db) -> DataFrame:
-    """Per user id: whether any grant gives AGENT, ALIEN."""
-    return (
-        db["user_roles"]
-        .filter(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            F.max(F.col("role_id") == AGENT).alias("is_agent"),
-            F.max(F.col("role_id") == ALIEN).alias("is_alien"),
-        )
-    )
-
-
-def check_request_roles(db: Db) -> DataFrame:
-    flags = role_flags(db)
-    creators = flags.select(
-        F.col("user_id").alias("creator_id"), F.col("is_agent").alias("c_agent"), F.col("is_alien").alias("c_alien")
-    )
-    executors = flags.select(F.col("user_id").alias("executor_id"), F.col("is_agent").alias("e_agent"))
-    requests = (
-        db["request"]
-        .select("id", "creator_id", "executor_id", "type_id")
-        .join(creators, "creator_id", "left")
-        .join(executors, "executor_id", "left")
-    )
-    c_agent = F.coalesce("c_agent", F.lit(False))
-    c_alien = F.coalesce("c_alien", F.lit(False))
-    bad_creator = F.col("creator_id").isNotNull() & (
-        ((F.col("type_id") == VISIT) & ~c_alien) | (F.col("type_id").between(WARNING, DEPORTATION) & ~c_agent)
-    )
-    bad_executor = F.col("executor_id").isNotNull() & ~F.coalesce("e_agent", F.lit(False))
-    return _union(
-        [
-            _emit(requests.filter(bad_creator), "check_request_roles", "request", "creator_id"),
-            _emit(requests.filter(bad_executor), "check_request_roles", "request", "executor_id"),
-        ]
-    )
-
-
-def _lacking_role(db: Db, table: str, role_id: int, rule: str) -> DataFrame:
-    holding = db["user_roles"].filter(F.col("role_id") == role_id).select("user_id").distinct()
-    rows = db[table].join(holding, "user_id", "left_anti")
-    return _emit(rows, rule, table, "user_id")
-
-
-def check_agent_role(db: Db) -> DataFrame:
-    return _lacking_role(db, "agent_info", AGENT, "check_agent_role")
-
-
-def check_alien_role(db: Db) -> DataFrame:
-    return _lacking_role(db, "alien_info", ALIEN, "check_alien_role").unionByName(
-        _lacking_role(db, "alien_form", ALIEN, "check_alien_role")
-    )
-
-
-def check_assignment_dates(db: Db) -> DataFrame:
-    rows = db["agent_alien"].filter(F.col("end_date").isNotNull() & (F.col("start_date") > F.col("end_date")))
-    return _emit(rows, "check_assignment_dates", "agent_alien", "end_date")
-
-
-def outside_assignment(db: Db) -> DataFrame:
-    """(agent_alien_id, report_date) pairs that fall outside an existing assignment.
-
-    Reports are first reduced to distinct (assignment, day) pairs, so an assignment with
-    a huge number of reports contributes one row per day to the join.
-    """
-    pairs = db["tracking_report"].select("agent_alien_id", "report_date").distinct()
-    periods = db["agent_alien"].select(F.col("id").alias("agent_alien_id"), "start_date", "end_date")
-    outside = (F.col("report_date") < F.col("start_date")) | (
-        F.col("end_date").isNotNull() & (F.col("report_date") > F.col("end_date"))
-    )
-    return pairs.join(periods, "agent_alien_id").filter(outside).select("agent_alien_id", "report_date")
-
-
-def check_report_period(db: Db) -> DataFrame:
-    rows = db["tracking_report"].join(outside_assignment(db), ["agent_alien_id", "report_date"], "left_semi")
-    return _emit(rows.select("id").distinct(), "check_report_period", "tracking_report", "report_date")
+def check_foreign_keys(db: Db) -> DataFrame:
+    """References that name no parent row, and codes outside their list."""
+    return _row_rule("check_foreign_keys", "")(db).unionByName(missing_array_parents(db))
 
 
 def check_one_pending_visit(db: Db) -> DataFrame:
@@ -235,69 +290,6 @@ def check_living_nicknames(db: Db) -> DataFrame:
     return _emit(rows, "check_living_nicknames", "agent_info", "nickname")
 
 
-def check_watcher_alive(db: Db) -> DataFrame:
-    dead = db["agent_info"].filter(~F.col("is_alive")).select(F.col("id").alias("agent_info_id"))
-    rows = db["agent_alien"].join(dead, "agent_info_id", "left_semi")
-    return _emit(rows, "check_watcher_alive", "agent_alien", "agent_info_id")
-
-
-def dead_agents(db: Db) -> DataFrame:
-    """User ids with agent records, none of them living."""
-    return (
-        db["agent_info"]
-        .filter(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.max(F.coalesce("is_alive", F.lit(False))).alias("_alive"))
-        .filter(~F.col("_alive"))
-        .select("user_id")
-    )
-
-
-def check_parties_alive(db: Db) -> DataFrame:
-    dead = dead_agents(db)
-    requests = db["request"].select("id", "creator_id", "executor_id")
-    parts = []
-    for column in ("creator_id", "executor_id"):
-        rows = requests.join(dead.withColumnRenamed("user_id", column), column, "left_semi")
-        parts.append(_emit(rows, "check_parties_alive", "request", column))
-    return _union(parts)
-
-
-def check_type_against_status(db: Db) -> DataFrame:
-    """Pending requests whose target visitor's status does not fit the request type.
-
-    Targets are reduced to two flags per user before the join, so a user with several
-    visitor records does not multiply the requests.
-    """
-    owners = db["alien_form"].select(F.col("id").alias("alien_form_id"), "user_id")
-    targets = db["alien_info"].groupBy("user_id").agg(
-        F.max(F.col("alien_status_id") != NOT_ON_EARTH).alias("_not_away"),
-        F.max(F.col("alien_status_id") != ON_EARTH).alias("_not_here"),
-    )
-    requests = (
-        db["request"]
-        .filter(F.col("status_id") == PENDING)
-        .select("id", "type_id", "alien_form_id")
-        .join(owners, "alien_form_id")
-        .join(targets, "user_id")
-    )
-    bad = ((F.col("type_id") == VISIT) & F.coalesce("_not_away", F.lit(False))) | (
-        F.col("type_id").between(WARNING, DEPORTATION) & F.coalesce("_not_here", F.lit(False))
-    )
-    return _emit(requests.filter(bad).select("id").distinct(), "check_type_against_status", "request", "type_id")
-
-
-def check_form_owner(db: Db) -> DataFrame:
-    owners = db["alien_form"].select(F.col("id").alias("alien_form_id"), F.col("user_id").alias("_owner"))
-    rows = (
-        db["request"]
-        .filter((F.col("type_id") == VISIT) & F.col("creator_id").isNotNull())
-        .join(owners, "alien_form_id")
-        .filter(F.col("creator_id") != F.col("_owner"))
-    )
-    return _emit(rows, "check_form_owner", "request", "creator_id")
-
-
 RULES: dict[str, Callable[[Db], DataFrame]] = {
     "check_not_null": check_not_null,
     "check_length": check_length,
@@ -318,48 +310,12 @@ RULES: dict[str, Callable[[Db], DataFrame]] = {
 }
 
 
-# Rules that test one column of one row at a time; the audit runs them in one scan.
-COLUMN_RULES = ("check_not_null", "check_length", "check_range")
-
-
-def column_tests() -> dict[str, list[tuple[str, str, F.Column]]]:
-    """Per table: (rule, column, test) for every not-null, length and range check."""
-    tests: dict[str, list[tuple[str, str, F.Column]]] = {}
-    for table, cols in REQUIRED.items():
-        tests.setdefault(table, []).extend(("check_not_null", c, F.col(c).isNull()) for c in cols)
-    for table, limits in MAX_LENGTH.items():
-        tests.setdefault(table, []).extend(("check_length", c, F.length(c) > n) for c, n in limits.items())
-    tests.setdefault("alien_info", []).append(("check_range", "age", F.col("age") < 0))
-    tests.setdefault("tracking_report", []).append(
-        ("check_range", "behavior", (F.col("behavior") < 0) | (F.col("behavior") > 10))
-    )
-    return tests
-
-
-def column_checks(db: Db) -> DataFrame:
-    """The not-null, length and range rules together, reading each table once."""
-    parts = []
-    for table, tests in column_tests().items():
-        failing = F.filter(
-            F.array(*[F.when(test, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column"))) for rule, col, test in tests]),
-            lambda x: x.isNotNull(),
-        )
-        rows = db[table].select("id", F.explode(failing).alias("_f")).select(
-            F.col("_f.rule").alias("rule"),
-            F.lit(table).alias("table_name"),
-            F.col("id").cast("long").alias("row_id"),
-            F.col("_f.column").alias("column_name"),
-        )
-        parts.append(_once(rows, table))
-    return _union(parts)
-
-
 def audit_all_rules(db: Db) -> DataFrame:
-    """Every violation of every rule.  Rules are distinct by name and each lists a
-    violation once, so the union has no duplicates.  Column-at-a-time rules share one
-    scan per table."""
-    others = [rule(db) for name, rule in RULES.items() if name not in COLUMN_RULES]
-    return _union([column_checks(db), *others])
+    """Every violation of every rule, each once, with all rules that test single rows of a
+    table run in one scan of it."""
+    rows = [found for table in TABLES if (found := failing_rows(db, table)) is not None]
+    sets = [missing_array_parents, check_unique, check_one_pending_visit, check_living_nicknames]
+    return _union(rows + [rule(db) for rule in sets])
 
 
 def rejected_rows(db: Db, violations: DataFrame | None = None) -> DataFrame:

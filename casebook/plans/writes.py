@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.operators import cascade, rules, settlement, skills, watching, workflows
+from casebook.operators import cascade, insertion, rules, settlement, skills, watching, workflows
 from casebook.operators.requests import visit_details
 from casebook.schema import TABLES
 from casebook.session import output_dir, passing_tables
@@ -90,6 +90,35 @@ def issue_warnings(spark: SparkSession, path: str, submitted: DataFrame, as_of:
     return spark.read.parquet(sinks.write_parquet(outcome.results, f"{folder}/results.parquet"))
 
 
+@passing_tables()
+def insert_cases(
+    spark: SparkSession,
+    path: str,
+    watches: DataFrame,
+    reports: DataFrame,
+    requests: DataFrame,
+    as_of: dt.date = AS_OF,
+) -> DataFrame:
+    """Add new watch assignments, their reports and requests to the tables of the snapshot at
+    ``path``, which is only read: the job's folder gets each table with its earlier rows as they
+    are and the new ones, beside the refused rows.
+
+    Returns what became of each row; a stored report comes with its assignment's new id."""
+    db = Registry(spark, path)
+    folder = output_dir(spark, "insert_cases")
+    results = None
+    for table, outcome in insertion.insert_cases(db, watches, reports, requests, as_of).items():
+        sinks.append_rows(db[table].unionByName(outcome.appends[table]), folder, table)
+        sinks.write_parquet(outcome.rejects, f"{folder}/rejects/{table}.parquet")
+        found = outcome.results.select(F.lit(table).alias("table_name"), "source_id", "id", "reason")
+        if table == "tracking_report":
+            watch = outcome.appends[table].select("id", "agent_alien_id")
+            found = found.join(watch, "id", "left")
+        results = found if results is None else results.unionByName(found, allowMissingColumns=True)
+    results = results.select("table_name", "source_id", "id", "agent_alien_id", "reason")
+    return spark.read.parquet(sinks.write_parquet(results, f"{folder}/results.parquet"))
+
+
 @passing_tables()
 def set_departure_dates(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
     db = Registry(spark, path)

@@ -68,6 +68,11 @@ def test_global_window_check_sees_one(spark, sf001):
     assert global_windows(views.profession_requirements(spark, sf001)) == 1
 
 
+def test_audit_reads_requests_a_few_times_for_all_rules(spark, sf001):
+    text = plan_text(views.audit_all_rules(spark, sf001))
+    assert 1 <= len(re.findall(r"FileScan parquet \S*[^\n]*/request\.parquet", text)) <= 4
+
+
 def test_report_filters_reach_the_scan(spark, sf001):
     text = plan_text(views.reported_on(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*report_date", text)
