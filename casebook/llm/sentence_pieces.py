@@ -10,7 +10,6 @@ by position.  Words that come back in later blocks are remembered.
 from __future__ import annotations
 
 import functools
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,54 +18,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.llm.tokens import tokenizer_path
+from casebook.llm.tokens import IdTable, tokenizer_path
 from casebook.llm.words import text_blocks
 
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 BLANK = ord(" ")
-#: Words that a Python worker remembers between blocks of texts.
-MAX_REMEMBERED = 1 << 19
-IDS = pa.large_list(pa.int32())
 
 
-class PieceTable:
-    """The ids of marked words; when it is full, the words that were not used for longest go."""
+class PieceTable(IdTable):
+    """The ids of marked words, each with the blanks that stand for its markers."""
 
     def __init__(self, path: str):
         import sentencepiece
 
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=path)
+        # The library itself puts the first marker in front.
+        super().__init__(lambda words: self.pieces.encode([word[1:] for word in words], num_threads=1))
         vocabulary = map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))
         #: Whether texts may be cut: no piece crosses a marker, and texts are not rewritten.
         self.cuts = not any(MARKER in piece.lstrip(MARKER) for piece in vocabulary) and (
             self.pieces.normalize("ａ  é ") == f"{MARKER}ａ{MARKER * 2}é{MARKER}"
         )
-        self._rows: dict[str, int] = {}
-        self._ids = pa.array([], IDS)
-        self._used, self._block = np.zeros(0, np.int64), 0
-
-    def of(self, words: list[str]) -> pa.Array:
-        """The list of ids of each marked word; the words are distinct."""
-        rows = np.fromiter(map(self._rows.get, words, itertools.repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(rows < 0)
-        new = [words[i] for i in unknown]
-        ids = self.pieces.encode([word[1:] for word in new], num_threads=1)
-        ends = np.cumsum([0, *map(len, ids)])
-        flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32, ends[-1])
-        rows[unknown] = len(self._ids) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, pa.LargeListArray.from_arrays(ends, flat)])
-        self._rows.update(zip(new, rows[unknown].tolist()))
-        self._used = np.append(self._used, np.zeros(len(new), np.int64))
-        self._block += 1
-        self._used[rows] = self._block
-        found = self._ids.take(pa.array(rows))
-        if len(self._rows) > MAX_REMEMBERED:
-            kept = np.sort(np.argsort(-self._used, kind="stable")[: MAX_REMEMBERED // 2])
-            known = list(self._rows)
-            self._rows = {known[row]: i for i, row in enumerate(kept)}
-            self._ids, self._used = self._ids.take(pa.array(kept)), self._used[kept]
-        return found
 
 
 @functools.lru_cache(maxsize=1)
@@ -75,8 +48,8 @@ def worker_table(path: str) -> PieceTable:
     return PieceTable(path)
 
 
-def marked_words(data: np.ndarray, bounds: np.ndarray, cuts: bool) -> tuple[pa.Array, np.ndarray]:
-    """The marked words of a block of texts that all begin with a blank, and each text's first.
+def marked_words(data: np.ndarray, bounds: np.ndarray, cuts: bool) -> np.ndarray:
+    """Where marked words begin in a block of texts that all begin with a blank.
 
     A word begins at a blank that follows another character, unless nothing comes after it.
     """
@@ -86,11 +59,7 @@ def marked_words(data: np.ndarray, bounds: np.ndarray, cuts: bool) -> tuple[pa.A
         begins[1:-1] = blank[1:] & ~blank[:-1]
         begins[bounds[1:] - 1] = False
     begins[bounds] = True
-    offsets = np.flatnonzero(begins)
-    words = pa.LargeStringArray.from_buffers(
-        len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)
-    )
-    return words, np.searchsorted(offsets, bounds)
+    return begins
 
 
 def encode_texts(table: PieceTable, column: pa.Array) -> Iterator[tuple[slice, list[np.ndarray]]]:
@@ -101,12 +70,7 @@ def encode_texts(table: PieceTable, column: pa.Array) -> Iterator[tuple[slice, l
     blank, nothing = pa.scalar(" ", column.type), pa.scalar("", column.type)
     ends = np.array([[table.pieces.bos_id()], [table.pieces.eos_id()]], np.int32)
     for rows, data, bounds in text_blocks(pc.binary_join_element_wise(blank, column, nothing)):
-        words, first = marked_words(data, bounds, table.cuts)
-        distinct = words.dictionary_encode()
-        listed = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = table.of(listed).take(distinct.indices)
-        at = ids.offsets.to_numpy()[first]
-        flat = ids.values.to_numpy()
+        flat, at = table.join(data, marked_words(data, bounds, table.cuts), bounds)
         yield rows, [np.concatenate([ends[0], flat[a:b], ends[1]]) for a, b in zip(at, at[1:])]
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.llm.tokens import tokenizer_path, worker_tokens
-from casebook.llm.words import text_blocks
 
 MAX_TOKENS = 512
 
@@ -31,23 +31,22 @@ def token_counts(
     path = tokenizer or tokenizer_path()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = worker_tokens(path, len, sum)
+        tokens = worker_tokens(path)
         for batch in batches:
-            for rows, _, bounds in text_blocks(batch.column("text")):
+            for rows, _, ends in tokens.of(batch.column("text")):
                 part = batch.slice(rows.start, rows.stop - rows.start)
-                counts = tokens.of([text or "" for text in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("key"),
-                        pa.array(bounds[1:] - bounds[:-1]),
-                        pa.array(counts, pa.int64()),
-                    ],
+                    [part.column("key"), part.column("n_bytes"), pa.array(np.diff(ends))],
                     ["key", "n_bytes", "n_tokens"],
                 )
 
     key_type = docs.schema[id_col].dataType.simpleString()
     return (
-        docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
+        docs.select(
+            F.col(id_col).alias("key"),
+            F.col(text_col).alias("text"),
+            F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
+        )
         .mapInArrow(count, f"key {key_type}, n_bytes long, n_tokens long")
         .select(
             F.col("key").alias(id_col),

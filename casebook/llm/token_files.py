@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from casebook.llm.perfect_hash import PerfectHash
 from casebook.session import shared_folder, stored
-from casebook.llm.tokens import ids_as_uint16, ids_as_uint32, tokenizer_path, worker_tokens
-from casebook.llm.words import U64, mix, text_blocks
+from casebook.llm.tokens import tokenizer_path, worker_tokens
+from casebook.llm.words import U64, mix
 
 END_ID = 2
 _SHARD = (
@@ -115,19 +115,17 @@ def write_token_files(
     folder = folder or shared_folder(docs, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        as_bytes = ids_as_uint16 if id_bytes == 2 else ids_as_uint32
-        tokens, end = worker_tokens(path, as_bytes, b"".join), as_bytes([end_id])
+        tokens = worker_tokens(path)
         ids, known, counts, shard, out = [], [], [], f"{folder}/{uuid.uuid4().hex}", None
         files, name = fs.FileSystem.from_uri(shard)
         for batch in batches:
-            for rows, _, _ in text_blocks(batch.column("text")):
+            for rows, found, ends in tokens.of(batch.column("text")):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 if out is None:
                     files.create_dir(name.rpartition("/")[0], recursive=True)
                     out = files.open_output_stream(f"{name}.ids")
-                encoded = tokens.of([text or "" for text in part.column("text").to_pylist()])
-                out.write(b"".join(x + end for x in encoded))
-                counts += [len(x) // id_bytes + 1 for x in encoded]
+                out.write(np.insert(found, ends[1:], end_id).astype(f"<u{id_bytes}").tobytes())
+                counts += (np.diff(ends) + 1).tolist()
                 known.append(part.column("id").is_valid().to_numpy(zero_copy_only=False))
                 ids.append(part.column("id").fill_null(0).to_numpy(zero_copy_only=False))
         if out is None:

@@ -11,7 +11,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from casebook.llm import sentence_pieces as module
+from casebook.llm import tokens
 from casebook.llm.sentence_pieces import MODEL, PieceTable, encode_texts, sentence_pieces
 from casebook.llm.tokens import tokenizer_path
 
@@ -55,7 +55,7 @@ def test_every_row_is_encoded_whole(spark, odd, odd_docs, pieces):
 
 
 def test_words_dropped_from_the_table_are_encoded_again(monkeypatch, pieces):
-    monkeypatch.setattr(module, "MAX_REMEMBERED", 3)
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED", 3)
     small = PieceTable(tokenizer_path(MODEL))
     for text in ["a b c d e", "e f g h", "a e x", "b a"]:
         ((_, (ids,)),) = encode_texts(small, pa.array([text]))

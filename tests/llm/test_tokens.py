@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,8 +43,25 @@ def test_spliced_chunks_equal_whole_text(text, chunk):
     encode = lambda part: tokenizer.encode(part, add_special_tokens=False)
     whole = ids_of(tokenizer, text)
     assert [i for part in splice(text, encode, chunk, 2) for i in part] == whole
-    pieces = TextTokens(tokenizer_path(), list, lambda parts: [i for part in parts for i in part])
-    assert pieces.of([text]) == [whole]
+
+
+@pytest.fixture(scope="module")
+def pieces():
+    return TextTokens(tokenizer_path())
+
+
+def encoded(pieces, texts):
+    found = []
+    for _, ids, ends in pieces.of(pa.array(texts, pa.string())):
+        found += [ids[a:b].tolist() for a, b in zip(ends, ends[1:])]
+    return found
+
+
+@settings(max_examples=600, deadline=None)
+@given(st.lists(st.text(st.sampled_from("abst .,''1é\n\t 🙂…\u3000\x1f\x85<|>中"), max_size=60), max_size=4), st.booleans())
+def test_pieces_equal_whole_texts(tokenizer, pieces, texts, special):
+    texts += ["we'll 'sa .'s x<|endoftext|>y"] if special else []
+    assert encoded(pieces, texts) == [ids_of(tokenizer, text) for text in texts]
 
 
 def test_models_without_proven_boundaries_encode_whole_texts():
@@ -52,7 +70,7 @@ def test_models_without_proven_boundaries_encode_whole_texts():
     path = tokenizer_path("piece_bpe_32k.model")
     text = "  two  blanks and a word"
     whole = sentencepiece.SentencePieceProcessor(model_file=path).encode(text)
-    assert TextTokens(path, len, sum).of([text, ""]) == [len(whole), 0]
+    assert encoded(TextTokens(path), [text, "", text]) == [whole, [], whole]
 
 
 def test_files_hold_every_document_in_id_order(odd_docs, tokenizer):
