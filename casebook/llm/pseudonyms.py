@@ -3,7 +3,9 @@
 Mail addresses, phone, card and social security numbers, IP addresses and dates are validated
 and replaced by others of the same form: a keyed Feistel network permutes all values of a form,
 so equal values stay equal across documents, different ones stay different, and whoever holds
-the key can undo it.  All steps are built-in functions.
+the key can undo it.  What is permuted are a value's bare digits or its day, so a number written
+with and without blanks, or a date in two notations, stays linked too.  All steps are built-in
+functions.
 """
 
 from __future__ import annotations
@@ -16,9 +18,22 @@ ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 _ADDRESS = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])"
-_DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
+#: Notations of dates: a pattern, and how to read and write it, with and without leading zeros.
+#: Where day and month could be either, the day comes first.
+_YEAR, _TWO = "(?:19|20)[0-9]{2}", "[0-3]?[0-9]"
+_MONTH = "January|February|March|April|May|June|July|August|September|October|November|December"
+_DATES = [
+    *((f"{_YEAR}{x}{_TWO}{x}{_TWO}", [(f"yyyy{y}MM{y}dd", f"yyyy{y}M{y}d")]) for x, y in (("-", "-"), ("/", "/"), (r"\.", "."))),
+    *(
+        (f"{_TWO}{x}{_TWO}{x}{_YEAR}", [(f"dd{y}MM{y}yyyy", f"d{y}M{y}yyyy"), (f"MM{y}dd{y}yyyy", f"M{y}d{y}yyyy")])
+        for x, y in (("-", "-"), ("/", "/"), (r"\.", "."))
+    ),
+    (f"{_TWO} (?:{_MONTH}) {_YEAR}", [("dd MMMM yyyy", "d MMMM yyyy")]),
+    (f"(?:{_MONTH}) {_TWO}, {_YEAR}", [("MMMM dd, yyyy", "MMMM d, yyyy")]),
+]
+_DATE = rf"(?<![0-9A-Za-z./-])(?:{'|'.join(pattern for pattern, _ in _DATES)})(?![0-9A-Za-z/-]|\.[0-9])"
 _SOCIAL = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
-_CARD = r"(?<![0-9A-Za-z])[3-6](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
+_CARD = r"(?<![0-9A-Za-z])[2-6](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
 _PHONE = (
     r"(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}"
     r"|(?<![0-9A-Za-z.-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?![0-9A-Za-z])"
@@ -95,15 +110,55 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
+def _bare(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _refilled(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced by ``digits`` in order, and all else as it is."""
+    start = F.struct(F.lit("").alias("done"), digits.alias("left"))
+
+    def put(x: Column, character: Column) -> Column:
+        digit = character.rlike("^[0-9]$")
+        return F.struct(
+            F.concat(x["done"], F.when(digit, F.substring(x["left"], 1, 1)).otherwise(character)).alias("done"),
+            F.when(digit, F.substring(x["left"], F.lit(2), F.length(x["left"]))).otherwise(x["left"]).alias("left"),
+        )
+
+    return F.aggregate(F.split(value, ""), start, put)["done"]
+
+
+def _once(value: Column, use) -> Column:
+    """``use`` of a value that is worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _card(number: Column, key: str) -> Column:
     """Another valid card number of the same issuer class; other numbers are no cards."""
-    digits = lambda text: F.regexp_replace(text, "[^0-9]", "")
-    body = F.concat(
-        F.substring(number, 1, 1),
-        permute_text(F.substring(number, F.lit(2), F.length(number) - 2), key + "card"),
-    )
-    check = (10 - luhn_sum(F.concat(digits(body), F.lit("0"))) % 10) % 10
-    return F.when(luhn_sum(digits(number)) % 10 == 0, F.concat(body, check.cast("string"))).otherwise(number)
+
+    def other(digits: Column) -> Column:
+        second = F.substring(digits, 1, 1) == "2"
+        valid = (luhn_sum(digits) % 10 == 0) & (~second | F.substring(digits, 1, 4).between("2221", "2720"))
+        kept = F.when(second, 4).otherwise(1)
+        body = F.concat(
+            F.substring(digits, F.lit(1), kept),
+            permute_text(F.substring(digits, kept + 1, F.length(digits) - kept - 1), key + "card"),
+        )
+        new = _once(body, lambda x: F.concat(x, ((10 - luhn_sum(F.concat(x, F.lit("0"))) % 10) % 10).cast("string")))
+        return F.when(valid, _refilled(number, new)).otherwise(number)
+
+    return _once(_bare(number), other)
+
+
+def _last_digits(value: Column, count: int, key: str) -> Column:
+    """``value`` with its last ``count`` digits permuted."""
+
+    def other(digits: Column) -> Column:
+        head = F.length(digits) - count
+        new = permute_text(F.substring(digits, head + 1, F.lit(count)), key)
+        return _refilled(value, F.concat(F.substring(digits, F.lit(1), head), new))
+
+    return _once(_bare(value), other)
 
 
 def _address(text: Column, key: str) -> Column:
@@ -119,13 +174,22 @@ def _address(text: Column, key: str) -> Column:
 
 
 def _date(text: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(text, "yyyy-MM-dd"), F.lit(_FIRST_DAY).cast("date"))
-    new = permute_pair(F.floor(day / 425), day % 425, (172, 425), key + "date")
-    moved = F.transform(
-        F.array(new),
-        lambda x: F.date_add(F.lit(_FIRST_DAY).cast("date"), (x["a"] * 425 + x["b"]).cast("int")),
-    )[0]
-    return F.coalesce(F.date_format(moved, "yyyy-MM-dd"), text)
+    """Another day from 1900 to 2099 in the same notation; impossible dates stay."""
+    first = F.lit(_FIRST_DAY).cast("date")
+
+    def moved(day: Column) -> Column:
+        new = permute_pair(F.floor(day / 425), day % 425, (172, 425), key + "date")
+        return _once(new, lambda x: F.date_add(first, (x["a"] * 425 + x["b"]).cast("int")))
+
+    written = []
+    for pattern, notations in _DATES:
+        for padded, short in notations:
+            # A date without a leading zero where one could be is written without any.
+            zeros = text.rlike(rf"(?<![0-9])0[0-9](?![0-9])") | ~text.rlike(r"(?<![0-9])[0-9](?![0-9])")
+            day = F.when(text.rlike(f"^(?:{pattern})$"), F.datediff(F.try_to_date(text, short), first))
+            new = moved(day)
+            written.append(F.when(zeros, F.date_format(new, padded)).otherwise(F.date_format(new, short)))
+    return F.coalesce(*written, text)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -140,13 +204,9 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_(_ADDRESS), _address(value, key))
         .when(is_(_DATE), _date(value, key))
         .when(is_(_CARD) & ~is_(_SOCIAL), _card(value, key))
+        .when(is_(_SOCIAL), _last_digits(value, 6, key + "social"))
         # The country and area code stay.
-        .otherwise(
-            F.concat(
-                F.substring(value, F.lit(1), F.length(value) - 8),
-                permute_text(F.substring(value, -8, 8), key + "phone"),
-            )
-        )
+        .otherwise(_last_digits(value, 7, key + "phone"))
     )
 
 
@@ -161,17 +221,18 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     # Every form has a digit or an @, which most texts lack.
     may = text.rlike("[0-9@]")
     found = F.when(may, F.regexp_extract_all(text, F.lit(_PERSONAL), F.lit(0)))
-    split = docs.withColumn("_found", found).withColumn(
-        "_new", F.when(F.size("_found") > 0, F.transform("_found", lambda value: pseudonym(value, key)))
+    # All of the caller's columns travel in one, so that none clashes with those made here.
+    split = docs.select(F.struct("*").alias("row"), found.alias("found")).withColumn(
+        "new", F.when(F.size("found") > 0, F.transform("found", lambda value: pseudonym(value, key)))
     )
+    text = F.col("row")[text_col]
     between = F.split(text, _PERSONAL, -1)
     joined = F.array_join(
-        F.flatten(F.transform(F.arrays_zip(between.alias("x"), F.col("_new").alias("y")), lambda z: F.array(z["x"], F.coalesce(z["y"], F.lit(""))))),
+        F.flatten(F.transform(F.arrays_zip(between.alias("x"), F.col("new").alias("y")), lambda z: F.array(z["x"], F.coalesce(z["y"], F.lit(""))))),
         "",
     )
-    changed = F.size(F.filter(F.arrays_zip("_found", "_new"), lambda z: z["_found"] != z["_new"]))
-    return (
-        split.withColumn("n_replaced", F.when(F.col("_new").isNull(), 0).otherwise(changed))
-        .withColumn(text_col, F.when(F.col("_new").isNull(), text).otherwise(joined))
-        .drop("_found", "_new")
-    )
+    changed = F.size(F.filter(F.arrays_zip("found", "new"), lambda z: z["found"] != z["new"]))
+    columns = {c: F.col("row")[c] for c in docs.columns}
+    columns[text_col] = F.when(F.col("new").isNull(), text).otherwise(joined)
+    columns["n_replaced"] = F.when(F.col("new").isNull(), 0).otherwise(changed)
+    return split.select(*(column.alias(name) for name, column in columns.items()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,8 +74,11 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def private_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents with pseudonyms in place of personal data."""
-    return pseudonymise(documents(spark, sf_dir), key="documents").select("doc_id", "text", "n_replaced")
+    """All documents with pseudonyms in place of personal data.
+
+    The key is the session's ``casebook.pseudonym.key``; without one, each run has its own."""
+    key = spark.conf.get("casebook.pseudonym.key", None) or token_hex(32)
+    return pseudonymise(documents(spark, sf_dir), key).select("doc_id", "text", "n_replaced")
 
 
 def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,3 +54,38 @@ def test_other_texts_stay(spark, odd_docs, no_docs):
         map(str, odd_docs.collect())
     )
     assert pseudonymise(no_docs, "k").count() == 0
+
+
+def test_values_stay_linked_however_they_are_written(spark):
+    """Made-up numbers and dates, each in several notations."""
+    digits = lambda text: re.sub("[^0-9]", "", text)
+    cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]
+    phones = ["+15550102485", "+1 (555) 010-2485", "+1 555 010 2485"]
+    for values in (cards, phones):
+        found = texts(spark, values)
+        assert len({digits(text) for text, _ in found}) == 1 and digits(found[0][0]) != digits(values[0])
+        assert [re.sub("[0-9]", "0", text) for text, _ in found] == [re.sub("[0-9]", "0", v) for v in values]
+    dates = {
+        "1984-02-29": "%Y-%m-%d",
+        "29/02/1984": "%d/%m/%Y",
+        "29.2.1984": "%d.%m.%Y",
+        "02/29/1984": "%m/%d/%Y",
+        "1984/02/29": "%Y/%m/%d",
+        "29 February 1984": "%d %B %Y",
+        "February 29, 1984": "%B %d, %Y",
+    }
+    found = texts(spark, [f"on {day}." for day in dates])
+    days = {datetime.datetime.strptime(text[3:-1], form) for (text, _), form in zip(found, dates.values())}
+    assert len(days) == 1 and days != {datetime.datetime(1984, 2, 29)}
+
+
+def test_cards_from_2221_to_2720(spark):
+    (new, n), *others = texts(spark, ["2223 0031 2200 3222", "2121 0031 2200 3224", "2720990000000007", "2721000000000004"])
+    assert n == 1 and luhn(new) and 2221 <= int(new[:4]) <= 2720 and new != "2223 0031 2200 3222"
+    assert [n for _, n in others] == [0, int(luhn("2720990000000007")), 0]
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "call +1 (555) 010-2485", "a", "b", "c", 7)], "doc_id int, text string, found string, `new` string, row string, n_replaced int")
+    (row,) = pseudonymise(docs, "k").collect()
+    assert (row.doc_id, row.found, row["new"], row.row, row.n_replaced) == (1, "a", "b", "c", 1)
