@@ -2,7 +2,8 @@
 
 Iterative proportional fitting scales the token totals of all (source, language, topic) cells
 in turn until each column's totals meet its targets.  The ratio of fitted to present tokens
-gives a cell's documents their sampling probability.
+gives a cell's documents their sampling probability.  Every value of a column has its own target,
+however small; tables of too many cells for one machine are raked by Spark.
 """
 
 from __future__ import annotations
@@ -10,12 +11,12 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from casebook.llm.token_counts import token_counts
 from casebook.session import stored
 
-#: Values with less of the corpus than this are pooled, so a column has at most 100 targets.
-MIN_SHARE = 0.01
+#: The driver rakes tables of up to this many cells.
+MAX_CELLS = 1_000_000
 TEMPERATURE = 0.9
 OTHER = "(other)"
 
@@ -47,11 +48,6 @@ def rake(
     return fitted
 
 
-def word_count(text: Column) -> Column:
-    """Words between white space, as a cheap stand-in for tokens."""
-    return F.coalesce(F.size(F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")), F.lit(0))
-
-
 def content_kind(text: Column) -> Column:
     """A coarse topic read off a text's form: tables, records full of numbers, lists or prose."""
     length = F.octet_length(text)
@@ -65,71 +61,65 @@ def content_kind(text: Column) -> Column:
     )
 
 
-def calibrate(
-    docs: DataFrame,
-    columns: list[str],
-    tokens: str,
-    targets: dict[str, dict[str, float]] | None = None,
-    temperature: float = TEMPERATURE,
+def with_wanted_shares(
+    cells: DataFrame, names: list[str], targets: list[dict[str, float] | None], temperature: float
 ) -> DataFrame:
-    """Add ``probability``: how likely each document enters the mix.
+    """``cells`` with the share ``want_<name>`` that each of its values should have."""
+    total = cells.agg(F.sum("tokens")).first()[0] or 1.0
+    for name, given in zip(names, targets):
+        shares = cells.groupBy(name).agg(F.sum("tokens").alias("n"))
+        want = F.pow(F.col("n") / total, F.lit(temperature))
+        if given:
+            pairs = [F.lit(x) for value in given for x in (value, float(given[value]))]
+            want = F.coalesce(F.create_map(*pairs)[F.col(name)], F.lit(0.0))
+        # Targets of values without tokens are spread over the others.
+        shares = stored(shares.select(name, F.when(F.col("n") > 0, want).otherwise(0.0).alias("want")), "shares")
+        reached = shares.agg(F.sum("want")).first()[0] or 1.0
+        cells = cells.join(shares.select(name, (F.col("want") / reached).alias(f"want_{name}")), name)
+    return stored(cells, "cells")
+
+
+def rake_cells(cells: DataFrame, names: list[str], tolerance: float = 1e-6, max_rounds: int = 100) -> DataFrame:
+    """``rake`` for a table that no machine holds: adds ``fitted`` to ``cells`` with their wants."""
+    total = cells.agg(F.sum("tokens")).first()[0] or 1.0
+    fitted = cells.withColumn("fitted", F.col("tokens") / total)
+    for _ in range(max_rounds):
+        worst = []
+        for name in names:
+            present = fitted.groupBy(name).agg(F.sum("fitted").alias("present"), F.first(f"want_{name}").alias("want"))
+            factor = F.when(F.col("present") > 0, F.col("want") / F.col("present")).otherwise(0.0)
+            present = stored(present.select(name, factor.alias("factor"), F.abs(F.col("present") - F.col("want")).alias("off")), "factors")
+            worst.append(present.agg(F.max("off")).first()[0] or 0.0)
+            fitted = fitted.join(present.drop("off"), name).withColumn("fitted", F.col("fitted") * F.col("factor")).drop("factor")
+        fitted = stored(fitted, "fitted")
+        if max(worst) < tolerance:
+            break
+    return fitted
 
-    ``targets`` gives the wanted token share of a column's values; values that it leaves out
-    are pooled with target 0.  A column without targets gets its own shares raised to
-    ``temperature``, which lifts small values; those under 1 % are pooled.  Null is a value
-    like the pooled ones.  The best-wanted cell's documents have probability 1, so no document
-    is repeated.
-    """
-    names = [f"_cell{k}" for k in range(len(columns))]
-    # The texts are read once for all totals; the table may be as long as the columns have values.
-    present = stored(
-        docs.groupBy(*(F.col(c).cast("string").alias(n) for n, c in zip(names, columns))).agg(
-            F.sum(tokens).cast("double").alias("tokens")
-        ),
-        "token-totals",
-    )
-    total = present.agg(F.sum("tokens")).first()[0] or 0.0
-    wanted: list[dict[str, float]] = []
-    for name, column in zip(names, columns):
-        if targets and column in targets:
-            wanted.append({OTHER: 0.0} | targets[column])
-            continue
-        shares = present.filter(F.col(name).isNotNull()).groupBy(name).agg(F.sum("tokens").alias("n"))
-        large = shares.filter(F.col("n") >= max(MIN_SHARE * total, 1e-9)).orderBy(name).collect()
-        found = {row[name]: row.n / total for row in large}
-        rest = max(0.0, 1 - sum(found.values()))
-        raised = {k: v**temperature for k, v in ({OTHER: rest} | found).items()}
-        wanted.append({k: v / sum(raised.values()) for k, v in raised.items()})
-
-    def pooled(column: str, known: dict[str, float]) -> Column:
-        value = F.col(column).cast("string")
-        return F.when(value.isin(list(known)), value).otherwise(OTHER)
-
-    # At most the product of the target counts, whatever the corpus.
-    cells = (
-        present.groupBy(*(pooled(n, w).alias(n) for n, w in zip(names, wanted)))
-        .agg(F.sum("tokens").alias("tokens"))
-        .orderBy(*names)
-        .collect()
-    )
-    placed = docs.withColumns({n: pooled(c, w) for n, c, w in zip(names, columns, wanted)})
-    at = [{value: i for i, value in enumerate(known)} for known in wanted]
-    totals = np.array([row.tokens or 0.0 for row in cells])
-    fitted = rake(
-        totals,
-        [np.array([at[k][row[name]] for row in cells], int) for k, name in enumerate(names)],
-        [np.array(list(known.values())) for known in wanted],
-    )
-    ratio = np.divide(fitted, totals, np.zeros(len(totals)), where=totals > 0)
-    ratio = ratio / max(ratio.max(initial=0), 1e-300)
-    schema = T.StructType(
-        [T.StructField(name, T.StringType()) for name in names]
-        + [T.StructField("probability", T.DoubleType())]
-    )
-    weights = docs.sparkSession.createDataFrame(
-        [(*row[:-1], float(p)) for row, p in zip(cells, ratio)], schema
+
+def cell_probabilities(
+    totals: DataFrame,
+    names: list[str],
+    targets: list[dict[str, float] | None],
+    temperature: float = TEMPERATURE,
+) -> DataFrame:
+    """Each cell's ``probability``, from its ``tokens``; the best-wanted cell has probability 1."""
+    cells = with_wanted_shares(totals, names, targets, temperature)
+    if cells.count() > MAX_CELLS:
+        fitted = rake_cells(cells, names)
+    else:
+        rows = cells.toPandas()
+        values = [np.unique(rows[name], return_inverse=True) for name in names]
+        wanted = [rows.groupby(name)[f"want_{name}"].first()[list(known)].to_numpy() for name, (known, _) in zip(names, values)]
+        rows["fitted"] = rake(rows["tokens"].to_numpy(), [at for _, at in values], wanted)
+        schema = cells.select(*names, "tokens", F.lit(0.0).alias("fitted")).schema
+        fitted = cells.sparkSession.createDataFrame(rows[[*names, "tokens", "fitted"]], schema)
+    ratio = stored(
+        fitted.select(*names, F.when(F.col("tokens") > 0, F.col("fitted") / F.col("tokens")).otherwise(0.0).alias("ratio")),
+        "ratios",
     )
-    return placed.join(F.broadcast(weights), names, "left").drop(*names)
+    most = ratio.agg(F.max("ratio")).first()[0] or 1.0
+    return ratio.select(*names, (F.col("ratio") / most).alias("probability"))
 
 
 def mix_to_targets(
@@ -140,16 +130,31 @@ def mix_to_targets(
     targets: dict[str, dict[str, float]] | None = None,
     temperature: float = TEMPERATURE,
     seed: int = 17,
+    tokenizer: str | None = None,
 ) -> DataFrame:
     """Sample ``docs`` to the token shares wanted for ``columns`` and the kind of content.
 
-    Returns the sampled rows with all their columns and ``topic``, ``n_words`` and
-    ``probability``, which replace columns of these names.  A hash of id, text and ``seed``
-    decides, so a repeated run draws the same documents, and repeated rows share their fate.
-    Documents without words have no weight and are left out.
+    ``targets`` gives the wanted share of a column's values (the kind of content is ``topic``);
+    values that it leaves out get none.  A column without targets gets its own shares raised to
+    ``temperature``, which lifts small values.  Null is a value of its own.
+
+    Returns the sampled rows with all their columns and ``topic`` and ``probability``, which
+    replace columns of these names.  A hash of id, text and ``seed`` decides, so a repeated run
+    draws the same documents, and repeated rows share their fate.  No document is repeated.  Null
+    and empty texts have no tokens and are left out.
     """
     text = F.col(text_col)
-    measured = docs.withColumns({"topic": content_kind(text), "n_words": word_count(text)})
+    kinds = [*(F.col(c).cast("string") for c in columns), content_kind(text)]
+    names = [f"cell{k}" for k in range(len(kinds))]
+    cell = F.struct(*(F.coalesce(kind, F.lit(OTHER)).alias(name) for name, kind in zip(names, kinds)))
+    counted = token_counts(docs.select(cell.alias("cell"), text.alias("text")), "cell", tokenizer=tokenizer)
+    totals = counted.groupBy("cell").agg(F.sum("n_tokens").cast("double").alias("tokens")).select("cell.*", "tokens")
+    given = [(targets or {}).get(column) for column in (*columns, "topic")]
+    weights = cell_probabilities(stored(totals, "token-totals"), names, given, temperature)
+
     drawn = F.pmod(F.xxhash64(id_col, text_col, F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    mixed = calibrate(measured.drop("probability"), [*columns, "topic"], "n_words", targets, temperature)
-    return mixed.filter((drawn < F.col("probability")) & (F.col("n_words") > 0))
+    # All of the caller's columns travel in one, so that none clashes with those made here.
+    rows = docs.filter(F.octet_length(text) > 0).select(F.struct("*").alias("row"), drawn.alias("drawn"), cell.alias("cell"))
+    mixed = rows.select("row", "drawn", "cell.*").join(weights, names).filter("drawn < probability")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("topic", "probability")]
+    return mixed.select(*kept, F.col(names[-1]).alias("topic"), "probability")
