@@ -1,4 +1,7 @@
-"""Prepare a folder's documents for training: five jobs, each on what the one before kept."""
+"""Prepare a folder's documents for training: five jobs, each on what the one before kept.
+
+Empty tables pass through as empty ones, and documents may have further columns of any name.
+"""
 
 from __future__ import annotations
 
@@ -14,34 +17,38 @@ from casebook.llm.token_files import read_token_files, write_token_files
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules; null and empty texts do."""
     rejected = quality_rules(docs).filter("not kept").select("row_key").distinct()
-    return docs.join(
-        rejected, F.xxhash64("doc_id", "text", "source") == F.col("row_key"), "left_anti"
-    )
+    return docs.join(rejected, F.xxhash64("doc_id", "text", "source") == rejected["row_key"], "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates, and one of repeated rows."""
-    keepers = near_duplicates(docs).filter("keeper").select("row_key").distinct()
-    kept = docs.join(keepers, F.xxhash64("doc_id", "text") == F.col("row_key"))
-    return kept.dropDuplicates(["row_key"]).select(*docs.columns)
+    """Keep one document of each class of near duplicates, and one of repeated rows.
+
+    Texts without words are no copies of each other and stay.
+    """
+    keepers = near_duplicates(docs).filter("keeper").select(F.col("row_key").alias("key")).distinct()
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    return keyed.join(keepers, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with passages of the benchmark."""
+    """Drop documents with passages of the benchmark; texts without words have none."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     leaks = decontaminate(docs, benchmark).filter("contaminated").select("row_key").distinct()
-    return docs.join(leaks, F.xxhash64("doc_id", "text") == F.col("row_key"), "left_anti")
+    return docs.join(leaks, F.xxhash64("doc_id", "text") == leaks["row_key"], "left_anti")
 
 
 def balance(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and kinds of content meet their targets."""
+    """Sample documents so that sources, languages and kinds of content meet their targets.
+
+    Documents without tokens go; a null source or language is a value like others.
+    """
     return mix_to_targets(docs).select(*docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and list where each document is in them."""
+    """Write the token files and list where each document is in them; null texts are empty."""
     return read_token_files(write_token_files(docs)).withColumnRenamed("id", "doc_id")
 
 
