@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -38,3 +40,13 @@ def test_stages_drop_what_they_should(spark, tmp_path):
 
 def test_odd_documents_pass_all_stages(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_stages_take_empty_tables_and_clashing_columns(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumns(
+        {name: F.lit(1) for name in ("row_key", "key", "row", "cell0", "drawn")}
+    )
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), sf001).count() == 0
+        assert sorted(stage(spark, docs, sf001).columns) == sorted(docs.columns)
+    assert corpus_pipeline.to_tokens(spark, docs.limit(0), sf001).count() == 0
