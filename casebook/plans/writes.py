@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from casebook.operators import cascade, insertion, rules, settlement, skills, watching, workflows
 from casebook.operators.requests import visit_details
 from casebook.schema import TABLES
-from casebook.session import output_dir, passing_tables
+from casebook.session import measured_broadcasts, output_dir, passing_tables
 from casebook.sources import sinks
 from casebook.sources.registry import Registry
 from casebook.sources.relational import from_dump
@@ -203,14 +203,15 @@ def quarantine_tables(spark: SparkSession, path: str) -> DataFrame:
     """Split every table into valid rows and rejected rows with all their reasons."""
     db = Registry(spark, path)
     folder = output_dir(spark, "quarantine_tables")
-    violations = rules.audit_all_rules(db).checkpoint(eager=True)
-    rejected = rules.rejected_rows(db, violations)
-    rejected_path = sinks.write_parquet(rejected, f"{folder}/rejected_rows.parquet")
-    rejected = spark.read.parquet(rejected_path)
-    for name in TABLES:
-        valid, bad = rules.split_table(db, name, rejected)
-        sinks.write_parquet(valid, f"{folder}/valid/{name}.parquet")
-        sinks.write_parquet(bad, f"{folder}/rejected/{name}.parquet")
+    with measured_broadcasts(spark):
+        violations = rules.audit_all_rules(db).checkpoint(eager=True)
+        rejected = rules.rejected_rows(db, violations)
+        rejected_path = sinks.write_parquet(rejected, f"{folder}/rejected_rows.parquet")
+        rejected = spark.read.parquet(rejected_path)
+        for name in TABLES:
+            valid, bad = rules.split_table(db, name, rejected)
+            sinks.write_parquet(valid, f"{folder}/valid/{name}.parquet")
+            sinks.write_parquet(bad, f"{folder}/rejected/{name}.parquet")
     return rejected
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casebook.operators import cascade, rules, workflows
 from casebook.plans import reference_sql, writes
 from casebook.schema import FOREIGN_KEYS, TABLES
+from casebook.session import measured_broadcasts
 from casebook.sources import sinks
 from casebook.sources.registry import Registry
 from compare import assert_same, duckdb_rows
@@ -36,6 +37,30 @@ def test_write_job_matches_reference_sql(spark, request, name, scale):
     assert_same(JOBS[name](spark, folder), reference_sql(name), folder)
 
 
+def test_many_ids_in_small_files_are_not_broadcast(spark, tmp_path):
+    spark.range(1_500_000).write.parquet(f"{tmp_path}/ids")
+    ids = spark.read.parquet(f"{tmp_path}/ids")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    with measured_broadcasts(spark):
+        plan = spark.range(2_000_000).join(ids, "id")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "BroadcastHashJoin" in spark.range(2_000_000).join(ids, "id")._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
+
+
+def test_quarantine_broadcasts_only_what_it_has_measured(spark, sf001, monkeypatch):
+    planned = []
+    split = rules.split_table
+
+    def watched(*args):
+        planned.append(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+        return split(*args)
+
+    monkeypatch.setattr(rules, "split_table", watched)
+    writes.quarantine_tables(spark, sf001)
+    assert planned == ["-1"] * len(TABLES)
+
+
 def test_ingest_reports_splits_every_distinct_report_once(spark, odd):
     db = Registry(spark, odd)
     outcome = workflows.ingest_reports(db)
