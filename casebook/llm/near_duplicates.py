@@ -4,7 +4,8 @@ Signatures from :mod:`casebook.llm.dart_minhash` are cut into bands.  Documents
 band are compared with one centre of it, exactly, on their shingles; each band picks its centre
 by an order of its own, so that similar documents meet under many centres and no group is ever
 expanded into all its pairs.  Where that leaves a band's members in several classes, as with many
-texts on one template, an exact join on rare shingles finds the similar pairs between them.
+texts on one template, an exact join on rare shingles finds the similar pairs between them; texts
+of a large family are joined by how they differ from one of it, since their shingles are the same.
 Classes are the connected components of the links found.
 """
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from casebook.llm.components import connected_components
 from casebook.llm.dart_minhash import band_keys, signatures
@@ -30,6 +32,16 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 28, 5
 #: Shingles are ordered by how often their bucket occurs; this only affects speed.
 BUCKET_BITS = 21
+#: Up to so many texts with a rare shingle are compared by it alone; this only affects speed.
+FEW_TEXTS = 16
+#: Where ranges of how many differences a text has begin, each a tenth wider than the one before.
+RANGES = np.unique(np.floor(1.1 ** np.arange(230))).astype(np.int64)
+DIFFERENCES = pa.schema(
+    [(name, pa.int64()) for name in ("centre", "node", "root", "core_root")]
+    + [("similar", pa.bool_()), ("size", pa.int32()), ("need", pa.float64())]
+    + [("early", pa.list_(pa.int64())), ("early_left", pa.list_(pa.int32()))]
+    + [("late", pa.list_(pa.int64())), ("late_left", pa.list_(pa.int32()))]
+)
 
 
 def shingle_units(
@@ -151,12 +163,100 @@ def _rare_shingles(frequency: np.ndarray, similarity: float):
     return rare
 
 
+def _differences(frequency: np.ndarray, similarity: float):
+    """Keys under which similar texts meet by how they differ from a text of their family.
+
+    Two texts differ from each other in just what sets one of them, but not both, apart from the
+    centre.  So unless one is similar to the centre, similar texts share some of their differences,
+    and share one early when these are in one order.  Of two texts, the one closer to the centre
+    has ``early`` keys, made for each range of differences that the other, with ``late`` keys, can have.
+    """
+    part = (1 - similarity) / (1 + similarity)
+
+    def keys(centre: int, elements: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+        return mix(mix(elements.astype(U64) + (ranges.astype(U64) << U64(32))) ^ U64(centre % 2**64)).view(np.int64)
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                own, core = np.frombuffer(row["units"], np.uint32), np.frombuffer(row["core"], np.uint32)
+                often = lambda units: np.exp2(frequency[units >> (32 - BUCKET_BITS)].astype(np.float64))
+                extra = np.setdiff1d(own, core, assume_unique=True)
+                lacking = np.setdiff1d(core, own, assume_unique=True)
+                # About how many texts of the family have each difference: rare ones come first.  Some
+                # texts lack even what is most common.
+                family = np.quantile(often(core), 0.9) if len(core) else 0
+                lack = np.maximum(1.1 * family - often(lacking), 0.1 * family)
+                differences = np.concatenate([extra, lacking])
+                differences = differences[np.lexsort((differences, np.concatenate([often(extra), lack])))]
+                size, shared = len(differences), len(own) - len(extra)
+                # No similar text differs in more than this.
+                most = (1 - similarity) / similarity * len(own) + 1e-6
+                late = np.arange(min(size, int(most) + 1))
+                first, last = np.searchsorted(RANGES, [size, size + most], "right") - 1
+                ranges = np.arange(first, last + 1)
+                reach = np.floor((size - np.maximum(RANGES[ranges], size) + most) / 2).astype(int) + 1
+                reach = np.clip(reach, 0, size)
+                early = np.arange(reach.sum()) - np.repeat(np.cumsum(reach) - reach, reach)
+                found.append(
+                    {
+                        "centre": row["centre"],
+                        "node": row["node"],
+                        "root": row["root"],
+                        "core_root": row["core_root"],
+                        "similar": shared / max(1, len(own) + len(core) - shared) >= similarity,
+                        "size": size,
+                        "need": (size - part * len(own)) / 2,
+                        "early": keys(row["centre"], differences[early], np.repeat(ranges, reach)),
+                        "early_left": size - early,
+                        "late": keys(row["centre"], differences[late], np.full(len(late), first)),
+                        "late_left": size - late,
+                    }
+                )
+            yield pa.RecordBatch.from_pylist(found, DIFFERENCES)
+
+    return differ
+
+
+def _candidates(early: DataFrame, late: DataFrame) -> DataFrame:
+    """Pairs of texts of different classes that share enough keys to be similar.
+
+    Rows have a ``key`` of a text, how many of its ``size`` elements are ``left`` from there, and
+    what it adds to the ``need`` of shared ones.  The text of less size is found by ``early`` rows.
+    """
+    enough = lambda shared: shared >= F.col("need_a") + F.col("need_b") - 1e-6
+    least = F.least("left_a", "left_b")
+    sides = lambda rows, side: rows.groupBy("key", F.col("root").alias(f"root_{side}")).agg(
+        F.min("need").alias(f"need_{side}"), F.max("left").alias(f"left_{side}")
+    )
+    meeting = (
+        sides(early, "a").join(sides(late, "b"), "key")
+        .filter((F.col("root_a") != F.col("root_b")) & enough(least))
+        .select("key", "root_a", "root_b")
+    )
+    named = lambda rows, side: rows.select(
+        "key", *(F.col(c).alias(f"{c}_{side}") for c in ("centre", "node", "root", "size", "need", "left"))
+    )
+    return (
+        meeting.join(named(early, "a"), ["key", "root_a"])
+        .join(named(late, "b").drop("centre_b"), ["key", "root_b"])
+        .filter((F.struct("size_a", "node_a") < F.struct("size_b", "node_b")) & enough(least))
+        .groupBy("centre_a", "node_a", "node_b", "root_a", "root_b", "need_a", "need_b")
+        .agg((F.count("*") + F.min(least) - 1).alias("most"))
+        .filter(enough(F.col("most")))
+        .select("node_a", "node_b", "root_a", "root_b")
+    )
+
+
 def links_between_classes(texts: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of classes that have similar texts, as ``a`` and ``b``.
+    """Pairs of classes, as ``a`` and ``b``, that connect all classes with similar texts.
 
     ``texts`` has columns ``node``, ``root`` (its class) and ``units``.  With each text's
     shingles in one order, the first that two texts share has all others behind it in both, so
-    what is ``left`` from there bounds how similar they are.  Texts of one class never meet.
+    what is ``left`` from there bounds how similar they are.  Where many texts share a shingle,
+    as on one template, they are compared with one of them and meet again by their differences
+    from it.  Texts of one class never meet.
     """
     buckets = (
         texts.select("units").mapInArrow(_bucket_counts, "bucket long, n long")
@@ -170,37 +270,50 @@ def links_between_classes(texts: DataFrame, similarity: float) -> DataFrame:
         ),
         "rare-shingles",
     )
+    # The text with the fewest rare shingles of its own is closest to what all have in common.
+    groups = (
+        rare.groupBy("shingle")
+        .agg(
+            F.count("*").alias("texts"),
+            F.min("root").alias("low"),
+            F.max("root").alias("high"),
+            F.min(F.struct(F.col("size") - F.col("left"), "node"))["node"].alias("centre"),
+        )
+        .filter("low != high")
+        .select("shingle", "centre", "texts")
+    )
+    shared = stored(rare.join(groups, "shingle"), "shared-shingles")
     # Similar texts share at least this part of the sum of their sizes.
     part = similarity / (1 + similarity)
-    enough = lambda shared, sizes: shared >= part * sizes - 1e-6
-    # The shorter text of a pair has the shared shingle even earlier.
-    early = rare.filter(enough(F.col("left"), 2 * F.col("size")))
-    sides = lambda rows, side: rows.groupBy("shingle", F.col("root").alias(f"root_{side}")).agg(
-        F.min("size").alias(f"size_{side}"), F.max("left").alias(f"left_{side}")
-    )
-    sizes = F.col("size_a") + F.col("size_b")
-    least = F.least("left_a", "left_b")
-    meeting = (
-        sides(early, "a").join(sides(rare, "b"), "shingle")
-        .filter((F.col("root_a") != F.col("root_b")) & enough(least, sizes))
-        .select("shingle", "root_a", "root_b")
+    few = shared.filter(F.col("texts") <= FEW_TEXTS).select(
+        F.col("shingle").alias("key"), F.lit(0).alias("centre"), "node", "root", "size", "left",
+        (part * F.col("size")).alias("need"),
     )
-    named = lambda rows, side: rows.select(
-        "shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "size", "left"))
-    )
-    pairs = (
-        meeting.join(named(early, "a"), ["shingle", "root_a"])
-        .join(named(rare, "b"), ["shingle", "root_b"])
-        .filter((F.struct("size_a", "node_a") < F.struct("size_b", "node_b")) & enough(least, sizes))
-        .groupBy("node_a", "node_b", "root_a", "root_b")
-        .agg(F.first(sizes).alias("sizes"), (F.count("*") + F.min(least) - 1).alias("most"))
-        .filter(enough(F.col("most"), F.col("sizes")))
+    # The shorter text of a pair has the shared shingle even earlier.
+    pairs = _candidates(few.filter(F.col("left") >= 2 * F.col("need") - 1e-6), few)
+
+    units = lambda node, sets: texts.select(F.col("node").alias(node), F.col("units").alias(sets))
+    family = shared.filter(F.col("texts") > FEW_TEXTS).select("centre", "node", "root").distinct()
+    cores = texts.select(F.col("node").alias("centre"), F.col("root").alias("core_root"), F.col("units").alias("core"))
+    apart = stored(
+        family.join(units("node", "units"), "node").join(cores, "centre")
+        .mapInArrow(_differences(frequency, similarity), from_arrow_schema(DIFFERENCES)),
+        "differences",
     )
-    units = lambda side: texts.select(F.col("node").alias(f"node_{side}"), F.col("units").alias(f"units_{side}"))
+    # Classes that a centre connects are one from here on, so that their texts don't meet.
+    met = apart.filter("similar").select(F.col("root").alias("a"), F.col("core_root").alias("b"))
+    merged = connected_components(met).toDF("root", "merged")
+    rooted = apart.join(merged, "root", "left").withColumn("root", F.coalesce("merged", "root"))
+    keyed = lambda side: rooted.select(
+        "centre", "node", "root", "size", "need",
+        F.explode(F.arrays_zip(F.col(side).alias("key"), F.col(f"{side}_left").alias("left"))).alias("at"),
+    ).select("*", "at.key", "at.left").drop("at")
+    pairs = pairs.union(_candidates(keyed("early"), keyed("late"))).distinct()
     return (
-        pairs.join(units("a"), "node_a").join(units("b"), "node_b")
+        pairs.join(units("node_a", "units_a"), "node_a").join(units("node_b", "units_b"), "node_b")
         .filter(_jaccard("units_a", "units_b") >= similarity)
         .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+        .union(met)
     )
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from casebook.llm import near_duplicates as near_duplicates_module
 from casebook.llm.components import connected_components
 from casebook.llm.dart_minhash import signatures
 from casebook.llm.near_duplicates import near_duplicates
@@ -91,6 +92,30 @@ def test_pairs_in_a_family_just_below_the_limit_are_found(spark):
     assert {r.doc_id: r.class_id for r in result} == {i: i - i % 2 for i in range(400)}
 
 
+def test_a_family_on_one_template_is_not_expanded_into_pairs(spark, monkeypatch):
+    # Made-up texts: up to six words of one template changed, so that many are just too far apart.
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(150)]
+    rows = []
+    for doc_id in range(500):
+        words = list(template)
+        for at in rng.sample(range(150), rng.choice([1, 2, 3, 4, 4, 5, 6])):
+            words[at] = f"e{rng.randint(0, 10**6)}"
+        rows.append((doc_id, " ".join(words)))
+    compared = []
+
+    def counted(early, late):
+        pairs = candidates(early, late)
+        compared.append(pairs.count())
+        return pairs
+
+    candidates = near_duplicates_module._candidates
+    monkeypatch.setattr(near_duplicates_module, "_candidates", counted)
+    result = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert found_classes(result) == classes(rows)
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_odd_documents(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     by_id = {r.doc_id: r.class_id for r in rows}
