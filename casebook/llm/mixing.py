@@ -51,8 +51,9 @@ def rake(
 def content_kind(text: Column) -> Column:
     """A coarse topic read off a text's form: tables, records full of numbers, lists or prose."""
     length = F.octet_length(text)
-    without = lambda characters: length - F.octet_length(F.translate(text, characters, ""))
-    bars, breaks = without("|"), without("\n")
+    # ``replace`` searches bytes; ``translate`` looks up every character, which takes many times as long.
+    count = lambda character: length - F.octet_length(F.replace(text, F.lit(character), F.lit("")))
+    bars, breaks = count("|"), count("\n")
     return (
         F.when(100 * bars > length, "table")
         .when(100 * breaks > length, "list")

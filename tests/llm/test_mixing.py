@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casebook.llm import mixing
-from casebook.llm.mixing import cell_probabilities, mix_to_targets, rake
+from casebook.llm.mixing import cell_probabilities, content_kind, mix_to_targets, rake
 from casebook.llm.token_counts import token_counts
 
 
@@ -61,3 +61,20 @@ def test_odd_rows_are_drawn_alike_each_time(odd_docs, no_docs):
     assert ids == sorted(r.doc_id or -1 for r in mix_to_targets(odd_docs.repartition(3)).collect())
     assert not {0, 1} & set(ids)
     assert mix_to_targets(no_docs).count() == 0
+
+
+def test_content_kinds(spark):
+    """A sign counts by its share of the text's bytes, so characters of several bytes weigh more."""
+    texts = {
+        "a|b|c": "table",
+        "|" + "é" * 49: "table",
+        "|" + "é" * 50: "prose",
+        "one\ntwo\n": "list",
+        "\n" + "é" * 50: "prose",
+        "built in 1904, " + "é" * 50: "record",
+        "": "prose",
+    }
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").withColumn("kind", content_kind(F.col("text")))
+    assert {r.text: r.kind for r in docs.collect()} == texts
+    # Looking up every character of a text would take most of the time of a mix.
+    assert "translate" not in docs._jdf.queryExecution().analyzed().toString()
