@@ -8,7 +8,7 @@ import pytest
 
 from casebook.operators.insertion import insert_rows
 from casebook.operators.rules import audit_all_rules
-from casebook.operators.workflows import apply_outcome
+from casebook.operators.workflows import apply_outcome, conform, file_reports
 from casebook.schema import SCHEMAS, TABLES
 from casebook.sources.registry import Registry
 
@@ -53,3 +53,40 @@ def test_stored_rows_break_no_new_rules(spark, sf001, table):
     added = outcome.appends[table].select("id")
     faults = audit_all_rules(apply_outcome(db, outcome)).filter(f"table_name = '{table}'")
     assert faults.join(added, faults.row_id == added.id, "left_semi").count() == 0
+
+
+def registry_with_watches(spark, watches):
+    """A registry of one living agent and two visitors, made up for the tests."""
+    db = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    db["agent_info"] = spark.sql("SELECT 1L AS id, 1L AS user_id, 'A' AS nickname, true AS is_alive")
+    db["alien_info"] = spark.sql("SELECT id, id AS user_id FROM VALUES (1L), (2L) AS t(id)")
+    db["agent_alien"] = spark.createDataFrame(watches, "id long, agent_info_id long, alien_info_id long, start_date date, end_date date")
+    db["tracking_report"] = spark.sql("SELECT 40L AS id")
+    return {name: conform(table, name) for name, table in db.items()}
+
+
+def test_a_filing_delivered_twice_is_filed_once(spark):
+    """On the first of its pair's watches that covers the day; refused filings get no id."""
+    day = lambda n: dt.date(2024, 6, n)
+    db = registry_with_watches(spark, [(9, 1, 1, day(1), None), (7, 1, 1, day(5), day(6)), (8, 1, 1, day(5), None)])
+    filings = [
+        (1, 1, 1, day(4), 3, "calm"),
+        (2, 1, 2, day(4), 3, "unwatched"),
+        (3, 1, 1, day(5), 4, "loud"),
+        (3, 1, 1, day(5), 4, "loud"),
+        (4, 1, 1, day(7), 11, "out of range"),
+        (5, 1, 1, day(7), 5, None),
+    ]
+    columns = "cmd_id long, agent_info_id long, alien_info_id long, report_date date, behavior int, description string"
+    outcome = file_reports(db, spark.createDataFrame(filings, columns), DAY)
+    found = outcome.results.select("cmd_id", "reason", "agent_alien_id", "report_id")
+    assert rows(found) == [
+        (1, None, 9, 41),
+        (2, "no assignment", None, None),
+        (3, None, 7, 42),
+        (4, "score out of range", 8, None),
+        (5, None, 8, 43),
+    ]
+    stored = outcome.appends["tracking_report"].select("id", "agent_alien_id", "report_date", "description")
+    assert rows(stored) == [(41, 9, day(4), "calm"), (42, 7, day(5), "loud"), (43, 8, day(7), None)]
+    assert rows(outcome.rejects.select("cmd_id", "description")) == [(2, "unwatched"), (4, "out of range")]
