@@ -12,11 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators.keys import allocate_ids, high_water_mark
+from casebook.operators.keys import high_water_mark, positions
 from casebook.operators.rules import RULES, failing_rows
 from casebook.operators.workflows import Db, Outcome, apply_defaults, conform
 from casebook.schema import PENDING, UNIQUE, VISIT
-from casebook.session import stored
 
 #: The rules that follow an insert of watches, reports and requests, in the order of their reasons.
 CASE_RULES = (
@@ -78,19 +77,20 @@ def insert_rows(
     are ``source_id``, ``id`` and ``reason``; rejects are the refused rows as they would stand.
     """
     rows = apply_defaults(table, submitted.withColumn("id", F.col("source_id")), as_of)
-    return number_judged(db, table, stored(judge_new_rows(db, table, rows, rules), f"judged-{table}"))
+    return number_judged(db, table, judge_new_rows(db, table, rows, rules))
 
 
-def number_judged(db: Db, table: str, judged: DataFrame) -> Outcome:
-    """The outcome of inserting rows that have their ``reason`` already, by provisional ``id``."""
-    accepted = allocate_ids(judged.filter("reason IS NULL"), ["id"], high_water_mark(db[table]))
-    accepted = stored(accepted, f"numbered-{table}")
-    refused = judged.filter("reason IS NOT NULL")
-    results = accepted.select(F.col("id").alias("source_id"), F.col("new_id").alias("id"), "reason").union(
-        refused.select("id", F.lit(None).cast("long"), "reason")
-    )
-    rows = accepted.withColumn("id", F.col("new_id"))
-    return Outcome(results, appends={table: conform(rows, table)}, rejects=refused)
+def number_judged(db: Db, table: str, judged: DataFrame, shown: Sequence[str] = ()) -> Outcome:
+    """The outcome of inserting rows that have their ``reason`` already, by provisional ``id``.
+
+    Results also have the columns ``shown`` of accepted rows.  Accepted rows come first in the order that numbers them; all that is returned is read from it.
+    """
+    placed = positions(judged.withColumn("_refused", F.col("reason").isNotNull()), ["_refused", "id"], "_position")
+    new_id = F.when(~F.col("_refused"), F.col("_position") + F.lit(high_water_mark(db[table])))
+    seen = [F.when(~F.col("_refused"), F.col(c)).alias(c) for c in shown]
+    results = placed.select(F.col("id").alias("source_id"), new_id.alias("id"), "reason", *seen)
+    rows = placed.filter("NOT _refused").withColumn("id", new_id)
+    return Outcome(results, appends={table: conform(rows, table)}, rejects=placed.filter("_refused").select(*judged.columns))
 
 
 def insert_cases(
@@ -99,7 +99,8 @@ def insert_cases(
     """Insert new watch assignments, the reports on them and new requests, by table.
 
     A report's ``agent_alien_id`` is the ``source_id`` of its new assignment; it is stored with
-    the id that the assignment gets, and refused if the assignment is missing or refused.
+    the id that the assignment gets, which its result shows, and refused if the assignment is
+    missing or refused.
     """
     watched = insert_rows(db, "agent_alien", watches, as_of, CASE_RULES)
     ids = watched.results.filter("reason IS NULL").select(F.col("source_id").alias("_watch"), F.col("id").alias("_new"))
@@ -108,7 +109,7 @@ def insert_cases(
     rows = apply_defaults("tracking_report", reports.withColumn("id", F.col("source_id")), as_of)
     judged = judge_new_rows(accepted, "tracking_report", rows, CASE_RULES)
     moved = judged.join(ids, F.col("agent_alien_id") == F.col("_watch"), "left").withColumn("agent_alien_id", F.col("_new"))
-    reported = number_judged(db, "tracking_report", stored(moved.drop("_watch", "_new"), "judged-reports"))
+    reported = number_judged(db, "tracking_report", moved.drop("_watch", "_new"), ["agent_alien_id"])
     return {
         "agent_alien": watched,
         "tracking_report": reported,

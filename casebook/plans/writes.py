@@ -110,10 +110,7 @@ def insert_cases(
     for table, outcome in insertion.insert_cases(db, watches, reports, requests, as_of).items():
         sinks.append_rows(db[table].unionByName(outcome.appends[table]), folder, table)
         sinks.write_parquet(outcome.rejects, f"{folder}/rejects/{table}.parquet")
-        found = outcome.results.select(F.lit(table).alias("table_name"), "source_id", "id", "reason")
-        if table == "tracking_report":
-            watch = outcome.appends[table].select("id", "agent_alien_id")
-            found = found.join(watch, "id", "left")
+        found = outcome.results.withColumn("table_name", F.lit(table))
         results = found if results is None else results.unionByName(found, allowMissingColumns=True)
     results = results.select("table_name", "source_id", "id", "agent_alien_id", "reason")
     return spark.read.parquet(sinks.write_parquet(results, f"{folder}/results.parquet"))

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from casebook.operators.insertion import insert_rows
+from casebook.operators.insertion import insert_cases, insert_rows
 from casebook.operators.rules import audit_all_rules
 from casebook.operators.workflows import apply_outcome, conform, file_reports
 from casebook.schema import SCHEMAS, TABLES
@@ -90,3 +90,18 @@ def test_a_filing_delivered_twice_is_filed_once(spark):
     stored = outcome.appends["tracking_report"].select("id", "agent_alien_id", "report_date", "description")
     assert rows(stored) == [(41, 9, day(4), "calm"), (42, 7, day(5), "loud"), (43, 8, day(7), None)]
     assert rows(outcome.rejects.select("cmd_id", "description")) == [(2, "unwatched"), (4, "out of range")]
+
+
+def test_results_show_the_new_watch_of_accepted_reports(spark):
+    db = registry_with_watches(spark, [(5, 1, 1, DAY, None)])
+    watches = spark.createDataFrame([(1, 1, 2, DAY), (2, 3, 2, DAY)], "source_id long, agent_info_id long, alien_info_id long, start_date date")
+    reports = spark.createDataFrame(
+        [(1, 2, DAY, 1), (2, 1, DAY, 11), (3, 1, DAY, 1)], "source_id long, agent_alien_id long, report_date date, behavior int"
+    )
+    requests = spark.createDataFrame([], "source_id long, type_id long")
+    results = insert_cases(db, watches, reports, requests, DAY)["tracking_report"].results
+    assert rows(results.select("source_id", "id", "reason", "agent_alien_id")) == [
+        (1, None, "check_foreign_keys", None),
+        (2, None, "check_range", None),
+        (3, 41, None, 6),
+    ]
